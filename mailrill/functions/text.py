@@ -56,4 +56,4 @@ def header_value(headers: Column, name: str) -> Column:
     """
     lowered = name.lower()
     matches = F.filter(F.map_entries(headers), lambda e: F.lower(e["key"]) == F.lit(lowered))
-    return F.element_at(matches, -1)["value"]
+    return F.try_element_at(matches, F.lit(-1))["value"]
