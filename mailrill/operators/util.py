@@ -45,3 +45,17 @@ def next_id(log: DataFrame, column: str = "id") -> int:
     """One more than the largest id in ``log`` (1 for an empty log)."""
     row = log.agg(F.max(column).alias("m")).collect()[0]
     return (row["m"] or 0) + 1
+
+
+def left_join_non_null(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` on an equi-key, with NULL-key rows kept out of the shuffle.
+
+    Rows whose key is NULL can match nothing, yet a shuffled join would hash
+    all of them to one partition; they bypass the join and get NULL columns.
+    """
+    keyed = left.filter(F.col(left_key).isNotNull())
+    matched = keyed.join(right, keyed[left_key] == right[right_key], "left")
+    unkeyed = left.filter(F.col(left_key).isNull()).select(
+        *left.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields]
+    )
+    return matched.unionByName(unkeyed)
