@@ -132,3 +132,10 @@ SELECT events, count(*) AS emails FROM (
   SELECT "resendEmailId", count(*) AS events FROM email_events GROUP BY 1
 ) GROUP BY events
 """
+
+HOURLY_EVENT_COUNTS_SQL = """
+SELECT date_trunc('hour', "webhookReceivedAt") AS "windowStart",
+       date_trunc('hour', "webhookReceivedAt") + INTERVAL 1 HOUR AS "windowEnd",
+       "statusId", count(*) AS events
+FROM email_events GROUP BY ALL
+"""

@@ -72,6 +72,7 @@ def local_session(app: str = "mailrill", cores: int | None = None) -> SparkSessi
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(cores or os.cpu_count() or 8))
         .config("spark.driver.memory", "8g")
     )
