@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from mailrill.functions import json as js
 from mailrill.functions.times import parse_event_time
-from mailrill.operators.util import broadcast_if_small
+from mailrill.operators.util import broadcast_if_small, with_columns_once
 
 PARSE_ERROR = "parse_error"
 MISSING_PROPERTIES = "missing_properties"
@@ -45,40 +45,45 @@ def parse_message_fields(messages: DataFrame, body: str = "body") -> DataFrame:
     """Adds ``parsed`` and the three fields as text, plus ``_valid`` (all three truthy).
 
     ``parsed`` is true for strict JSON other than ``null``. Field text is as
-    stored: strings unchanged, other values as compact JSON.
+    stored: strings unchanged, other values as compact JSON. The parse and
+    each field lookup are materialised as columns once, so no expression is
+    evaluated twice per row.
     """
-    value = js.strict_json(F.col(body))
-    parsed = value.isNotNull() & ~js.is_json_null(value)
-    with_value = messages.withColumn("_json", F.when(parsed, value)).withColumn("parsed", F.coalesce(parsed, F.lit(False)))
-    cols = {}
-    truthy = []
-    for name in FIELDS:
-        v = js.field(F.col("_json"), f"$.{name}")
-        cols[name] = js.json_text(v)
-        truthy.append(js.is_truthy(v))
-    out = with_value.withColumns(cols)
-    valid = truthy[0] & truthy[1] & truthy[2]
-    return out.withColumn("_valid", F.col("parsed") & valid).drop("_json")
+    value = F.col("_json")
+    parsed = with_columns_once(messages, {"_json": js.strict_json(F.col(body))})
+    parsed = parsed.withColumn("parsed", F.coalesce(value.isNotNull() & ~js.is_json_null(value), F.lit(False)))
+    fields = with_columns_once(parsed, {
+        f"_v_{name}": F.when(F.col("parsed"), js.field(value, f"$.{name}")) for name in FIELDS
+    })
+    flags = with_columns_once(fields, {
+        **{name: js.json_text(F.col(f"_v_{name}")) for name in FIELDS},
+        **{f"_t_{name}": js.is_truthy(F.col(f"_v_{name}")) for name in FIELDS},
+    })
+    valid = F.col("parsed") & F.col("_t_resendEmailId") & F.col("_t_webhookReceivedAt") & F.col("_t_eventType")
+    return flags.withColumn("_valid", valid).drop(
+        "_json", *[f"_v_{name}" for name in FIELDS], *[f"_t_{name}" for name in FIELDS]
+    )
 
 
 def classify_messages(messages: DataFrame, body: str = "body") -> DataFrame:
     """Adds ``outcome``, ``reason`` and ``eventTime`` (the parsed instant of stored rows)."""
-    parsed = parse_message_fields(messages, body)
-    event_time = parse_event_time(F.col("webhookReceivedAt"))
+    parsed = with_columns_once(
+        parse_message_fields(messages, body), {"_time": parse_event_time(F.col("webhookReceivedAt"))}
+    )
     outcome = (
         F.when(~F.col("parsed"), F.lit(PARSE_ERROR))
         .when(~F.col("_valid"), F.lit(MISSING_PROPERTIES))
-        .when(event_time.isNull(), F.lit(INVALID_TIMESTAMP))
+        .when(F.col("_time").isNull(), F.lit(INVALID_TIMESTAMP))
         .otherwise(F.lit(STORED))
     )
-    reason = F.when(outcome == F.lit(PARSE_ERROR), F.lit(REASONS[PARSE_ERROR])).when(
-        outcome == F.lit(MISSING_PROPERTIES), F.lit(REASONS[MISSING_PROPERTIES])
-    ).when(outcome == F.lit(INVALID_TIMESTAMP), F.lit(REASONS[INVALID_TIMESTAMP]))
+    with_outcome = parsed.withColumn("outcome", outcome)
+    reason = F.when(F.col("outcome") == F.lit(PARSE_ERROR), F.lit(REASONS[PARSE_ERROR])).when(
+        F.col("outcome") == F.lit(MISSING_PROPERTIES), F.lit(REASONS[MISSING_PROPERTIES])
+    ).when(F.col("outcome") == F.lit(INVALID_TIMESTAMP), F.lit(REASONS[INVALID_TIMESTAMP]))
     return (
-        parsed.withColumn("outcome", outcome)
-        .withColumn("reason", reason)
-        .withColumn("eventTime", F.when(F.col("outcome") == F.lit(STORED), event_time))
-        .drop("_valid")
+        with_outcome.withColumn("reason", reason)
+        .withColumn("eventTime", F.when(F.col("outcome") == F.lit(STORED), F.col("_time")))
+        .drop("_valid", "_time")
     )
 
 

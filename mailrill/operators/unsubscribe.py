@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from mailrill.functions import json as js
 from mailrill.functions.text import extract_path_token, is_valid_uuid, non_empty
+from mailrill.operators.util import with_columns_once
 
 PATH_PARAMETER, RAW_PATH, QUERY_STRING, BODY, MESSAGE_ID = (
     "path_parameter", "raw_path", "query_string", "body", "message_id",
@@ -34,32 +35,43 @@ def _param(map_col: str, key: str = "messageId") -> Column:
 
 
 def resolve_message_id(requests: DataFrame) -> DataFrame:
-    """Adds ``route``, ``token`` and ``badBody`` to each request."""
-    body_value = js.strict_json(F.col("body"))
-    bad_body = body_value.isNull() | js.is_json_null(body_value)
-    body_id = js.field(body_value, "$.messageId")
-    body_token = F.when(~bad_body & js.is_truthy(body_id), js.json_text(body_id))
+    """Adds ``route``, ``token`` and ``badBody`` to each request.
+
+    Each candidate value is computed into a column once; the route and the
+    token then only compare columns.
+    """
+    staged = with_columns_once(requests, {
+        "_pp": _param("pathParameters"),
+        "_qp": _param("queryStringParameters"),
+        "_json": js.strict_json(F.col("body")),
+    })
+    bad_body = F.col("_json").isNull() | js.is_json_null(F.col("_json"))
+    staged = staged.withColumn("_bad", bad_body)
+    staged = with_columns_once(staged, {"_body_id": F.when(~F.col("_bad"), js.field(F.col("_json"), "$.messageId"))})
+    staged = with_columns_once(staged, {
+        "_body_token": F.when(js.is_truthy(F.col("_body_id")), js.json_text(F.col("_body_id")))
+    })
     has_path = F.col("rawPath").isNotNull() & (F.col("rawPath") != F.lit(""))
     has_body = F.col("body").isNotNull() & (F.col("body") != F.lit(""))
     route = (
-        F.when(_param("pathParameters").isNotNull(), F.lit(PATH_PARAMETER))
+        F.when(F.col("_pp").isNotNull(), F.lit(PATH_PARAMETER))
         .when(has_path, F.lit(RAW_PATH))
-        .when(_param("queryStringParameters").isNotNull(), F.lit(QUERY_STRING))
+        .when(F.col("_qp").isNotNull(), F.lit(QUERY_STRING))
         .when(has_body, F.lit(BODY))
         .when(non_empty(F.col("messageId")).isNotNull(), F.lit(MESSAGE_ID))
     )
+    routed = staged.withColumn("route", route)
     token = (
-        F.when(route == F.lit(PATH_PARAMETER), _param("pathParameters"))
-        .when(route == F.lit(RAW_PATH), extract_path_token(F.col("rawPath")))
-        .when(route == F.lit(QUERY_STRING), _param("queryStringParameters"))
-        .when(route == F.lit(BODY), body_token)
-        .when(route == F.lit(MESSAGE_ID), F.col("messageId"))
+        F.when(F.col("route") == F.lit(PATH_PARAMETER), F.col("_pp"))
+        .when(F.col("route") == F.lit(RAW_PATH), extract_path_token(F.col("rawPath")))
+        .when(F.col("route") == F.lit(QUERY_STRING), F.col("_qp"))
+        .when(F.col("route") == F.lit(BODY), F.col("_body_token"))
+        .when(F.col("route") == F.lit(MESSAGE_ID), F.col("messageId"))
     )
-    return requests.withColumns({
-        "route": route,
-        "token": token,
-        "badBody": F.coalesce((route == F.lit(BODY)) & bad_body, F.lit(False)),
-    })
+    out = with_columns_once(routed, {"token": token}).withColumn(
+        "badBody", F.coalesce((F.col("route") == F.lit(BODY)) & F.col("_bad"), F.lit(False))
+    )
+    return out.drop("_pp", "_qp", "_json", "_bad", "_body_id", "_body_token")
 
 
 def validate_tokens(resolved: DataFrame) -> DataFrame:

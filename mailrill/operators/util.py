@@ -59,3 +59,16 @@ def left_join_non_null(left: DataFrame, right: DataFrame, left_key: str, right_k
         *left.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields]
     )
     return matched.unionByName(unkeyed)
+
+
+def with_columns_once(df: DataFrame, cols: dict[str, Column]) -> DataFrame:
+    """Adds columns that are evaluated exactly once per row.
+
+    The optimizer may push a filter below a projection by substituting the
+    projected expressions into it, so a filter on a flag derived from a
+    parsed JSON body would parse the body again for every reference. Columns
+    produced by a generator cannot be substituted that way: the one-element
+    ``inline`` below is such a generator and yields exactly one row per input
+    row.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in cols.items()]))))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from mailrill.functions import json as js
 from mailrill.functions.signing import hmac_sha256, key_frame
 from mailrill.functions.text import drop_empty_values, header_value, strip_event_prefix
+from mailrill.operators.util import with_columns_once
 from mailrill.policy import SigningConfig
 
 INVALID_SIGNATURE = "invalid_signature"
@@ -60,43 +61,55 @@ def verify_signatures(spark: SparkSession, deliveries: DataFrame, signing: Signi
     ts_num = F.when(ts.rlike(r"\A[0-9]{1,18}\z"), ts.try_cast("long"))
     now = F.unix_seconds(F.col("receivedAt"))
     fresh = (now - ts_num <= F.lit(signing.tolerance_seconds)) & (ts_num - now <= F.lit(signing.tolerance_seconds))
+    present = F.col("svixId").isNotNull() & ts.isNotNull() & F.col("svixSignature").isNotNull() & F.col("body").isNotNull()
     signed = F.concat_ws(".", F.col("svixId"), ts, F.col("body")).cast("binary")
-    expected = F.concat(
-        F.lit(f"{signing.signature_version},"),
-        F.base64(hmac_sha256(signed, F.col("_hmac_inner"), F.col("_hmac_outer"))),
+    # The expected signature is computed once per row, only for rows that can
+    # still pass, and outside the per-entry comparison.
+    expected = F.when(
+        present & fresh,
+        F.concat(
+            F.lit(f"{signing.signature_version},"),
+            F.base64(hmac_sha256(signed, F.col("_hmac_inner"), F.col("_hmac_outer"))),
+        ),
     )
-    matches = F.exists(F.split(F.col("svixSignature"), " "), lambda e: e == expected)
-    present = F.col("svixId").isNotNull() & ts.isNotNull() & F.col("svixSignature").isNotNull() & F.col("body").isNotNull()
-    valid = F.coalesce(present & fresh & matches, F.lit(False))
-    return with_headers.withColumn("isValid", valid).drop(
-        "_hmac_inner", "_hmac_outer", "svixTimestamp", "svixSignature"
+    staged = with_columns_once(with_headers, {"_expected": expected})
+    matches = F.exists(F.split(F.col("svixSignature"), " "), lambda e: e == F.col("_expected"))
+    valid = F.coalesce(F.col("_expected").isNotNull() & matches, F.lit(False))
+    return staged.withColumn("isValid", valid).drop(
+        "_hmac_inner", "_hmac_outer", "svixTimestamp", "svixSignature", "_expected"
     )
 
 
 def parse_payload(deliveries: DataFrame) -> DataFrame:
-    """Adds the payload fields: ``_json``, ``_type_ok``, ``_data_ok`` and the three message fields.
+    """Adds the payload fields: ``_parsed``, ``_type_ok``, ``_data_ok`` and the three message fields.
 
     ``_type_ok``: the body is strict JSON with a string ``type``;
-    ``_data_ok``: it also has a non-NULL ``data``.
+    ``_data_ok``: it also has a non-NULL ``data``. The parse and each field
+    lookup become columns once, so nothing is parsed twice per row.
     """
-    value = js.strict_json(F.col("body"))
-    type_v = js.field(value, "$.type")
-    data_v = js.field(value, "$.data")
-    email_v = js.field(value, "$.data.email_id")
-    created_v = js.field(value, "$.data.created_at")
-    type_ok = F.coalesce(js.is_json_string(type_v), F.lit(False))
-    data_ok = type_ok & F.coalesce(data_v.isNotNull() & ~F.is_variant_null(data_v), F.lit(False))
-    event_type = strip_event_prefix(F.try_variant_get(type_v, "$", "string"))
-    return deliveries.withColumns({
-        "_parsed": value.isNotNull(),
-        "_type_ok": type_ok,
-        "_data_ok": data_ok,
-        "eventType": F.when(type_ok, event_type),
-        "resendEmailId": js.json_text(email_v),
-        "webhookReceivedAt": js.json_text(created_v),
-        "_email_v": F.when(~F.is_variant_null(email_v), email_v),
-        "_created_v": F.when(~F.is_variant_null(created_v), created_v),
+    value = F.col("_json")
+    staged = with_columns_once(deliveries, {"_json": js.strict_json(F.col("body"))})
+    staged = with_columns_once(staged, {
+        "_type_v": js.field(value, "$.type"),
+        "_data_v": js.field(value, "$.data"),
+        "_email_raw": js.field(value, "$.data.email_id"),
+        "_created_raw": js.field(value, "$.data.created_at"),
+    })
+    type_ok = F.coalesce(js.is_json_string(F.col("_type_v")), F.lit(False))
+    data_ok = F.col("_type_ok") & F.coalesce(
+        F.col("_data_v").isNotNull() & ~F.is_variant_null(F.col("_data_v")), F.lit(False)
+    )
+    flags = with_columns_once(staged.withColumn("_parsed", value.isNotNull()), {"_type_ok": type_ok})
+    flags = flags.withColumn("_data_ok", data_ok)
+    event_type = strip_event_prefix(F.try_variant_get(F.col("_type_v"), "$", "string"))
+    out = flags.withColumns({
+        "eventType": F.when(F.col("_type_ok"), event_type),
+        "resendEmailId": js.json_text(F.col("_email_raw")),
+        "webhookReceivedAt": js.json_text(F.col("_created_raw")),
+        "_email_v": F.when(~F.is_variant_null(F.col("_email_raw")), F.col("_email_raw")),
+        "_created_v": F.when(~F.is_variant_null(F.col("_created_raw")), F.col("_created_raw")),
     })
+    return out.drop("_json", "_type_v", "_data_v", "_email_raw", "_created_raw")
 
 
 def message_body(email_v: Column, created_v: Column, event_type: Column) -> Column:
