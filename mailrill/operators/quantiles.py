@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 100_000
@@ -73,37 +73,11 @@ def nearest_rank_percentiles(
         bracket_cols.append(F.struct(F.lit(name).alias("q"), k.alias("k"), lo_v.alias("lo"), hi_v.alias("hi")))
     brackets = stats.select("_g", "_n", F.array(*bracket_cols).alias("_b"))
 
-    picked = _pick_in_brackets(vals, brackets)
-
-    # Any (group, percentile) without a pick had a bracket that missed; those
-    # are redone over the whole value range of their group. The sketch's
-    # rank guarantee makes this branch empty, so it costs an anti-join only.
-    expected = brackets.select("_g", F.explode("_b").alias("b")).select("_g", F.col("b.q").alias("q"))
-    missed_groups = expected.join(picked.select("_g", "q"), ["_g", "q"], "left_anti").select("_g").distinct()
-    unbounded = brackets.join(missed_groups, "_g", "left_semi").select(
-        "_g",
-        F.transform(
-            "_b",
-            lambda b: F.struct(
-                b["q"].alias("q"),
-                b["k"].alias("k"),
-                F.lit(None).cast("double").alias("lo"),
-                F.lit(None).cast("double").alias("hi"),
-            ),
-        ).alias("_b"),
-    )
-    redone = _pick_in_brackets(vals.join(missed_groups, "_g", "left_semi"), unbounded)
-    picked = picked.join(missed_groups, "_g", "left_anti").unionByName(redone)
-
-    wide_result = picked.groupBy("_g").pivot("q", names).agg(F.first("_v"))
-    out = stats.select("_g", "_n").join(wide_result, "_g", "left")
-    return out.select(*[F.col("_g")[k].alias(k) for k in keys], F.col("_n").alias("n"), *names)
-
-
-def _pick_in_brackets(vals: DataFrame, brackets: DataFrame) -> DataFrame:
-    """(group, q, value) of the value at rank k of each bracketed percentile."""
+    # Second pass: values below and inside each bracket. A bracket that does
+    # not contain its rank (the sketch's guarantee rules this out, but the
+    # result must not depend on it) is widened to the whole group.
     joined = vals.join(brackets.select("_g", "_b"), "_g", "inner")
-    below_counts = joined.select(
+    per_bracket = joined.select(
         "_g",
         F.explode(
             F.transform(
@@ -111,29 +85,46 @@ def _pick_in_brackets(vals: DataFrame, brackets: DataFrame) -> DataFrame:
                 lambda b: F.struct(
                     b["q"].alias("q"),
                     b["k"].alias("k"),
-                    F.when(b["lo"].isNotNull() & (F.col("_v") < b["lo"]), F.lit(1)).otherwise(F.lit(0)).alias("below"),
+                    b["lo"].alias("lo"),
+                    b["hi"].alias("hi"),
+                    _below(b).cast("int").alias("below"),
+                    _inside(b).cast("int").alias("inside"),
                 ),
             )
         ).alias("x"),
-    ).groupBy("_g", F.col("x.q").alias("q"), F.col("x.k").alias("k")).agg(F.sum("x.below").alias("below"))
-
-    inside = joined.select(
+    ).groupBy("_g", "x.q", "x.k", "x.lo", "x.hi").agg(
+        F.sum("x.below").alias("below"), F.sum("x.inside").alias("inside")
+    )
+    holds = (F.col("below") < F.col("k")) & (F.col("k") <= F.col("below") + F.col("inside"))
+    repaired = per_bracket.select(
         "_g",
-        "_v",
-        F.explode(
-            F.filter(
-                "_b",
-                lambda b: (b["lo"].isNull() | (F.col("_v") >= b["lo"])) & (b["hi"].isNull() | (F.col("_v") <= b["hi"])),
-            )
+        F.struct(
+            "q",
+            "k",
+            F.when(holds, F.col("lo")).alias("lo"),
+            F.when(holds, F.col("hi")).alias("hi"),
+            F.when(holds, F.col("below")).otherwise(F.lit(0)).alias("below"),
         ).alias("b"),
-    ).select("_g", "_v", F.col("b.q").alias("q"))
+    ).groupBy("_g").agg(F.collect_list("b").alias("_b"))
 
+    # Third pass: rank only the values inside the (repaired) brackets.
+    inside = vals.join(repaired, "_g", "inner").select(
+        "_g", "_v", F.explode(F.filter("_b", lambda b: _inside(b))).alias("b")
+    ).select("_g", "_v", F.col("b.q").alias("q"), F.col("b.k").alias("k"), F.col("b.below").alias("below"))
     ranked = inside.withColumn("_r", F.row_number().over(Window.partitionBy("_g", "q").orderBy("_v")))
-    return (
-        ranked.join(below_counts, ["_g", "q"], "inner")
-        .filter(F.col("_r") == F.col("k") - F.col("below"))
-        .select("_g", "q", "_v")
-    )
+    picked = ranked.filter(F.col("_r") == F.col("k") - F.col("below")).select("_g", "q", "_v")
+
+    wide_result = picked.groupBy("_g").pivot("q", names).agg(F.first("_v"))
+    out = stats.select("_g", "_n").join(wide_result, "_g", "left")
+    return out.select(*[F.col("_g")[k].alias(k) for k in keys], F.col("_n").alias("n"), *names)
+
+
+def _below(b) -> Column:
+    return b["lo"].isNotNull() & (F.col("_v") < b["lo"])
+
+
+def _inside(b) -> Column:
+    return (b["lo"].isNull() | (F.col("_v") >= b["lo"])) & (b["hi"].isNull() | (F.col("_v") <= b["hi"]))
 
 
 def _target_rank(q: float, n: str):

@@ -93,3 +93,17 @@ def test_exact_percentiles_on_a_hot_group(spark):
         for name, q in (("p50", 0.5), ("p99", 0.99), ("p100", 1.0)):
             assert getattr(got[g], name) == values[nearest_rank_index(q, len(values)) - 1]
     assert not math.isnan(got["hot"].p50)
+
+
+def test_percentiles_repair_a_bracket_that_misses(spark, monkeypatch):
+    from mailrill.operators import quantiles
+
+    # Brackets placed above the target rank, as a sketch that broke its guarantee would place them.
+    monkeypatch.setattr(quantiles, "_bracket_fractions", lambda q, accuracy: (min(q + 0.2, 0.98), 0.99))
+    rows = [("a", float(v)) for v in range(1000)] + [("b", float(v % 10)) for v in range(50)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r for r in quantiles.nearest_rank_percentiles(df, ["g"], "v", {"p50": 0.5, "p10": 0.1}).collect()}
+    for g in ("a", "b"):
+        values = sorted(v for k, v in rows if k == g)
+        assert got[g].p50 == values[quantiles.nearest_rank_index(0.5, len(values)) - 1]
+        assert got[g].p10 == values[quantiles.nearest_rank_index(0.1, len(values)) - 1]
