@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from mailrill.functions import json as js
 from mailrill.functions.text import extract_path_token, is_valid_uuid, non_empty
-from mailrill.operators.util import with_columns_once
+from mailrill.operators.util import left_join_non_null, with_columns_once
 
 PATH_PARAMETER, RAW_PATH, QUERY_STRING, BODY, MESSAGE_ID = (
     "path_parameter", "raw_path", "query_string", "body", "message_id",
@@ -85,49 +85,56 @@ def known_keys(table: DataFrame, column: str = "messageId") -> DataFrame:
     return table.select(F.lower(F.col(column)).alias("_k")).filter(F.col("_k").isNotNull()).distinct()
 
 
-def token_checks(validated: DataFrame, queue: DataFrame, unsubscribes: DataFrame) -> DataFrame:
-    """Valid requests with ``inQueue`` and ``recorded`` (ids compared in lower case)."""
-    valid = validated.filter("isValid")
+def key_status(validated: DataFrame, queue: DataFrame, unsubscribes: DataFrame) -> DataFrame:
+    """One row per valid lower-case key: ``first`` and ``requests`` over its requests,
+    ``inQueue`` and ``recorded``.
+
+    The flags depend on the key alone, so every request of a key shares them,
+    and the lowest request id of a key is also the lowest among the key's
+    requests that may succeed. The queue and the records are each scanned once.
+    """
+    per_key = validated.filter("isValid").groupBy("key").agg(
+        F.min("requestId").alias("first"), F.count(F.lit(1)).alias("requests")
+    )
     q = known_keys(queue).select(F.col("_k").alias("_qk"), F.lit(True).alias("_in_queue"))
     u = known_keys(unsubscribes).select(F.col("_k").alias("_uk"), F.lit(True).alias("_recorded"))
-    joined = valid.join(q, valid["key"] == q["_qk"], "left").join(u, F.col("key") == u["_uk"], "left")
-    return joined.withColumn("inQueue", F.coalesce(F.col("_in_queue"), F.lit(False))).withColumn(
-        "recorded", F.coalesce(F.col("_recorded"), F.lit(False))
-    ).drop("_qk", "_uk", "_in_queue", "_recorded")
+    flagged = per_key.join(q, per_key["key"] == q["_qk"], "left").join(u, F.col("key") == u["_uk"], "left")
+    return flagged.select(
+        "key",
+        "first",
+        "requests",
+        F.coalesce(F.col("_in_queue"), F.lit(False)).alias("inQueue"),
+        F.coalesce(F.col("_recorded"), F.lit(False)).alias("recorded"),
+    )
+
+
+def token_checks(validated: DataFrame, queue: DataFrame, unsubscribes: DataFrame) -> DataFrame:
+    """Valid requests with ``inQueue``, ``recorded``, ``isFirst`` and the key's ``requests``."""
+    keys = key_status(validated, queue, unsubscribes)
+    valid = validated.filter("isValid")
+    joined = valid.join(keys, "key", "inner")
+    return joined.withColumn("isFirst", F.col("requestId") == F.col("first")).drop("first")
 
 
 def first_requests(checked: DataFrame) -> DataFrame:
     """Requests that may succeed, with ``isFirst`` (lowest request id of its key) and ``requests``."""
-    eligible = checked.filter(F.col("inQueue") & ~F.col("recorded"))
-    firsts = eligible.groupBy("key").agg(
-        F.min("requestId").alias("_first"), F.count(F.lit(1)).alias("requests")
-    )
-    joined = eligible.join(firsts, "key", "inner")
-    return joined.withColumn("isFirst", F.col("requestId") == F.col("_first")).drop("_first")
+    return checked.filter(F.col("inQueue") & ~F.col("recorded"))
 
 
 def decide_requests(requests: DataFrame, queue: DataFrame, unsubscribes: DataFrame, as_of: Column) -> DataFrame:
     """One row per request: requestId, receivedAt, token, key, statusCode, outcome, unsubscribedAt."""
     validated = validate_tokens(resolve_message_id(requests))
-    checked = token_checks(validated, queue, unsubscribes)
-    firsts = first_requests(checked).select("requestId", "isFirst")
-    decided_valid = checked.join(firsts, "requestId", "left").select(
-        "requestId", "receivedAt", "token", "key", "badBody", "isValid", "inQueue", "recorded", "isFirst"
-    )
-    rest = validated.filter(~F.col("isValid")).select(
-        "requestId", "receivedAt", "token", "key", "badBody", "isValid",
-        F.lit(None).cast("boolean").alias("inQueue"),
-        F.lit(None).cast("boolean").alias("recorded"),
-        F.lit(None).cast("boolean").alias("isFirst"),
-    )
-    everything = decided_valid.unionByName(rest)
+    keys = key_status(validated, queue, unsubscribes)
+    # Invalid requests carry a NULL key and bypass the join.
+    everything = left_join_non_null(validated, keys.withColumnRenamed("key", "_key"), "key", "_key")
+    is_first = F.col("requestId") == F.col("first")
     code = (
         F.when(F.col("badBody"), F.lit(500))
         .when(F.col("token").isNull(), F.lit(400))
         .when(~F.col("isValid"), F.lit(400))
         .when(~F.col("inQueue"), F.lit(404))
         .when(F.col("recorded"), F.lit(409))
-        .when(F.col("isFirst"), F.lit(200))
+        .when(is_first, F.lit(200))
         .otherwise(F.lit(409))
     )
     outcome = (
@@ -136,14 +143,13 @@ def decide_requests(requests: DataFrame, queue: DataFrame, unsubscribes: DataFra
         .when(~F.col("isValid"), F.lit("invalid"))
         .when(~F.col("inQueue"), F.lit("not_found"))
         .when(F.col("recorded"), F.lit("already_unsubscribed"))
-        .when(F.col("isFirst"), F.lit("unsubscribed"))
+        .when(is_first, F.lit("unsubscribed"))
         .otherwise(F.lit("already_unsubscribed"))
     )
-    return everything.select(
-        "requestId", "receivedAt", "token", "key",
-        code.alias("statusCode"),
-        outcome.alias("outcome"),
-        F.when(code == F.lit(200), as_of).alias("unsubscribedAt"),
+    decided = everything.withColumn("statusCode", code).withColumn("outcome", outcome)
+    return decided.select(
+        "requestId", "receivedAt", "token", "key", "statusCode", "outcome",
+        F.when(F.col("statusCode") == F.lit(200), as_of).alias("unsubscribedAt"),
     )
 
 
