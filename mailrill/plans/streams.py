@@ -106,10 +106,10 @@ def stream_status_sync(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF, po
     """Status sync re-run per micro-batch of arriving log rows; the queue after the last batch."""
     configure(spark)
     run = new_run_dir(spark, "status_stream")
-    paths = jobs.StatusStreamPaths(f"{run}/checkpoint", f"{run}/email_events", f"{run}/overlay")
+    paths = jobs.StatusStreamPaths(f"{run}/checkpoint", f"{run}/overlay")
     queue = read_table(spark, tables, "email_queue")
     source = jobs.stream_source(spark, table_path(tables, "email_events"), "email_events")
-    query = jobs.start_status_stream(spark, source, queue, None, paths, as_of, policy)
+    query = jobs.start_status_stream(spark, source, queue, paths, as_of, policy)
     query.awaitTermination()
-    overlay = jobs.read_batches(spark, paths.overlay, jobs.OVERLAY) if jobs._exists(spark, paths.overlay) else None
+    overlay = jobs.read_batches(spark, paths.overlay, jobs.OVERLAY) if jobs.path_exists(spark, paths.overlay) else None
     return jobs.overlay_queue(queue, overlay).select(*[f.name for f in EMAIL_QUEUE.fields])

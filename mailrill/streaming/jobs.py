@@ -87,7 +87,8 @@ def read_batch(spark: SparkSession, path: str, schema: T.StructType, batch_id: i
     return spark.read.schema(with_batch(schema)).parquet(path).filter(F.col(BATCH) == batch_id).drop(BATCH)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object storage)."""
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
@@ -137,7 +138,7 @@ def start_ingest_stream(
 
     def used_ids_end() -> int:
         top = next_id(archived_log) if archived_log is not None else 1
-        if _exists(spark, paths.log):
+        if path_exists(spark, paths.log):
             top = max(top, next_id(read_batches(spark, paths.log, EMAIL_EVENTS)))
         return top
 
@@ -215,7 +216,7 @@ def start_unsubscribe_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         recorded = unsubscribes.select("messageId")
-        if _exists(spark, paths.unsubscribes):
+        if path_exists(spark, paths.unsubscribes):
             earlier = read_batches(spark, paths.unsubscribes, UNSUBSCRIBES, before=batch_id)
             recorded = recorded.unionByName(earlier.select("messageId"))
         decisions = us.decide_requests(batch, queue, recorded, ts)
@@ -263,42 +264,39 @@ def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:
 @dataclass(frozen=True)
 class StatusStreamPaths:
     checkpoint: str
-    log: str
     overlay: str
 
 
 def start_status_stream(
     spark: SparkSession,
-    new_events: DataFrame,
+    log_rows: DataFrame,
     queue: DataFrame,
-    archived_log: DataFrame | None,
     paths: StatusStreamPaths,
     as_of=DEFAULT_AS_OF,
     policy: Policy = DEFAULT_POLICY,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Re-runs status sync for the emails each micro-batch of new log rows touches.
-
-    Per batch: the batch is added to the stream's log copy; the emails it
-    names are re-ranked over their whole history (events of any age count);
-    candidates among them are decided against the queue as left by earlier
-    batches. The queue is kept as the base snapshot plus an overlay of the
-    rows changed so far, written per batch.
+    """Status sync re-run on every micro-batch of event-log rows.
+
+    The winner of an email is the minimum of a sort key over its events, so
+    it can be kept incrementally: a streaming aggregate keeps one winner per
+    email in the checkpointed state store and, in update mode, hands each
+    batch only the emails whose winner the batch touched. No watermark: an
+    event of any age still counts while its queue row is a candidate. Those
+    emails' candidates, taken from the queue as left by earlier batches, are
+    decided and their changes written as the batch's overlay partition. The
+    stream must consume the log from its first file so the state covers all
+    history.
     """
     configure(spark)
     ts = as_timestamp(as_of)
-    overlay_cols = ["id", "statusId", "lastEmailSentAt", "updatedAt", "changedInBatch"]
+    winners = ss.winning_event_per_email(log_rows, policy)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(*LOG_COLUMNS), paths.log, batch_id)
-        logged = read_batches(spark, paths.log, EMAIL_EVENTS, before=batch_id + 1).select(*LOG_COLUMNS)
-        history = logged if archived_log is None else archived_log.select(*LOG_COLUMNS).unionByName(logged)
-        touched = batch.select("resendEmailId").distinct()
-        winners = ss.winning_event_per_email(history.join(touched, "resendEmailId", "left_semi"), policy)
-        prior = read_batches(spark, paths.overlay, OVERLAY, before=batch_id) if _exists(spark, paths.overlay) else None
-        current = overlay_queue(queue, prior)
-        cand = ss.sync_candidates(current.join(touched, "resendEmailId", "left_semi"), ts, policy)
-        changes = ss.filter_changed_statuses(ss.join_queue_winners(cand, winners))
+    def process(updated: DataFrame, batch_id: int) -> None:
+        prior = read_batches(spark, paths.overlay, OVERLAY, before=batch_id) if path_exists(spark, paths.overlay) else None
+        touched = updated.select("resendEmailId")
+        current = overlay_queue(queue.join(touched, "resendEmailId", "left_semi"), prior)
+        changes = ss.filter_changed_statuses(ss.join_queue_winners(ss.sync_candidates(current, ts, policy), updated))
         delta = changes.select(
             F.col("queue_id").alias("id"),
             F.col("new_status_id").alias("statusId"),
@@ -306,9 +304,11 @@ def start_status_stream(
             ts.alias("updatedAt"),
             F.lit(batch_id).cast("long").alias("changedInBatch"),
         )
-        write_batch(delta.select(*overlay_cols), paths.overlay, batch_id)
+        write_batch(delta, paths.overlay, batch_id)
 
-    return _run(new_events, process, paths.checkpoint, available_now, "1 minute")
+    writer = winners.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", paths.checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def overlay_queue(queue: DataFrame, overlay_batches: DataFrame | None) -> DataFrame:

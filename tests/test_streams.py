@@ -182,10 +182,26 @@ def test_status_stream_many_batches_is_stable(spark, small, scratch):
     src = scratch / "src"
     src.mkdir()
     add_files(src, split_table(small, "email_events", 3, sort_by="id"), 0)
-    paths = jobs.StatusStreamPaths(str(scratch / "cp"), str(scratch / "log"), str(scratch / "overlay"))
+    paths = jobs.StatusStreamPaths(str(scratch / "cp"), str(scratch / "overlay"))
     queue = read_table(spark, small, "email_queue")
     source = jobs.stream_source(spark, str(src), "email_events", max_files_per_trigger=1)
-    jobs.start_status_stream(spark, source, queue, None, paths).awaitTermination()
+    jobs.start_status_stream(spark, source, queue, paths).awaitTermination()
     final = jobs.overlay_queue(queue, jobs.read_batches(spark, paths.overlay, jobs.OVERLAY))
     assert final.count() == queue.count()
     assert final.select("id").distinct().count() == queue.count()
+    # Applying the sync once per batch: replay the batches by hand with the batch operator.
+    from mailrill.operators import status_sync as ss
+
+    state = queue
+    seen = None
+    for i in range(3):
+        part = spark.read.parquet(str(src / f"part-{i:04d}.parquet"))
+        seen = part if seen is None else seen.unionByName(part)
+        touched = part.select("resendEmailId").distinct()
+        winners = ss.winning_event_per_email(seen.join(touched, "resendEmailId", "left_semi"))
+        cand = ss.sync_candidates(state.join(touched, "resendEmailId", "left_semi"), as_timestamp(DEFAULT_AS_OF))
+        changes = ss.filter_changed_statuses(ss.join_queue_winners(cand, winners))
+        # The test tables are tiny, so each state is collected to keep the plans short.
+        state = spark.createDataFrame(ss.apply_status_changes(state, changes, as_timestamp(DEFAULT_AS_OF)).collect(), queue.schema)
+    cols = ["id", "statusId", "lastEmailSentAt", "updatedAt"]
+    assert rows(final, cols) == rows(state, cols)
