@@ -1,7 +1,7 @@
 """Strict JSON parsing and JavaScript-style field access, as column expressions.
 
-Message bodies and webhook payloads are JSON text that the handlers read with
-``JSON.parse``: one value, no trailing text, no single quotes, comments or
+Message bodies and webhook payloads are JSON text that the email services read
+with JavaScript's ``JSON.parse``: one value, no trailing text, no single quotes, comments or
 ``NaN``, and a repeated key keeps its last value. Spark's ``try_parse_json``
 is strict about quotes, comments and ``NaN`` but ignores text after the first
 value, so :func:`strict_json` also parses the text wrapped as the only

@@ -27,7 +27,7 @@ MISSING_PROPERTIES = "missing_properties"
 INVALID_TIMESTAMP = "invalid_timestamp"
 STORED = "stored"
 
-# Quarantine reasons, as the ingest handler writes them.
+# Quarantine reasons stored with each rejected message.
 REASONS = {
     PARSE_ERROR: "JSON parse error",
     MISSING_PROPERTIES: "Missing required properties (resendEmailId, webhookReceivedAt, eventType)",

@@ -2,7 +2,7 @@
 
 Jobs take a :class:`Policy` so a deployment can change a status set or a
 window without touching code; :data:`DEFAULT_POLICY` holds the values the
-production handlers use.
+production service uses.
 """
 
 from __future__ import annotations

@@ -1,6 +1,6 @@
 """Row-at-a-time Python statements of the pipeline rules, used only to check the Spark jobs.
 
-They follow the handlers' JavaScript semantics directly (JSON.parse,
+They follow the JavaScript semantics of the email services directly (JSON.parse,
 truthiness, regular expressions, HMAC), so they share no code with the
 Spark expressions they check.
 """
