@@ -13,11 +13,13 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mailrill.functions.status import status_priority
-from mailrill.functions.times import as_timestamp
+from mailrill.functions.times import as_timestamp, utc_month
 from mailrill.operators import status_sync as ss
 from mailrill.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
+from mailrill.schemas import EMAIL_QUEUE
 from mailrill.session import configure, new_run_dir
 from mailrill.sources.sinks import write_parquet
 from mailrill.sources.tables import read_table
@@ -327,3 +329,52 @@ def drain_status_sync(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF, pol
     """Capped runs until a run changes nothing; the final state of every queue row."""
     queue, events = _inputs(spark, tables)
     return drain_status_sync_job(spark, queue, events, new_run_dir(spark, "drain_status_sync"), as_of, policy)
+
+
+# ------------------------------------------------- month-partitioned queue
+
+MONTH = "createdMonth"
+
+
+def write_queue_by_month(queue: DataFrame, path: str) -> str:
+    """Writes a queue snapshot partitioned by UTC month of creation.
+
+    A status sync changes only rows created inside the lookback, so with
+    this layout :func:`sync_statuses_in_place` reads and rewrites only the
+    most recent months instead of the whole queue.
+    """
+    return write_parquet(queue.withColumn(MONTH, utc_month(F.col("createdAt"))), path, partition_by=[MONTH])
+
+
+def sync_statuses_by_month(
+    spark: SparkSession,
+    queue_path: str,
+    events: DataFrame,
+    out_dir: str,
+    as_of=DEFAULT_AS_OF,
+    policy: Policy = DEFAULT_POLICY,
+) -> SyncOutputs:
+    """One uncapped sync of a month-partitioned queue that writes only the months that change.
+
+    Only months inside the lookback are read (partition pruning), and only
+    those holding a change are written, as complete month partitions, to
+    ``out_dir/queue``; older months are neither read nor written. The next
+    snapshot is the input with those months replaced, which a catalog table
+    applies as ``INSERT OVERWRITE ... PARTITION (createdMonth)``.
+    """
+    configure(spark)
+    ts = as_of_col(as_of)
+    schema = T.StructType([*EMAIL_QUEUE.fields, T.StructField(MONTH, T.DateType())])
+    queue = spark.read.schema(schema).parquet(queue_path)
+    recent = queue.filter(F.col(MONTH) >= utc_month(ss.lookback_cutoff(ts, policy)))
+    out = SyncOutputs(f"{out_dir}/queue", f"{out_dir}/changes", f"{out_dir}/summary")
+    write_parquet(ss.status_changes(recent, events, ts, policy), out.changes_path)
+    changes = spark.read.parquet(out.changes_path)
+    small = changes.count() <= BROADCAST_ROW_LIMIT
+    updated = ss.apply_status_changes(recent, changes, ts, broadcast_changes=small)
+    changed_ids = changes.select(F.col("queue_id").alias("id"))
+    changed_months = recent.join(F.broadcast(changed_ids) if small else changed_ids, "id", "left_semi").select(MONTH).distinct()
+    # At most one row per calendar month inside the lookback, so broadcasting it is bounded.
+    write_parquet(updated.join(F.broadcast(changed_months), MONTH, "left_semi"), out.queue_path, partition_by=[MONTH])
+    write_parquet(ss.update_summary(changes), out.summary_path)
+    return out

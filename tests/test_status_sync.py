@@ -53,3 +53,26 @@ def test_winner_is_skew_safe_aggregate(spark, small):
     plan = status.winning_event_per_email(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan
     assert "HashAggregate" in plan or "SortAggregate" in plan or "ObjectHashAggregate" in plan
+
+
+def test_month_sync_writes_only_changed_months(spark, small):
+    from pyspark.sql import functions as F
+
+    from mailrill.sources.tables import read_table
+
+    run = status.new_run_dir(spark, "month-sync-test")
+    queue_path = f"{run}/queue"
+    status.write_queue_by_month(read_table(spark, small, "email_queue"), queue_path)
+    out = status.sync_statuses_by_month(spark, queue_path, read_table(spark, small, "email_events"), f"{run}/next")
+    staged = spark.read.parquet(out.queue_path)
+    months = [r.createdMonth for r in staged.select("createdMonth").distinct().collect()]
+    assert months and all(str(m) >= "2025-03-01" for m in months)
+    old = spark.read.parquet(queue_path)
+    kept = old.filter(~F.coalesce(F.col("createdMonth").isin(months), F.lit(False)))
+    got = kept.unionByName(staged).drop("createdMonth")
+    expected = status.sync_email_statuses(spark, small)
+
+    def key(r):
+        return tuple("" if v is None else str(v) for v in r)
+
+    assert sorted(map(key, got.select(*expected.columns).collect())) == sorted(map(key, expected.collect()))
