@@ -29,3 +29,12 @@ WITH {RECORDED}, per_user AS (
 )
 SELECT * FROM per_user WHERE bounced OR complained OR unsubscribed
 """
+
+EXTRACT_PATH_TOKEN_SQL = r"""
+SELECT "requestId", "rawPath",
+       CASE WHEN rest <> '' AND NOT regexp_matches(rest, '[\n\r\x{2028}\x{2029}]') THEN rest END AS token
+FROM (
+  SELECT "requestId", "rawPath", regexp_extract("rawPath", '(?is)/unsubscribe/(.*)\z', 1) AS rest
+  FROM unsubscribe_requests WHERE "rawPath" IS NOT NULL AND "rawPath" <> ''
+)
+"""
