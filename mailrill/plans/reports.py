@@ -265,3 +265,47 @@ def events_per_email_histogram(spark: SparkSession, tables: str) -> DataFrame:
     """How many email ids have exactly k logged events."""
     per_email = _events(spark, tables).groupBy("resendEmailId").agg(F.count(F.lit(1)).alias("events"))
     return per_email.groupBy("events").agg(F.count(F.lit(1)).alias("emails"))
+
+
+# Unsubscribes this soon after a user's reactivation email count against the campaign.
+UNSUBSCRIBE_WINDOW_DAYS = 7
+
+
+def unsubscribes_after_reactivation(spark: SparkSession, tables: str, days: int = UNSUBSCRIBE_WINDOW_DAYS) -> DataFrame:
+    """Users who unsubscribed from any of their emails within ``days`` after their first
+    reactivation email went out: userId, emailSentAt, firstUnsubscribedAt, hoursToUnsubscribe."""
+    from mailrill.operators import campaign as cp
+    from mailrill.functions.times import days_after
+
+    queue = _queue(spark, tables).filter(F.col("userId").isNotNull())
+    sent = cp.campaign_send_times(queue).filter(F.col("emailSentAt").isNotNull()).select("userId", "emailSentAt")
+    recorded = read_table(spark, tables, "unsubscribes").groupBy(F.lower(F.col("messageId")).alias("_k")).agg(
+        F.min("createdAt").alias("_at")
+    )
+    per_email = queue.join(recorded, F.lower(queue["messageId"]) == recorded["_k"], "inner").select("userId", "_at")
+    joined = per_email.join(sent, "userId", "inner").filter(
+        (F.col("_at") >= F.col("emailSentAt")) & (F.col("_at") <= days_after(F.col("emailSentAt"), days))
+    )
+    first = joined.groupBy("userId", "emailSentAt").agg(F.min("_at").alias("firstUnsubscribedAt"))
+    return first.withColumn(
+        "hoursToUnsubscribe", seconds_between(F.col("firstUnsubscribedAt"), F.col("emailSentAt")) / F.lit(3600.0)
+    )
+
+
+def complaint_rate_by_category_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Sent emails per category and UTC day of queueing, with the share that bounced or drew a
+    complaint: the figures a sender-reputation alert watches."""
+    queue = _queue(spark, tables).filter(F.col("createdAt").isNotNull() & F.col("resendEmailId").isNotNull())
+    flagged = queue.join(
+        _email_flags(_events(spark, tables)), queue["resendEmailId"] == F.col("_rid"), "left"
+    )
+    agg = flagged.groupBy("categoryId", utc_day(F.col("createdAt")).alias("day")).agg(
+        F.count(F.lit(1)).alias("sent"),
+        F.count_if(F.coalesce(F.col("_s7"), F.lit(False))).alias("bounced"),
+        F.count_if(F.coalesce(F.col("_s6"), F.lit(False))).alias("complained"),
+    )
+    return agg.select(
+        "categoryId", "day", "sent", "bounced", "complained",
+        (F.col("bounced") / F.col("sent")).alias("bounceRate"),
+        (F.col("complained") / F.col("sent")).alias("complaintRate"),
+    )

@@ -139,3 +139,32 @@ SELECT date_trunc('hour', "webhookReceivedAt") AS "windowStart",
        "statusId", count(*) AS events
 FROM email_events GROUP BY ALL
 """
+
+UNSUBSCRIBES_AFTER_REACTIVATION_SQL = """
+WITH sent AS (
+  SELECT "userId", min("lastEmailSentAt") AS "emailSentAt" FROM email_queue
+  WHERE "categoryId" = 43 AND "statusId" IN (4, 6, 7, 8, 9) AND "userId" IS NOT NULL
+  GROUP BY 1 HAVING min("lastEmailSentAt") IS NOT NULL
+), recorded AS (
+  SELECT lower("messageId") AS k, min("createdAt") AS at FROM unsubscribes GROUP BY 1
+), hits AS (
+  SELECT q."userId", r.at FROM email_queue q JOIN recorded r ON lower(q."messageId") = r.k
+  WHERE q."userId" IS NOT NULL
+)
+SELECT s."userId", s."emailSentAt", min(h.at) AS "firstUnsubscribedAt",
+       (epoch_us(min(h.at)) - epoch_us(s."emailSentAt")) / 1000000.0 / 3600.0 AS "hoursToUnsubscribe"
+FROM sent s JOIN hits h ON h."userId" = s."userId"
+WHERE h.at >= s."emailSentAt" AND h.at <= s."emailSentAt" + INTERVAL 7 DAY
+GROUP BY s."userId", s."emailSentAt"
+"""
+
+COMPLAINT_RATE_BY_CATEGORY_DAY_SQL = f"""
+WITH {FLAGS}
+SELECT q."categoryId", CAST(q."createdAt" AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS sent,
+       count(*) FILTER (WHERE f.s7) AS bounced, count(*) FILTER (WHERE f.s6) AS complained,
+       count(*) FILTER (WHERE f.s7)::DOUBLE / count(*) AS "bounceRate",
+       count(*) FILTER (WHERE f.s6)::DOUBLE / count(*) AS "complaintRate"
+FROM email_queue q LEFT JOIN flags f ON f.rid = q."resendEmailId"
+WHERE q."createdAt" IS NOT NULL AND q."resendEmailId" IS NOT NULL
+GROUP BY ALL
+"""

@@ -378,3 +378,20 @@ def sync_statuses_by_month(
     write_parquet(updated.join(F.broadcast(changed_months), MONTH, "left_semi"), out.queue_path, partition_by=[MONTH])
     write_parquet(ss.update_summary(changes), out.summary_path)
     return out
+
+
+def status_sync_backlog(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per UTC month of creation: sync candidates, how many a sync would change, and how many of
+    those it would freeze at a final status; sizes how many capped runs a day needs."""
+    queue, events = _inputs(spark, tables)
+    candidates = ss.sync_candidates(queue, as_of_col(as_of), policy)
+    winners = ss.winning_event_per_email(events, policy).select(
+        F.col("resendEmailId").alias("_wid"), F.col("statusId").alias("_ws")
+    )
+    joined = candidates.join(winners, candidates["resendEmailId"] == winners["_wid"], "left")
+    pending = F.col("_ws").isNotNull() & (F.col("_ws") != F.col("statusId"))
+    return joined.groupBy(utc_month(F.col("createdAt")).alias("month")).agg(
+        F.count(F.lit(1)).alias("candidates"),
+        F.count_if(pending).alias("pending"),
+        F.count_if(pending & F.col("_ws").isin(list(policy.final_statuses))).alias("pendingFinal"),
+    )

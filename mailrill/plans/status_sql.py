@@ -144,3 +144,13 @@ SELECT q.id, q."statusId", w."statusId" AS "winnerStatusId"
 FROM email_queue q JOIN winners w ON w."resendEmailId" = q."resendEmailId"
 WHERE q."statusId" IN (6, 7, 8, 9) AND w."statusId" <> q."statusId"
 """
+
+STATUS_SYNC_BACKLOG_SQL = f"""
+WITH {CANDIDATES}, {WINNERS}
+SELECT CAST(date_trunc('month', c."createdAt" AT TIME ZONE 'UTC') AS DATE) AS month,
+       count(*) AS candidates,
+       count(*) FILTER (WHERE w."statusId" <> c."statusId") AS pending,
+       count(*) FILTER (WHERE w."statusId" <> c."statusId" AND w."statusId" IN (6, 7, 8, 9)) AS "pendingFinal"
+FROM candidates c LEFT JOIN winners w ON w."resendEmailId" = c."resendEmailId"
+GROUP BY 1
+"""

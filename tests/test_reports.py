@@ -23,6 +23,8 @@ CASES = [
     (reports.top_emails_by_events, sql.TOP_EMAILS_BY_EVENTS_SQL),
     (reports.queue_status_distribution, sql.QUEUE_STATUS_DISTRIBUTION_SQL),
     (reports.events_per_email_histogram, sql.EVENTS_PER_EMAIL_HISTOGRAM_SQL),
+    (reports.unsubscribes_after_reactivation, sql.UNSUBSCRIBES_AFTER_REACTIVATION_SQL),
+    (reports.complaint_rate_by_category_day, sql.COMPLAINT_RATE_BY_CATEGORY_DAY_SQL),
 ]
 
 

@@ -26,6 +26,7 @@ CASES = [
     (status.sync_email_statuses, sql.SYNC_EMAIL_STATUSES_SQL),
     (status.sync_email_statuses_capped, sql.SYNC_EMAIL_STATUSES_CAPPED_SQL),
     (status.update_summary, sql.UPDATE_SUMMARY_SQL),
+    (status.status_sync_backlog, sql.STATUS_SYNC_BACKLOG_SQL),
 ]
 
 
