@@ -26,7 +26,7 @@ WHERE "userId" IN (SELECT "userId" FROM reactivation_campaign WHERE "emailSentAt
 
 BONUS_WINDOW_SQL = f"""
 WITH {QUALIFYING}
-SELECT "userId", "emailSentAt" AS "bonusStartAt", "emailSentAt" + INTERVAL 7 DAY AS "bonusExpiresAt"
+SELECT "userId", "emailSentAt" AS "bonusStartAt", "emailSentAt" + INTERVAL 168 HOUR AS "bonusExpiresAt"
 FROM send_times
 WHERE "userId" IN (SELECT "userId" FROM reactivation_campaign WHERE "emailSentAt" IS NULL)
 """
@@ -39,7 +39,7 @@ WITH {QUALIFYING}, joined AS (
 SELECT "userId",
        CASE WHEN stamp THEN sent ELSE "emailSentAt" END AS "emailSentAt",
        CASE WHEN stamp THEN sent ELSE "bonusStartAt" END AS "bonusStartAt",
-       CASE WHEN stamp THEN sent + INTERVAL 7 DAY ELSE "bonusExpiresAt" END AS "bonusExpiresAt",
+       CASE WHEN stamp THEN sent + INTERVAL 168 HOUR ELSE "bonusExpiresAt" END AS "bonusExpiresAt",
        CASE WHEN stamp THEN {AS_OF} ELSE "updatedAt" END AS "updatedAt"
 FROM joined
 """

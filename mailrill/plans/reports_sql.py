@@ -134,8 +134,8 @@ SELECT events, count(*) AS emails FROM (
 """
 
 HOURLY_EVENT_COUNTS_SQL = """
-SELECT date_trunc('hour', "webhookReceivedAt") AS "windowStart",
-       date_trunc('hour', "webhookReceivedAt") + INTERVAL 1 HOUR AS "windowEnd",
+SELECT date_trunc('hour', "webhookReceivedAt" AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS "windowStart",
+       (date_trunc('hour', "webhookReceivedAt" AT TIME ZONE 'UTC') + INTERVAL 1 HOUR) AT TIME ZONE 'UTC' AS "windowEnd",
        "statusId", count(*) AS events
 FROM email_events GROUP BY ALL
 """
@@ -154,7 +154,7 @@ WITH sent AS (
 SELECT s."userId", s."emailSentAt", min(h.at) AS "firstUnsubscribedAt",
        (epoch_us(min(h.at)) - epoch_us(s."emailSentAt")) / 1000000.0 / 3600.0 AS "hoursToUnsubscribe"
 FROM sent s JOIN hits h ON h."userId" = s."userId"
-WHERE h.at >= s."emailSentAt" AND h.at <= s."emailSentAt" + INTERVAL 7 DAY
+WHERE h.at >= s."emailSentAt" AND h.at <= s."emailSentAt" + INTERVAL 168 HOUR
 GROUP BY s."userId", s."emailSentAt"
 """
 
