@@ -65,3 +65,10 @@ def seconds_between(later: Column, earlier: Column) -> Column:
 def format_iso_millis(instant: Column) -> Column:
     """UTC ISO-8601 text with milliseconds, as result records carry it."""
     return F.date_format(instant, ISO_MILLIS_FORMAT)
+
+
+def stamp_audit_times(df, as_of: Column | None, columns: tuple[str, ...] = ("createdAt", "updatedAt")):
+    """Sets audit columns to the run's instant (one ``as_of`` for the whole run; the
+    current time when none is given, which makes a rerun stamp differently)."""
+    stamp = as_of if as_of is not None else F.current_timestamp()
+    return df.withColumns({c: stamp for c in columns})

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mailrill.schemas import EMAIL_EVENTS, TABLES
 
@@ -90,3 +91,49 @@ def read_stream(
 def explode_envelopes(envelopes: DataFrame, records_col: str = "Records") -> DataFrame:
     """Flattens archived batch envelopes (an array of ``messageId``/``body`` records) to rows."""
     return envelopes.select(F.explode(records_col).alias("r")).select("r.*")
+
+
+def _read(spark: SparkSession, path: str, name: str, fmt: str) -> DataFrame:
+    if fmt == "parquet":
+        return read_parquet(spark, path, name)
+    if fmt == "json":
+        return read_json(spark, path, name)
+    raise ValueError(f"unsupported format {fmt!r}; use 'parquet' or 'json'")
+
+
+def scan_webhook_deliveries(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Provider webhook calls: deliveryId, receivedAt, header map and the unmodified body text."""
+    return _read(spark, path, "webhook_deliveries", fmt)
+
+
+def scan_event_messages(spark: SparkSession, path: str, fmt: str = "parquet", envelopes: bool = False) -> DataFrame:
+    """Transport messages (messageId, body, sentAt).
+
+    With ``envelopes``, ``path`` holds JSON batch envelopes, each with a
+    ``Records`` array of ``{messageId, body}``, flattened to one row per record
+    (``sentAt`` is NULL: envelopes carry no enqueue time).
+    """
+    if not envelopes:
+        return _read(spark, path, "event_messages", fmt)
+    envelope = T.StructType([
+        T.StructField("Records", T.ArrayType(T.StructType([
+            T.StructField("messageId", T.StringType()),
+            T.StructField("body", T.StringType()),
+        ]))),
+    ])
+    records = explode_envelopes(spark.read.schema(envelope).json(path))
+    return records.withColumn("sentAt", F.lit(None).cast("timestamp"))
+
+
+def scan_unsubscribe_requests(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Unsubscribe calls with every field that can carry the email id.
+
+    From JSON, a body given as an object rather than a string is kept as its
+    JSON text, so it is parsed like any other body.
+    """
+    return _read(spark, path, "unsubscribe_requests", fmt)
+
+
+def scan_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """One stored table (status, queue, event log, unsubscribes, campaign) of a table folder."""
+    return read_table(spark, base, name)
