@@ -205,3 +205,23 @@ def test_status_stream_many_batches_is_stable(spark, small, scratch):
         state = spark.createDataFrame(ss.apply_status_changes(state, changes, as_timestamp(DEFAULT_AS_OF)).collect(), queue.schema)
     cols = ["id", "statusId", "lastEmailSentAt", "updatedAt"]
     assert rows(final, cols) == rows(state, cols)
+
+
+def test_webhook_outcome_counts_equal_batch_across_batches(spark, odd, scratch):
+    src = scratch / "src"
+    src.mkdir()
+    run = scratch / "run"
+    # Deliveries sorted by id, not by time, so windows reopen in later batches.
+    for i, chunk in enumerate(split_table(odd, "webhook_deliveries", 3, sort_by="deliveryId")):
+        add_files(src, [chunk], i)
+        source = jobs.stream_source(spark, str(src), "webhook_deliveries", max_files_per_trigger=1)
+        decided = wh.webhook_intake(spark, source, archive_signing())
+        jobs.start_window_counts(
+            spark, decided, "receivedAt", "1 minute", [F.col("statusCode")], str(run / "cp"), str(run / "out")
+        ).awaitTermination()
+    got = jobs.latest_per_key(spark.read.parquet(str(run / "out")), ["windowStart", "statusCode"])
+    got = collections.Counter((normalize(r.windowStart), r.statusCode, r.n) for r in got.collect())
+    batch = wh.webhook_intake(spark, read_table(spark, odd, "webhook_deliveries"), archive_signing())
+    exp = batch.groupBy(F.window("receivedAt", "1 minute").start.alias("w"), "statusCode").count()
+    exp = collections.Counter((normalize(r.w), r.statusCode, r["count"]) for r in exp.collect())
+    assert got == exp
