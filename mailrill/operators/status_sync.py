@@ -3,8 +3,8 @@
 A queue email is a *candidate* while its status can still change (an open
 status) and it was created inside the lookback window. Each provider email id
 has a *winner* among its logged events: the best priority, then the latest
-insert (NULL insert times first), then the latest event time, then the
-highest status id. A candidate whose winner has another status is a *change*:
+insert (NULL insert times first), then the latest event time (NULL last),
+then the highest status id. A candidate whose winner has another status is a *change*:
 its status becomes the winner's, ``lastEmailSentAt`` the winner's event time
 and ``updatedAt`` the run's ``as_of``.
 
@@ -82,6 +82,8 @@ def winning_event_per_email(events: DataFrame, policy: Policy = DEFAULT_POLICY)
     key = F.struct(
         F.col("priority").alias("p"),
         _neg_micros(F.col("createdAt")).alias("c"),
+        # A missing event time loses against any time.
+        F.col("webhookReceivedAt").isNull().alias("wn"),
         _neg_micros(F.col("webhookReceivedAt")).alias("w"),
         (-F.col("statusId")).alias("s"),
         F.col("statusId").alias("statusId"),

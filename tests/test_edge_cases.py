@@ -166,3 +166,12 @@ def test_unsubscribe_repeats_and_records(spark):
     rows = [({"messageId": U}, None, None, None, None)] * 3 + [({"messageId": U.replace("3f", "4f", 1)}, None, None, None, None)]
     got = {r.requestId: r.statusCode for r in us.decide_requests(requests_df(spark, rows), queue, recorded, as_timestamp(AS_OF_TEXT)).collect()}
     assert got == {1: 200, 2: 409, 3: 409, 4: 409}
+
+
+def test_null_event_time_loses_ties(spark):
+    created = t(5)
+    log = spark.createDataFrame(
+        [(1, "e1", 7, None, created, created), (2, "e1", 6, t(1), created, created)], EMAIL_EVENTS
+    )
+    w = ss.winning_event_per_email(log).collect()[0]
+    assert (w.statusId, w.webhookReceivedAt) == (6, t(1))
