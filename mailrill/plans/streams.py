@@ -111,5 +111,5 @@ def stream_status_sync(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF, po
     source = jobs.stream_source(spark, table_path(tables, "email_events"), "email_events")
     query = jobs.start_status_stream(spark, source, queue, paths, as_of, policy)
     query.awaitTermination()
-    overlay = jobs.read_batches(spark, paths.overlay, jobs.OVERLAY) if jobs.path_exists(spark, paths.overlay) else None
+    overlay = jobs.committed_batches(spark, paths.overlay, jobs.OVERLAY)
     return jobs.overlay_queue(queue, overlay).select(*[f.name for f in EMAIL_QUEUE.fields])

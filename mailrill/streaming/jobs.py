@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from mailrill.functions.times import as_timestamp
@@ -87,11 +88,12 @@ def read_batch(spark: SparkSession, path: str, schema: T.StructType, batch_id: i
     return spark.read.schema(with_batch(schema)).parquet(path).filter(F.col(BATCH) == batch_id).drop(BATCH)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS or object storage)."""
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+def committed_batches(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame | None:
+    """Like :func:`read_batches`, or None while nothing was ever written to ``path``."""
+    try:
+        return read_batches(spark, path, schema, before)
+    except AnalysisException:
+        return None
 
 
 def _run(
@@ -138,9 +140,8 @@ def start_ingest_stream(
 
     def used_ids_end() -> int:
         top = next_id(archived_log) if archived_log is not None else 1
-        if path_exists(spark, paths.log):
-            top = max(top, next_id(read_batches(spark, paths.log, EMAIL_EVENTS)))
-        return top
+        written = committed_batches(spark, paths.log, EMAIL_EVENTS)
+        return max(top, next_id(written)) if written is not None else top
 
     def process(batch: DataFrame, batch_id: int) -> None:
         outcomes = ig.ingest_outcomes(batch, status, ts)
@@ -216,8 +217,8 @@ def start_unsubscribe_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         recorded = unsubscribes.select("messageId")
-        if path_exists(spark, paths.unsubscribes):
-            earlier = read_batches(spark, paths.unsubscribes, UNSUBSCRIBES, before=batch_id)
+        earlier = committed_batches(spark, paths.unsubscribes, UNSUBSCRIBES, before=batch_id)
+        if earlier is not None:
             recorded = recorded.unionByName(earlier.select("messageId"))
         decisions = us.decide_requests(batch, queue, recorded, ts)
         write_batch(decisions, paths.outcomes, batch_id)
@@ -293,7 +294,7 @@ def start_status_stream(
     winners = ss.winning_event_per_email(log_rows, policy)
 
     def process(updated: DataFrame, batch_id: int) -> None:
-        prior = read_batches(spark, paths.overlay, OVERLAY, before=batch_id) if path_exists(spark, paths.overlay) else None
+        prior = committed_batches(spark, paths.overlay, OVERLAY, before=batch_id)
         touched = updated.select("resendEmailId")
         current = overlay_queue(queue.join(touched, "resendEmailId", "left_semi"), prior)
         changes = ss.filter_changed_statuses(ss.join_queue_winners(ss.sync_candidates(current, ts, policy), updated))
