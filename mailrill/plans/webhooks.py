@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailrill.functions.times import as_timestamp, utc_day
+from mailrill.functions.times import as_timestamp, seconds_between, utc_day
 from mailrill.operators import ingest as ig
 from mailrill.operators import webhooks as wh
+from mailrill.operators.quantiles import nearest_rank_percentiles
 from mailrill.operators.util import next_id, with_sequential_ids
 from mailrill.policy import DEFAULT_AS_OF, SigningConfig
 from mailrill.session import configure, new_run_dir
@@ -73,6 +74,43 @@ def dedupe_webhook_deliveries(spark: SparkSession, tables: str, signing: Signing
     return wh.dedupe_verified_deliveries(intake)
 
 
+def webhook_retry_latency(spark: SparkSession, tables: str, signing: SigningConfig | None = None) -> DataFrame:
+    """Provider retries per UTC day of a message's first verified attempt.
+
+    Per day: ``messages`` (verified provider message ids), ``retried`` (those
+    delivered more than once), ``extraAttempts`` (deliveries beyond the
+    first), and over the retried messages the exact nearest-rank p50 and p99
+    and the maximum of the seconds (with microseconds) from first to last attempt (NULL on days
+    without retries). A rising p99 means the endpoint answers slowly or not
+    at all and the provider keeps backing off.
+    """
+    intake = wh.webhook_intake(spark, _deliveries(spark, tables), signing or archive_signing())
+    per_message = wh.dedupe_verified_deliveries(intake).select(
+        utc_day(F.col("firstReceivedAt")).alias("day"),
+        "attempts",
+        seconds_between(F.col("lastReceivedAt"), F.col("firstReceivedAt")).alias("span"),
+    )
+    daily = per_message.groupBy("day").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("attempts") > 1).alias("retried"),
+        F.sum(F.col("attempts") - 1).alias("extraAttempts"),
+        F.max(F.when(F.col("attempts") > 1, F.col("span"))).alias("maxSpanSeconds"),
+    )
+    retried = per_message.filter(F.col("attempts") > 1)
+    pct = nearest_rank_percentiles(retried, ["day"], "span", {"p50SpanSeconds": 0.5, "p99SpanSeconds": 0.99})
+    pct = pct.select(F.col("day").alias("_day"), "p50SpanSeconds", "p99SpanSeconds")
+    joined = daily.join(pct, daily["day"] == pct["_day"], "left")
+    return joined.select(
+        "day",
+        "messages",
+        "retried",
+        "extraAttempts",
+        "p50SpanSeconds",
+        "p99SpanSeconds",
+        "maxSpanSeconds",
+    )
+
+
 @dataclass(frozen=True)
 class IntakeOutputs:
     outcomes_path: str

@@ -7,6 +7,7 @@ import collections
 import datetime as dt
 import hashlib
 import hmac
+import math
 
 import duckdb
 import pytest
@@ -103,6 +104,37 @@ def test_dedupe_deliveries(spark, tables):
     assert got == exp
 
 
+def _nearest_rank(values, q):
+    ordered = sorted(values)
+    return ordered[max(1, math.ceil(q * len(ordered))) - 1]
+
+
+def test_webhook_retry_latency(spark, tables):
+    groups = collections.defaultdict(list)
+    for _, recv, h, b in _deliveries(tables):
+        if model.verified(h, b, recv, SECRET):
+            groups[model.header(h, "svix-id")].append(recv)
+    days = collections.defaultdict(list)
+    for times in groups.values():
+        days[min(times).date()].append((len(times), (max(times) - min(times)).total_seconds()))
+    exp = {}
+    for day, rows in days.items():
+        spans = [span for n, span in rows if n > 1]
+        exp[day] = (
+            len(rows),
+            len(spans),
+            sum(n - 1 for n, _ in rows),
+            _nearest_rank(spans, 0.5) if spans else None,
+            _nearest_rank(spans, 0.99) if spans else None,
+            max(spans) if spans else None,
+        )
+    got = {r.day: tuple(r)[1:] for r in webhooks.webhook_retry_latency(spark, tables).collect()}
+    assert {k: tuple(normalize(x) for x in v) for k, v in got.items()} == {
+        k: tuple(normalize(x) for x in v) for k, v in exp.items()
+    }
+    assert any(v[1] > 0 for v in exp.values())
+
+
 def test_webhook_to_event_log(spark, small):
     df = webhooks.webhook_to_event_log(spark, small)
     got = {r.deliveryId: (r.outcome, r.resendEmailId, normalize(r.webhookReceivedAt)) for r in df.collect()}
