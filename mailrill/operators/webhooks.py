@@ -55,6 +55,8 @@ def signature_headers(deliveries: DataFrame, signing: SigningConfig) -> DataFram
 
 def verify_signatures(spark: SparkSession, deliveries: DataFrame, signing: SigningConfig) -> DataFrame:
     """Adds ``isValid`` (never NULL) to each delivery."""
+    # The key table has exactly one row, so this join only adds its two key
+    # columns to each delivery: output rows equal input rows.
     keys = F.broadcast(key_frame(spark, signing.secret))
     with_headers = signature_headers(deliveries, signing).crossJoin(keys)
     ts = F.col("svixTimestamp")
