@@ -165,9 +165,13 @@ def normalize_webhooks(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_verified_deliveries(intake: DataFrame) -> DataFrame:
-    """One row per signature id among verified deliveries: the kept delivery and the attempts."""
-    verified = intake.filter(F.col("isValid") & F.col("svixId").isNotNull())
+def dedupe_verified_deliveries(checked: DataFrame) -> DataFrame:
+    """One row per signature id among verified deliveries: the kept delivery and the attempts.
+
+    ``checked`` needs ``svixId``, ``isValid``, ``receivedAt`` and ``deliveryId``
+    (the output of :func:`verify_signatures` or :func:`webhook_intake`).
+    """
+    verified = checked.filter(F.col("isValid") & F.col("svixId").isNotNull())
     agg = verified.groupBy(F.col("svixId")).agg(
         F.min(F.struct("receivedAt", "deliveryId")).alias("k"),
         F.count(F.lit(1)).alias("attempts"),

@@ -70,8 +70,9 @@ def webhook_rejection_report(spark: SparkSession, tables: str, signing: SigningC
 
 def dedupe_webhook_deliveries(spark: SparkSession, tables: str, signing: SigningConfig | None = None) -> DataFrame:
     """One verified delivery per provider message id, with the number of attempts."""
-    intake = wh.webhook_intake(spark, _deliveries(spark, tables), signing or archive_signing())
-    return wh.dedupe_verified_deliveries(intake)
+    # Only the signature check matters here; the payload is never parsed.
+    verified = wh.verify_signatures(spark, _deliveries(spark, tables), signing or archive_signing())
+    return wh.dedupe_verified_deliveries(verified)
 
 
 def webhook_retry_latency(spark: SparkSession, tables: str, signing: SigningConfig | None = None) -> DataFrame:
@@ -84,8 +85,8 @@ def webhook_retry_latency(spark: SparkSession, tables: str, signing: SigningConf
     without retries). A rising p99 means the endpoint answers slowly or not
     at all and the provider keeps backing off.
     """
-    intake = wh.webhook_intake(spark, _deliveries(spark, tables), signing or archive_signing())
-    per_message = wh.dedupe_verified_deliveries(intake).select(
+    verified = wh.verify_signatures(spark, _deliveries(spark, tables), signing or archive_signing())
+    per_message = wh.dedupe_verified_deliveries(verified).select(
         utc_day(F.col("firstReceivedAt")).alias("day"),
         "attempts",
         seconds_between(F.col("lastReceivedAt"), F.col("firstReceivedAt")).alias("span"),
