@@ -18,9 +18,10 @@ from pyspark.sql import types as T
 from mailrill.functions.status import status_priority
 from mailrill.functions.times import as_timestamp, utc_month
 from mailrill.operators import status_sync as ss
+from mailrill.operators.util import with_sequential_ids
 from mailrill.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
 from mailrill.schemas import EMAIL_QUEUE
-from mailrill.session import configure, new_run_dir
+from mailrill.session import configure, new_run_dir, work_root
 from mailrill.sources.sinks import write_parquet
 from mailrill.sources.tables import read_table
 
@@ -246,6 +247,36 @@ def update_summary(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF, policy
     )
 
 
+# One drain run's changes, written to its own folder.
+DRAIN_CHANGES = "pos bigint, id bigint, newStatusId int, newSentAt timestamp, stays boolean, run int"
+
+
+def drain_candidates(queue: DataFrame, winners: DataFrame, as_of: Column, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Every sync candidate with its email's winner, for the drain loop.
+
+    Columns: id, statusId, newStatusId and newSentAt (the winner, NULL when the
+    email has none), ``pending`` (the winner differs from the status) and
+    ``stays`` (the winner's status is open, so the row is still a candidate
+    after it changes). A row changes at most once during a drain, because
+    winners do not change; rows outside this table never become candidates.
+    """
+    cands = ss.sync_candidates(queue, as_of, policy).select("id", "resendEmailId", "statusId")
+    w = winners.select(
+        F.col("resendEmailId").alias("_wid"),
+        F.col("statusId").alias("newStatusId"),
+        F.col("webhookReceivedAt").alias("newSentAt"),
+    )
+    joined = cands.join(w, cands["resendEmailId"] == w["_wid"], "left")
+    return joined.select(
+        "id",
+        "statusId",
+        "newStatusId",
+        "newSentAt",
+        F.coalesce(F.col("newStatusId") != F.col("statusId"), F.lit(False)).alias("pending"),
+        F.coalesce(F.col("newStatusId").isin(list(policy.open_statuses)), F.lit(False)).alias("stays"),
+    )
+
+
 def drain_status_sync_job(
     spark: SparkSession,
     queue: DataFrame,
@@ -257,49 +288,88 @@ def drain_status_sync_job(
 ) -> DataFrame:
     """Repeats capped runs until one changes nothing; returns the final per-row state.
 
-    The queue never changes between runs except in the rows a run changed,
-    so the state is kept as the original queue plus an *overlay* of changed
-    rows (id, statusId, lastEmailSentAt, updatedAt, lastRun). Each run's
-    overlay is written before the next run starts, so a failure resumes from
-    committed state, and the overlay's size is bounded by the update cap
-    times the number of runs, which is what makes broadcasting it safe.
-    Winners are computed once and written, since the log does not change.
+    Each run takes the ``candidate_cap`` lowest-id current candidates and
+    changes the ``update_cap`` lowest-id ones among them whose winner differs.
+    The candidates are joined with their winners once and written in id
+    order with a dense position ``pos``. After that a run never touches the
+    queue, the log or the winners: it reads only the positions its window can
+    reach, ``[start, start + candidate_cap + L)``, where every position below
+    ``start`` has left the candidate set and ``L`` rows at or above it have
+    (dense positions guarantee at least ``candidate_cap`` current candidates
+    in that range). The files are sorted by position, so Parquet statistics
+    skip the rest, and a run costs the same on a queue of any size.
+
+    Each run's changes are written to their own folder before the next run
+    starts, so a failed drain resumes from committed runs. ``max_runs`` stops
+    after that many runs; the changes of every run made are applied.
     """
     configure(spark)
+    work_root(spark)  # the checkpoint below needs the shared folder
     ts = as_of_col(as_of)
     winners_path = f"{out_dir}/winners"
     write_parquet(ss.winning_event_per_email(events, policy), winners_path)
     winners = spark.read.parquet(winners_path)
-    base = queue.select("id", "resendEmailId", "statusId", "createdAt", "lastEmailSentAt", "updatedAt")
-    overlay_schema = "id bigint, statusId int, lastEmailSentAt timestamp, updatedAt timestamp, lastRun int"
-    overlay = spark.createDataFrame([], overlay_schema)
-    overlay_rows = 0
+
+    # Range partitions in id order, sorted inside; the reliable checkpoint
+    # fixes their contents, so numbering them twice (counts, then rows) agrees.
+    ranged = drain_candidates(queue, winners, ts, policy).repartitionByRange("id").sortWithinPartitions("id")
+    numbered = with_sequential_ids(ranged.checkpoint(), 0, "pos")
+    candidates_path = f"{out_dir}/candidates"
+    write_parquet(numbered.sortWithinPartitions("pos"), candidates_path)
+    candidates = spark.read.parquet(candidates_path)
+
+    changes_root = f"{out_dir}/changes"
+    cap, update_cap = policy.candidate_cap, policy.update_cap
+    start = 0
     run = 0
     while True:
         run += 1
-        current = _overlaid(base, overlay, overlay_rows)
-        changes = ss.capped_status_changes(current, winners, ts, policy)
-        changes_path = f"{out_dir}/run-{run:04d}/changes"
-        write_parquet(changes, changes_path)
-        written = spark.read.parquet(changes_path)
+        done = _drain_done(spark, changes_root, run - 1).filter(F.col("pos") >= start)
+        stats = done.agg(F.count_if(~F.col("stays")).alias("left"), F.count(F.lit(1)).alias("rows")).first()
+        end = start + cap + stats["left"]
+        d = done.select(F.col("pos").alias("_dpos"), F.col("stays").alias("_dstays"))
+        if stats["rows"] <= BROADCAST_ROW_LIMIT:
+            d = F.broadcast(d)
+        reach = candidates.filter((F.col("pos") >= start) & (F.col("pos") < end))
+        flagged = reach.join(d, reach["pos"] == d["_dpos"], "left")
+        current = flagged.filter(F.col("_dpos").isNull() | F.col("_dstays"))
+        window = current.orderBy("pos").limit(cap)
+        changes = window.filter(F.col("pending") & F.col("_dpos").isNull()).orderBy("pos").limit(update_cap)
+        run_path = f"{changes_root}/run-{run:04d}"
+        write_parquet(
+            changes.select("pos", "id", "newStatusId", "newSentAt", "stays", F.lit(run).alias("run")), run_path
+        )
+        written = spark.read.schema(DRAIN_CHANGES).parquet(run_path)
         if written.count() == 0 or (max_runs is not None and run >= max_runs):
             break
-        delta = written.select(
-            F.col("queue_id").alias("id"),
-            F.col("new_status_id").alias("statusId"),
-            F.col("last_email_sent_at").alias("lastEmailSentAt"),
-            ts.alias("updatedAt"),
-            F.lit(run).alias("lastRun"),
-        )
-        kept = overlay.join(delta.select("id"), "id", "left_anti")
-        overlay_path = f"{out_dir}/run-{run:04d}/overlay"
-        write_parquet(kept.unionByName(delta), overlay_path)
-        overlay = spark.read.schema(overlay_schema).parquet(overlay_path)
-        overlay_rows = overlay.count()
-    final = _overlaid(base, overlay, overlay_rows, keep_run=True)
+        # Move ``start`` to the first position in reach that is still a candidate.
+        gone = done.unionByName(written).filter(~F.col("stays")).select(F.col("pos").alias("_gpos"))
+        if stats["rows"] <= BROADCAST_ROW_LIMIT:
+            gone = F.broadcast(gone)
+        still = reach.join(gone, reach["pos"] == gone["_gpos"], "left_anti")
+        first = still.agg(F.min("pos").alias("p")).first()["p"]
+        start = end if first is None else first
+
+    done = _drain_done(spark, changes_root, run)
+    overlay = done.select(
+        "id",
+        F.col("newStatusId").alias("statusId"),
+        F.col("newSentAt").alias("lastEmailSentAt"),
+        ts.alias("updatedAt"),
+        F.col("run").alias("lastRun"),
+    )
+    base = queue.select("id", "resendEmailId", "statusId", "createdAt", "lastEmailSentAt", "updatedAt")
+    final = _overlaid(base, overlay, done.count(), keep_run=True)
     return final.select("id", "statusId", "lastEmailSentAt", "updatedAt", "lastRun", F.lit(run).alias("runs"))
 
 
+def _drain_done(spark: SparkSession, changes_root: str, runs: int) -> DataFrame:
+    """The changes of the first ``runs`` drain runs (each row changes at most once)."""
+    if runs == 0:
+        return spark.createDataFrame([], DRAIN_CHANGES)
+    return spark.read.schema(DRAIN_CHANGES).parquet(*[f"{changes_root}/run-{r:04d}" for r in range(1, runs + 1)])
+
+
 def _overlaid(base: DataFrame, overlay: DataFrame, overlay_rows: int, keep_run: bool = False) -> DataFrame:
     o = overlay.select(
         F.col("id").alias("_oid"),
