@@ -161,6 +161,20 @@ def capped_status_changes(
     return cap_updates(filter_changed_statuses(pairs), policy.update_cap)
 
 
+def capped_changes_for(candidates: DataFrame, events: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Change set of one capped run, given its capped candidates (at most ``candidate_cap`` rows).
+
+    Only the candidates' emails are ranked: the log is cut to their email ids
+    by a broadcast semi-join before the winner aggregate, so the rest of the
+    log is scanned once and never shuffled, and the run's cost does not grow
+    with the number of emails in the log.
+    """
+    keys = F.broadcast(candidates.select("resendEmailId").filter(F.col("resendEmailId").isNotNull()))
+    winners = winning_event_per_email(events.join(keys, "resendEmailId", "left_semi"), policy)
+    pairs = join_queue_winners(F.broadcast(candidates), winners)
+    return cap_updates(filter_changed_statuses(pairs), policy.update_cap)
+
+
 def apply_status_changes(
     queue: DataFrame, changes: DataFrame, as_of: Column, broadcast_changes: bool = False
 ) -> DataFrame:

@@ -163,18 +163,23 @@ def run_status_sync(
 ) -> SyncOutputs:
     """One status-sync run: writes the change set, the next queue snapshot and the summary.
 
-    The change set is written first and read back; its row count decides
+    A capped run ranks only the events of its capped candidates. The change
+    set is written first and read back; its row count decides
     whether it is broadcast into the queue (no shuffle of the wide queue rows)
     or joined by a shuffle on the queue id.
     """
     configure(spark)
     ts = as_of_col(as_of)
+    out = SyncOutputs(f"{out_dir}/queue", f"{out_dir}/changes", f"{out_dir}/summary")
     if capped:
-        winners = ss.winning_event_per_email(events, policy)
-        changes = ss.capped_status_changes(queue, winners, ts, policy)
+        # The capped candidates (a bounded top-k) are written once, so the
+        # queue is scanned once for them however often the plan reads them.
+        candidates_path = f"{out_dir}/candidates"
+        candidates = ss.sync_candidates(queue, ts, policy).select("id", "resendEmailId", "statusId")
+        write_parquet(ss.cap_candidates(candidates, policy.candidate_cap), candidates_path)
+        changes = ss.capped_changes_for(spark.read.parquet(candidates_path), events, policy)
     else:
         changes = ss.status_changes(queue, events, ts, policy)
-    out = SyncOutputs(f"{out_dir}/queue", f"{out_dir}/changes", f"{out_dir}/summary")
     write_parquet(changes, out.changes_path)
     written = spark.read.parquet(out.changes_path)
     n = written.count()

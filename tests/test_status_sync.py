@@ -77,3 +77,26 @@ def test_month_sync_writes_only_changed_months(spark, small):
         return tuple("" if v is None else str(v) for v in r)
 
     assert sorted(map(key, got.select(*expected.columns).collect())) == sorted(map(key, expected.collect()))
+
+
+@pytest.mark.parametrize("caps", [(40, 5), (7, 7), (200, 60)])
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_capped_run_ranks_only_its_candidates(spark, request, folder, caps):
+    import dataclasses
+
+    from mailrill.operators import status_sync as ss
+    from mailrill.policy import DEFAULT_POLICY
+    from mailrill.sources.tables import read_table
+
+    tables = request.getfixturevalue(folder)
+    policy = dataclasses.replace(DEFAULT_POLICY, candidate_cap=caps[0], update_cap=caps[1])
+    queue, events = read_table(spark, tables, "email_queue"), read_table(spark, tables, "email_events")
+    ts = status.as_of_col(status.DEFAULT_AS_OF)
+    full = ss.capped_status_changes(queue, ss.winning_event_per_email(events, policy), ts, policy)
+    candidates = ss.cap_candidates(
+        ss.sync_candidates(queue, ts, policy).select("id", "resendEmailId", "statusId"), policy.candidate_cap
+    )
+    narrow = ss.capped_changes_for(candidates, events, policy)
+    rows = sorted(map(tuple, narrow.collect()))
+    assert rows == sorted(map(tuple, full.collect()))
+    assert 0 < len(rows) <= caps[1]
