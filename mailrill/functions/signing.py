@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import hashlib
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,13 +38,22 @@ def padded_keys(key: bytes) -> tuple[bytes, bytes]:
 
 
 def key_frame(spark: SparkSession, secret: str) -> DataFrame:
-    """A one-row DataFrame holding the padded keys as ``_hmac_inner``, ``_hmac_outer``."""
+    """A one-row DataFrame holding the padded keys as ``_hmac_inner``, ``_hmac_outer``.
+
+    Built from an Arrow table, so Spark holds it as a local relation in the
+    JVM (plans print its column names, not its bytes) and no Python worker
+    is needed to read it.
+    """
     inner, outer = padded_keys(signing_key(secret))
     schema = T.StructType([
         T.StructField("_hmac_inner", T.BinaryType(), False),
         T.StructField("_hmac_outer", T.BinaryType(), False),
     ])
-    return spark.createDataFrame([(bytearray(inner), bytearray(outer))], schema)
+    table = pa.table({
+        "_hmac_inner": pa.array([inner], pa.binary()),
+        "_hmac_outer": pa.array([outer], pa.binary()),
+    })
+    return spark.createDataFrame(table, schema)
 
 
 def hmac_sha256(message: Column, inner: Column, outer: Column) -> Column:
