@@ -253,7 +253,14 @@ def update_summary(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF, policy
 
 
 # One drain run's changes, written to its own folder.
-DRAIN_CHANGES = "pos bigint, id bigint, newStatusId int, newSentAt timestamp, stays boolean, run int"
+DRAIN_CHANGES = T.StructType([
+    T.StructField("pos", T.LongType()),
+    T.StructField("id", T.LongType()),
+    T.StructField("newStatusId", T.IntegerType()),
+    T.StructField("newSentAt", T.TimestampType()),
+    T.StructField("stays", T.BooleanType()),
+    T.StructField("run", T.IntegerType()),
+])
 
 
 def drain_candidates(queue: DataFrame, winners: DataFrame, as_of: Column, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -371,7 +378,7 @@ def drain_status_sync_job(
 def _drain_done(spark: SparkSession, changes_root: str, runs: int) -> DataFrame:
     """The changes of the first ``runs`` drain runs (each row changes at most once)."""
     if runs == 0:
-        return spark.createDataFrame([], DRAIN_CHANGES)
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in DRAIN_CHANGES.fields])
     return spark.read.schema(DRAIN_CHANGES).parquet(*[f"{changes_root}/run-{r:04d}" for r in range(1, runs + 1)])
 
 
