@@ -114,6 +114,31 @@ def parse_payload(deliveries: DataFrame) -> DataFrame:
     return out.drop("_json", "_type_v", "_data_v", "_email_raw", "_created_raw")
 
 
+def payload_recipients(deliveries: DataFrame) -> DataFrame:
+    """Adds ``eventType``, ``emailId`` and ``recipients`` from each payload.
+
+    ``eventType`` is the string ``type`` without one leading ``email.``,
+    ``emailId`` the text of ``data.email_id``, and ``recipients`` the string
+    entries of the ``data.to`` list in lower case (other entries are
+    skipped; no list gives an empty array). The body is parsed here on its
+    own, so the intake plans do not carry recipient lists they never read.
+    """
+    value = F.col("_json")
+    staged = with_columns_once(deliveries, {"_json": js.strict_json(F.col("body"))})
+    staged = with_columns_once(staged, {
+        "_type_v": js.field(value, "$.type"),
+        "_email_raw": js.field(value, "$.data.email_id"),
+        "_to_v": F.try_variant_get(value, "$.data.to", "array<variant>"),
+    })
+    event_type = strip_event_prefix(F.try_variant_get(F.col("_type_v"), "$", "string"))
+    strings = F.filter(F.coalesce(F.col("_to_v"), F.array()), lambda v: js.is_json_string(v))
+    return staged.withColumns({
+        "eventType": F.when(js.is_json_string(F.col("_type_v")), event_type),
+        "emailId": js.json_text(F.col("_email_raw")),
+        "recipients": F.transform(strings, lambda v: F.lower(F.try_variant_get(v, "$", "string"))),
+    }).drop("_json", "_type_v", "_email_raw", "_to_v")
+
+
 def message_body(email_v: Column, created_v: Column, event_type: Column) -> Column:
     """Compact JSON of the three message fields in order; NULL and absent fields omitted."""
     return F.to_json(

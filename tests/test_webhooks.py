@@ -135,6 +135,36 @@ def test_webhook_retry_latency(spark, tables):
     assert any(v[1] > 0 for v in exp.values())
 
 
+def test_bounced_recipients(spark, tables):
+    triples = set()
+    for _, recv, h, b in _deliveries(tables):
+        if not model.verified(h, b, recv, SECRET):
+            continue
+        ok, value = model.strict_parse(b)
+        if not ok or not isinstance(value, dict) or not isinstance(value.get("type"), str):
+            continue
+        kind = value["type"][len("email."):] if value["type"].startswith("email.") else value["type"]
+        data = value.get("data")
+        email = model.text(data.get("email_id")) if isinstance(data, dict) else None
+        to = data.get("to") if isinstance(data, dict) else None
+        if kind not in ("bounced", "complained", "delivered") or email is None or not isinstance(to, list):
+            continue
+        for address in to:
+            if isinstance(address, str):
+                triples.add((address.lower(), kind, email))
+    counts = collections.defaultdict(collections.Counter)
+    for address, kind, _ in triples:
+        counts[address][kind] += 1
+    exp = {
+        a: (c["bounced"], c["complained"], c["delivered"])
+        for a, c in counts.items()
+        if c["bounced"] or c["complained"]
+    }
+    got = {r.address: tuple(r)[1:] for r in webhooks.bounced_recipients(spark, tables).collect()}
+    assert got == exp
+    assert exp
+
+
 def test_webhook_to_event_log(spark, small):
     df = webhooks.webhook_to_event_log(spark, small)
     got = {r.deliveryId: (r.outcome, r.resendEmailId, normalize(r.webhookReceivedAt)) for r in df.collect()}
