@@ -34,6 +34,9 @@ BAD_JSON = "bad_json"
 BAD_TYPE = "bad_type"
 NO_DATA = "no_data"
 
+# Event types the recipient report counts, as they read after the prefix is removed.
+RECIPIENT_EVENTS = ("bounced", "complained", "delivered")
+
 # Transport ids of published messages: this prefix and the delivery id.
 MESSAGE_ID_PREFIX = "wh_"
 
@@ -139,6 +142,29 @@ def payload_recipients(deliveries: DataFrame) -> DataFrame:
     }).drop("_json", "_type_v", "_email_raw", "_to_v")
 
 
+def bounced_recipients(spark: SparkSession, deliveries: DataFrame, signing: SigningConfig) -> DataFrame:
+    """Recipient addresses with a verified bounce or complaint, for suppression lists.
+
+    Per lower-case address listed in a verified payload's ``data.to``: the
+    distinct provider emails that bounced, drew a complaint, and were
+    delivered to a list holding it. Provider retries repeat an email's event,
+    so counting distinct (address, event, email) triples counts each once.
+    The first aggregate is keyed by the email id as well, so an address on
+    a third of all lists still spreads over many tasks.
+    """
+    verified = verify_signatures(spark, deliveries, signing).filter("isValid")
+    parsed = payload_recipients(verified)
+    listed = parsed.filter(F.col("eventType").isin(*RECIPIENT_EVENTS) & F.col("emailId").isNotNull()).select(
+        "eventType", "emailId", F.explode(F.array_distinct("recipients")).alias("address")
+    )
+    per_address = listed.distinct().groupBy("address").agg(
+        F.count_if(F.col("eventType") == "bounced").alias("bounces"),
+        F.count_if(F.col("eventType") == "complained").alias("complaints"),
+        F.count_if(F.col("eventType") == "delivered").alias("deliveries"),
+    )
+    return per_address.filter((F.col("bounces") > 0) | (F.col("complaints") > 0))
+
+
 def message_body(email_v: Column, created_v: Column, event_type: Column) -> Column:
     """Compact JSON of the three message fields in order; NULL and absent fields omitted."""
     return F.to_json(

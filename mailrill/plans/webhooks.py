@@ -20,9 +20,6 @@ from mailrill.sources.tables import read_table
 # Signing secret of the archived test deliveries (documented test value, not a live credential).
 ARCHIVE_SECRET = "whsec_ghU+2TCaKC7tGNAe9E53M+S8FDCpGJU7G6CQ8ZviPfw="
 
-# Event types the recipient report counts, as they read after the prefix is removed.
-RECIPIENT_EVENTS = ("bounced", "complained", "delivered")
-
 INTAKE_COLUMNS = ["deliveryId", "statusCode", "eventType", "resendEmailId", "webhookReceivedAt", "message"]
 
 
@@ -116,27 +113,8 @@ def webhook_retry_latency(spark: SparkSession, tables: str, signing: SigningConf
 
 
 def bounced_recipients(spark: SparkSession, tables: str, signing: SigningConfig | None = None) -> DataFrame:
-    """Recipient addresses with a verified bounce or complaint, for suppression lists.
-
-    Per lower-case address listed in a verified payload's ``data.to``: the
-    distinct provider emails that bounced, drew a complaint, and were
-    delivered to a list holding it. Provider retries repeat an email's event,
-    so counting distinct (address, event, email) triples counts each once.
-    The first aggregate is keyed by the email id as well, so an address on
-    a third of all lists still spreads over many tasks.
-    """
-    verified = wh.verify_signatures(spark, _deliveries(spark, tables), signing or archive_signing())
-    parsed = wh.payload_recipients(verified.filter("isValid"))
-    listed = parsed.filter(F.col("eventType").isin(*RECIPIENT_EVENTS) & F.col("emailId").isNotNull()).select(
-        "eventType", "emailId", F.explode(F.array_distinct("recipients")).alias("address")
-    )
-    triples = listed.distinct()
-    per_address = triples.groupBy("address").agg(
-        F.count_if(F.col("eventType") == "bounced").alias("bounces"),
-        F.count_if(F.col("eventType") == "complained").alias("complaints"),
-        F.count_if(F.col("eventType") == "delivered").alias("deliveries"),
-    )
-    return per_address.filter((F.col("bounces") > 0) | (F.col("complaints") > 0))
+    """Recipient addresses with a verified bounce or complaint, for suppression lists."""
+    return wh.bounced_recipients(spark, _deliveries(spark, tables), signing or archive_signing())
 
 
 @dataclass(frozen=True)

@@ -62,3 +62,49 @@ def test_semi_join_keeps_every_event_of_a_hot_candidate(spark):
     kept = ss.semi_join_candidate_events(events, queue)
     assert kept.count() == 10000
     assert kept.select("id").distinct().count() == 10000
+
+
+def test_bounced_recipients_with_a_hot_address(spark):
+    import base64
+    import collections
+    import hashlib
+    import hmac
+    import json
+
+    from mailrill.operators import webhooks as wh
+    from mailrill.policy import SigningConfig
+
+    key = b"fixture-signing-key"  # made up for the test
+    secret = "whsec_" + base64.b64encode(key).decode()
+    rng = random.Random(11)
+    recv = dt.datetime(2025, 6, 1, 12, 0, 0)
+    ts = str(int(recv.replace(tzinfo=dt.timezone.utc).timestamp()))
+    rows, triples = [], set()
+    for n in range(3000):
+        kind = rng.choice(["bounced", "complained", "delivered", "opened"])
+        email = f"em{rng.randrange(1200)}"
+        # Invented addresses; one of them is on a third of all lists, some entries are not strings.
+        to = [f"User{rng.randrange(400)}@Example.org" for _ in range(rng.randrange(1, 6))]
+        if n % 3 == 0:
+            to.append("HOT@example.org")
+        if n % 50 == 0:
+            to.append(42)
+        body = json.dumps({"type": f"email.{kind}", "data": {"email_id": email, "to": to}})
+        mid = f"msg{n}"
+        mac = base64.b64encode(hmac.new(key, f"{mid}.{ts}.{body}".encode(), hashlib.sha256).digest()).decode()
+        signature = f"v1,{mac}" if n % 17 else "v1,bad"
+        rows.append((n, recv, {"svix-id": mid, "svix-timestamp": ts, "svix-signature": signature}, body))
+        if n % 17 and kind != "opened":
+            triples.update((a.lower(), kind, email) for a in to if isinstance(a, str))
+    deliveries = spark.createDataFrame(
+        rows, "deliveryId long, receivedAt timestamp, headers map<string,string>, body string"
+    ).repartition(12)
+    counts = collections.defaultdict(collections.Counter)
+    for address, kind, _ in triples:
+        counts[address][kind] += 1
+    exp = {
+        a: (c["bounced"], c["complained"], c["delivered"]) for a, c in counts.items() if c["bounced"] or c["complained"]
+    }
+    got = {r.address: tuple(r)[1:] for r in wh.bounced_recipients(spark, deliveries, SigningConfig(secret=secret)).collect()}
+    assert got == exp
+    assert got["hot@example.org"][0] > 100
