@@ -31,27 +31,33 @@ def lookback_cutoff(as_of: Column, policy: Policy = DEFAULT_POLICY) -> Column:
     return months_before(as_of, policy.lookback_months)
 
 
+def _open_recent(queue: DataFrame, as_of: Column, policy: Policy) -> Column:
+    # NULL when the status or creation time is NULL; a filter drops such rows.
+    return queue["statusId"].isin(list(policy.open_statuses)) & (queue["createdAt"] >= lookback_cutoff(as_of, policy))
+
+
 def is_open_recent(queue: DataFrame, as_of: Column, policy: Policy = DEFAULT_POLICY) -> Column:
-    """Row condition: open status and created at or after the lookback cutoff."""
-    return F.coalesce(
-        queue["statusId"].isin(list(policy.open_statuses))
-        & (queue["createdAt"] >= lookback_cutoff(as_of, policy)),
-        F.lit(False),
-    )
+    """Row condition: open status and created at or after the lookback cutoff (never NULL)."""
+    return F.coalesce(_open_recent(queue, as_of, policy), F.lit(False))
 
 
 def filter_open_queue(queue: DataFrame, as_of: Column, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Queue rows whose status can still change, created inside the lookback."""
-    return queue.filter(is_open_recent(queue, as_of, policy))
+    """Queue rows whose status can still change, created inside the lookback.
+
+    The plain comparisons (not a NULL-safe wrapper) reach the Parquet scan as
+    pushed filters, so row groups of old or closed emails are skipped.
+    """
+    return queue.filter(_open_recent(queue, as_of, policy))
 
 
 def candidate_condition(queue: DataFrame, as_of: Column, policy: Policy = DEFAULT_POLICY) -> Column:
+    """Whether a queue row is a sync candidate, as a value (never NULL)."""
     return is_open_recent(queue, as_of, policy) & queue["resendEmailId"].isNotNull()
 
 
 def sync_candidates(queue: DataFrame, as_of: Column, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Open, recent queue rows that have a provider email id."""
-    return queue.filter(candidate_condition(queue, as_of, policy))
+    """Open, recent queue rows that have a provider email id (filters pushed to the scan)."""
+    return queue.filter(_open_recent(queue, as_of, policy) & queue["resendEmailId"].isNotNull())
 
 
 def filter_rankable_events(events: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

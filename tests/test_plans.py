@@ -73,3 +73,11 @@ def test_results_do_not_depend_on_partitioning_or_order(spark, odd):
     a = sorted(map(repr, ig.ingest_outcomes(msgs, status, ts).collect()))
     b = sorted(map(repr, ig.ingest_outcomes(msgs.repartition(11).orderBy(F.rand(7)), status, ts).collect()))
     assert a == b
+
+
+def test_candidate_filters_reach_the_scan(spark, small):
+    ts = as_timestamp("2025-09-01T00:00:00Z")
+    queue = read_table(spark, small, "email_queue")
+    for df in (ss.sync_candidates(queue, ts), ss.filter_open_queue(queue, ts)):
+        scan = [line for line in plan_of(df).split("\n") if "PushedFilters" in line]
+        assert scan and "In(statusId" in scan[0] and "GreaterThanOrEqual(createdAt" in scan[0]
