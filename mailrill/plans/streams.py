@@ -106,7 +106,7 @@ def stream_status_sync(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF, po
     """Status sync re-run per micro-batch of arriving log rows; the queue after the last batch."""
     configure(spark)
     run = new_run_dir(spark, "status_stream")
-    paths = jobs.StatusStreamPaths(f"{run}/checkpoint", f"{run}/overlay")
+    paths = jobs.StatusStreamPaths(f"{run}/checkpoint", f"{run}/overlay", f"{run}/winners")
     queue = read_table(spark, tables, "email_queue")
     source = jobs.stream_source(spark, table_path(tables, "email_events"), "email_events")
     query = jobs.start_status_stream(spark, source, queue, paths, as_of, policy)

@@ -266,6 +266,8 @@ def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:
 class StatusStreamPaths:
     checkpoint: str
     overlay: str
+    # Each batch's updated winners, written once and read back.
+    winners: str
 
 
 def start_status_stream(
@@ -288,15 +290,23 @@ def start_status_stream(
     decided and their changes written as the batch's overlay partition. The
     stream must consume the log from its first file so the state covers all
     history.
+
+    The batch's updated winners are written first and read back, so the
+    stateful aggregate runs once per batch however often they are read, and
+    only queue rows that are candidates in the base queue are read (only
+    candidates ever change, so no other row can become one).
     """
     configure(spark)
     ts = as_timestamp(as_of)
     winners = ss.winning_event_per_email(log_rows, policy)
 
-    def process(updated: DataFrame, batch_id: int) -> None:
+    def process(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, paths.winners, batch_id)
+        updated = read_batch(spark, paths.winners, batch.schema, batch_id)
         prior = committed_batches(spark, paths.overlay, OVERLAY, before=batch_id)
         touched = updated.select("resendEmailId")
-        current = overlay_queue(queue.join(touched, "resendEmailId", "left_semi"), prior)
+        base = ss.sync_candidates(queue, ts, policy).join(touched, "resendEmailId", "left_semi")
+        current = overlay_queue(base, prior)
         changes = ss.filter_changed_statuses(ss.join_queue_winners(ss.sync_candidates(current, ts, policy), updated))
         delta = changes.select(
             F.col("queue_id").alias("id"),

@@ -182,7 +182,7 @@ def test_status_stream_many_batches_is_stable(spark, small, scratch):
     src = scratch / "src"
     src.mkdir()
     add_files(src, split_table(small, "email_events", 3, sort_by="id"), 0)
-    paths = jobs.StatusStreamPaths(str(scratch / "cp"), str(scratch / "overlay"))
+    paths = jobs.StatusStreamPaths(str(scratch / "cp"), str(scratch / "overlay"), str(scratch / "winners"))
     queue = read_table(spark, small, "email_queue")
     source = jobs.stream_source(spark, str(src), "email_events", max_files_per_trigger=1)
     jobs.start_status_stream(spark, source, queue, paths).awaitTermination()
