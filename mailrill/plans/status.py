@@ -164,9 +164,9 @@ def run_status_sync(
     """One status-sync run: writes the change set, the next queue snapshot and the summary.
 
     A capped run ranks only the events of its capped candidates. The change
-    set is written first and read back; its row count decides
-    whether it is broadcast into the queue (no shuffle of the wide queue rows)
-    or joined by a shuffle on the queue id.
+    set is written first and read back; its row count decides whether it is
+    broadcast into the candidate rows or joined with them by a shuffle on the
+    queue id. Rows that are not candidates are copied without a join either way.
     """
     configure(spark)
     ts = as_of_col(as_of)
@@ -183,7 +183,11 @@ def run_status_sync(
     write_parquet(changes, out.changes_path)
     written = spark.read.parquet(out.changes_path)
     n = written.count()
-    snapshot = ss.apply_status_changes(queue, written, ts, broadcast_changes=n <= BROADCAST_ROW_LIMIT)
+    # Changes only ever name candidates, so the other rows (most of the wide
+    # queue) are copied without taking part in the join.
+    may_change = ss.candidate_condition(queue, ts, policy)
+    decided = ss.apply_status_changes(queue.filter(may_change), written, ts, broadcast_changes=n <= BROADCAST_ROW_LIMIT)
+    snapshot = queue.filter(~may_change).unionByName(decided)
     write_parquet(snapshot, out.queue_path)
     write_parquet(ss.update_summary(written), out.summary_path)
     return out
