@@ -457,7 +457,9 @@ def sync_statuses_by_month(
     write_parquet(ss.status_changes(recent, events, ts, policy), out.changes_path)
     changes = spark.read.parquet(out.changes_path)
     small = changes.count() <= BROADCAST_ROW_LIMIT
-    updated = ss.apply_status_changes(recent, changes, ts, broadcast_changes=small)
+    may_change = ss.candidate_condition(recent, ts, policy)
+    decided = ss.apply_status_changes(recent.filter(may_change), changes, ts, broadcast_changes=small)
+    updated = recent.filter(~may_change).unionByName(decided)
     changed_ids = changes.select(F.col("queue_id").alias("id"))
     changed_months = recent.join(F.broadcast(changed_ids) if small else changed_ids, "id", "left_semi").select(MONTH).distinct()
     # At most one row per calendar month inside the lookback, so broadcasting it is bounded.
