@@ -126,4 +126,5 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     )
 
     parts = spark.read.parquet(f"{folder}/parts")
-    return parts.repartition(F.col("part")).mapInArrow(read, "id long, start long, ids binary")
+    # One task for each part: the table is tiny, the files it names are not.
+    return parts.repartitionByRange(max(1, parts.count()), "part").mapInArrow(read, "id long, start long, ids binary")
