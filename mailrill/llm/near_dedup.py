@@ -38,6 +38,8 @@ SKETCH_SIZE = 64
 RUN, SHORT_RUN = 5, 3
 #: Share of the sketch that two similar documents have in common at least (five standard errors below 0.85).
 MIN_SKETCH_SHARE = 0.58
+#: Bits of the filter that keeps texts outside all groups from being shuffled: 4,096 bitmaps of 32,768 bits, 16 MB.
+FILTER_BITS = 1 << 27
 #: Members of a group that one task compares with as many others.
 BLOCK = 1000
 
@@ -157,6 +159,24 @@ def _components(links: DataFrame, folder: str) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
+def _possibly_in(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``doc_id`` may be in ``ids``, by a bitmap of hashed ids of fixed size."""
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    bitmaps = ids.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")
+    )
+    at = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.expr("shiftright(byte, cast(at % 8 as int)) & 1") == 1
+    return (
+        texts.withColumn("bucket", F.bitmap_bucket_number(slot))
+        .join(F.broadcast(bitmaps), "bucket")
+        .select("doc_id", "text", byte.alias("byte"), at.alias("at"))
+        .filter(marked)
+        .select("doc_id", "text")
+    )
+
+
 def find_near_copies(docs: DataFrame, min_percent: int = 85) -> DataFrame:
     """Groups the rows of ``docs`` into connected near duplicates.
 
@@ -197,7 +217,8 @@ def find_near_copies(docs: DataFrame, min_percent: int = 85) -> DataFrame:
         .select("hub", "doc_id", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
         .select("hub", "doc_id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     )
-    wanted = texts.join(groups.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    grouped = groups.select("doc_id").distinct()
+    wanted = _possibly_in(texts, grouped).join(grouped, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found(members: dict[int, np.ndarray]) -> pa.RecordBatch:

@@ -27,29 +27,28 @@ MIN_SPAN_WORDS = 12
 MAX_SENTENCE_WORDS = 25
 
 _SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?]+|\n+|$)\s*")
-_LONG = re.compile(rf"(?:\S+\s+){{{MAX_SENTENCE_WORDS}}}")
+_WORD = re.compile(r"\S+\s*|\s+")
 
 
 def sentences(text: str | None) -> list[str]:
     """``text`` cut after each sentence or line; joined again they give ``text``."""
     parts = []
     for sentence in _SENTENCE.findall(text or ""):
-        end = 0
-        for piece in _LONG.finditer(sentence):
-            parts.append(piece[0])
-            end = piece.end()
-        if end < len(sentence):
-            parts.append(sentence[end:])
-    return parts
+        if sentence.count(" ") < MAX_SENTENCE_WORDS:
+            parts.append(sentence)
+        else:
+            words = _WORD.findall(sentence)
+            parts += ["".join(words[k : k + MAX_SENTENCE_WORDS]) for k in range(0, len(words), MAX_SENTENCE_WORDS)]
+    return [p for p in parts if p]
 
 
 def _spans(text: str | None) -> Iterator[tuple[int, int]]:
     """Hash and first sentence of every span; white space and the case of letters do not matter."""
-    words = [s.lower().split() for s in sentences(text)]
-    for k in range(len(words) - SPAN_SENTENCES + 1):
-        span = [w for s in words[k : k + SPAN_SENTENCES] for w in s]
-        if len(span) >= MIN_SPAN_WORDS:
-            yield xxhash.xxh3_64_intdigest(" ".join(span)) - (1 << 63), k
+    plain = [" ".join(s.lower().split()) for s in sentences(text)]
+    for k in range(len(plain) - SPAN_SENTENCES + 1):
+        span = " ".join(plain[k : k + SPAN_SENTENCES])
+        if span.count(" ") >= MIN_SPAN_WORDS - 1:
+            yield xxhash.xxh3_64_intdigest(span) - (1 << 63), k
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:

@@ -42,36 +42,44 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = True
         self._model = self._tokenizer.model
         self._characters = _byte_characters()
+        self._space = chr(self._characters[0x20])
         self._known: dict[str, bytes] = {}
         self._max_words = max_words
 
     def _ids(self, word: str) -> bytes:
-        if word[1:].isalpha() and word[0] == " ":  # a single pre-token, which needs no search for others
+        if word.isalpha():  # a single pre-token, which needs no search for others
             if word.isascii():
-                written = chr(self._characters[0x20]) + word[1:]
+                written = self._space + word
             else:
-                written = word.encode().decode("latin-1").translate(self._characters)
+                written = self._space + word.encode().decode("latin-1").translate(self._characters)
             return array("I", [t.id for t in self._model.tokenize(written)]).tobytes()
-        return array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        text = word[1:] if word[0] == " " else word if word[0] == "\n" else " " + word
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     @staticmethod
     def _words(text: str) -> list[str]:
-        """``text`` cut where the ids can be cut: each word with the space or line break before it."""
+        """``text`` cut where the ids can be cut.
+
+        A word stands for itself and the space before it. One that follows a
+        line break starts with it, and one that follows nothing with a space.
+        """
         if " ".join(text.split()) == text.replace("\n", " "):
             words = text.replace("\n", " \n").split(" ")
         else:  # runs of white space stay whole
             words = _WORD_BREAK.split(text)
-        return [words[0], *[w if w[0] == "\n" else " " + w for w in words[1:]]]
+        words[0] = " " + words[0]
+        return words
 
     def _learn(self, words: set[str]) -> None:
         known = self._known
-        bare = {w[:-1] if w[-1] in ",." and w[-2:-1].isalpha() else w for w in words}
-        for w in bare | {",", "."}:
-            if w not in known:
-                known[w] = self._ids(w)
         for w in words:
-            if w not in known:
-                known[w] = known[w[:-1]] + known[w[-1]]
+            if w[-1] in ",." and w[-2:-1].isalpha():
+                for part in (w[:-1], " " + w[-1]):
+                    if part not in known:
+                        known[part] = self._ids(part)
+                known[w] = known[w[:-1]] + known[" " + w[-1]]
+            elif w not in known:
+                known[w] = self._ids(w)
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text (null: none) as little-endian unsigned 32-bit integers."""

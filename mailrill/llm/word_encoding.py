@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 #: How the vocabularies cut a text into words before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-BLOCK_TEXTS = 4000
+BLOCK_TEXTS = 2500
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
