@@ -64,7 +64,7 @@ def verify_signatures(spark: SparkSession, deliveries: DataFrame, signing: Signi
     with_headers = signature_headers(deliveries, signing).crossJoin(keys)
     ts = F.col("svixTimestamp")
     ts_num = F.when(ts.rlike(r"\A[0-9]{1,18}\z"), ts.try_cast("long"))
-    now = F.unix_seconds(F.col("receivedAt"))
+    now = F.unix_micros(F.col("receivedAt")) / 1e6
     fresh = (now - ts_num <= F.lit(signing.tolerance_seconds)) & (ts_num - now <= F.lit(signing.tolerance_seconds))
     present = F.col("svixId").isNotNull() & ts.isNotNull() & F.col("svixSignature").isNotNull() & F.col("body").isNotNull()
     signed = F.concat_ws(".", F.col("svixId"), ts, F.col("body")).cast("binary")

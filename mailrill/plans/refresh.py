@@ -16,9 +16,9 @@ from mailrill.plans.campaign import run_campaign_sync
 from mailrill.plans.ingest import run_ingest
 from mailrill.plans.status import run_status_sync
 from mailrill.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
-from mailrill.schemas import EMAIL_QUEUE, REACTIVATION_CAMPAIGN
+from mailrill.schemas import REACTIVATION_CAMPAIGN
 from mailrill.session import configure, new_run_dir
-from mailrill.sources.tables import read_event_log, read_table, table_path
+from mailrill.sources.tables import read_event_log, read_parquet, read_table, table_path
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,7 @@ def run_daily_refresh(
     status = run_status_sync(
         spark, read_table(spark, tables, "email_queue"), grown_log, f"{out_dir}/status", as_of, policy
     )
-    next_queue = spark.read.schema(EMAIL_QUEUE).parquet(status.queue_path)
+    next_queue = read_parquet(spark, status.queue_path, "email_queue")
     campaign = run_campaign_sync(
         spark, read_table(spark, tables, "reactivation_campaign"), next_queue, f"{out_dir}/campaign", as_of, policy
     )

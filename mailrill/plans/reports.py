@@ -27,10 +27,8 @@ LATE_AFTER_SECONDS = 3600
 SILENT_BEFORE = datetime.fromisoformat("2025-08-31T00:00:00+00:00")
 # Sketch accuracy of the approximate quantile reports (rank error 1 / accuracy).
 APPROX_ACCURACY = 10_000
-# Relative standard deviation of the approximate distinct counts.
-APPROX_RSD = 0.01
-# Groups whose distinct-count estimate is below this are counted exactly.
-EXACT_BELOW = 5_000
+# Registers of a distinct-count sketch, as a power of two: 16 gives a standard error of about 0.4 %.
+DISTINCT_SKETCH_LG_K = 16
 TOP_EMAILS = 20
 
 
@@ -222,23 +220,15 @@ def emails_without_events(spark: SparkSession, tables: str, before=SILENT_BEFORE
 def approx_distinct_emails_per_day(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate distinct email ids with events per UTC day and status.
 
-    Every group gets a HyperLogLog++ sketch (bounded memory, map-side
-    combine). The dense sketch's register collisions matter only at small
-    cardinalities, where one collision is a large relative error, so groups
-    whose estimate is below :data:`EXACT_BELOW` are recounted exactly; those
-    groups hold few distinct ids by definition, so the recount is cheap.
+    One HyperLogLog sketch for each group, combined before the shuffle, so
+    memory and traffic follow the number of groups and not of emails. Small
+    groups come out exact, large ones within about 1 %.
     """
-    events = _events(spark, tables).withColumn("day", utc_day(F.col("webhookReceivedAt")))
-    sketched = events.groupBy("day", "statusId").agg(
-        F.approx_count_distinct("resendEmailId", APPROX_RSD).alias("_approx")
-    )
-    small = sketched.filter(F.col("_approx") < EXACT_BELOW).select(F.struct("day", "statusId").alias("_g"))
-    keyed = events.select(F.struct("day", "statusId").alias("_g"), "resendEmailId")
-    exact = keyed.join(small, "_g", "left_semi").groupBy("_g").agg(
-        F.count_distinct("resendEmailId").alias("_exact")
+    events = _events(spark, tables)
+    sketch = F.hll_sketch_agg("resendEmailId", DISTINCT_SKETCH_LG_K)
+    return events.groupBy(utc_day(F.col("webhookReceivedAt")).alias("day"), "statusId").agg(
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).alias("emails")
     )
-    out = sketched.withColumn("_g", F.struct("day", "statusId")).join(exact, "_g", "left")
-    return out.select("day", "statusId", F.coalesce(F.col("_exact"), F.col("_approx")).alias("emails"))
 
 
 def top_emails_by_events(spark: SparkSession, tables: str, n: int = TOP_EMAILS) -> DataFrame:

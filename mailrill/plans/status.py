@@ -20,10 +20,9 @@ from mailrill.functions.times import as_timestamp, utc_month
 from mailrill.operators import status_sync as ss
 from mailrill.operators.util import with_sequential_ids
 from mailrill.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
-from mailrill.schemas import EMAIL_QUEUE
 from mailrill.session import configure, new_run_dir, work_root
 from mailrill.sources.sinks import write_parquet
-from mailrill.sources.tables import read_table
+from mailrill.sources.tables import read_parquet, read_table
 
 # A change set or overlay up to this many rows (a few tens of bytes each) is
 # broadcast into the queue; larger ones use a shuffled join.
@@ -450,8 +449,7 @@ def sync_statuses_by_month(
     """
     configure(spark)
     ts = as_of_col(as_of)
-    schema = T.StructType([*EMAIL_QUEUE.fields, T.StructField(MONTH, T.DateType())])
-    queue = spark.read.schema(schema).parquet(queue_path)
+    queue = read_parquet(spark, queue_path, "email_queue")
     recent = queue.filter(F.col(MONTH) >= utc_month(ss.lookback_cutoff(ts, policy)))
     out = SyncOutputs(f"{out_dir}/queue", f"{out_dir}/changes", f"{out_dir}/summary")
     write_parquet(ss.status_changes(recent, events, ts, policy), out.changes_path)

@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 
 from mailrill.schemas import EMAIL_EVENTS, TABLES
 
+SNAPSHOT_TABLES = ("email_queue", "reactivation_campaign")
+
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
@@ -23,12 +25,20 @@ def table_path(base: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """One table of a table folder, read as Parquet with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(base, name))
+    return read_parquet(spark, table_path(base, name), name)
 
 
 def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """A Parquet dataset at ``path`` holding rows of table ``name``."""
-    return spark.read.schema(TABLES[name]).parquet(path)
+    """A Parquet dataset at ``path`` holding rows of table ``name``.
+
+    Tables that jobs write anew as snapshots keep the columns that the schema
+    does not declare, behind the declared ones, so that no snapshot loses them.
+    """
+    schema = TABLES[name]
+    if name in SNAPSHOT_TABLES:
+        further = [f for f in spark.read.parquet(path).schema.fields if f.name not in schema.names]
+        schema = T.StructType([*schema.fields, *further])
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_json(spark: SparkSession, path: str, name: str) -> DataFrame:

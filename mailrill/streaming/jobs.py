@@ -61,14 +61,12 @@ def stream_source(spark: SparkSession, path: str, name: str, max_files_per_trigg
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Writes ``df`` as partition ``batchId=<batch_id>`` of ``path``, replacing an earlier attempt."""
-    (
-        df.withColumn(BATCH, F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
-        .parquet(path)
-    )
+    """Writes ``df`` as partition ``batchId=<batch_id>`` of ``path``, replacing an earlier attempt.
+
+    The partition's own folder is overwritten, so a replay without rows also
+    replaces what an earlier attempt left, and an empty batch leaves its schema.
+    """
+    df.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
 
 
 def with_batch(schema: T.StructType) -> T.StructType:
@@ -92,7 +90,9 @@ def committed_batches(spark: SparkSession, path: str, schema: T.StructType, befo
     """Like :func:`read_batches`, or None while nothing was ever written to ``path``."""
     try:
         return read_batches(spark, path, schema, before)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -115,7 +115,7 @@ def verified(headers, body, received_at: dt.datetime, secret: str, tolerance=300
         return False
     if not re.fullmatch(r"[0-9]+", ts, re.ASCII):
         return False
-    now = int(received_at.replace(tzinfo=dt.timezone.utc).timestamp() // 1)
+    now = received_at.replace(tzinfo=dt.timezone.utc).timestamp()
     if now - int(ts) > tolerance or int(ts) - now > tolerance:
         return False
     mac = hmac.new(signing_key(secret), f"{mid}.{ts}.{body}".encode(), hashlib.sha256).digest()

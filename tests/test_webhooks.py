@@ -226,4 +226,4 @@ def test_stale_and_future_timestamps(spark):
         rows.append((i, recv, {"Svix-Id": f"m{i}", "svix-timestamp": str(ts), "svix-signature": f"v1,bad v1,{mac}"}, body))
     df = spark.createDataFrame(rows, "deliveryId long, receivedAt timestamp, headers map<string,string>, body string")
     got = [r.isValid for r in wh.verify_signatures(spark, df, SigningConfig(secret=secret)).orderBy("deliveryId").collect()]
-    assert got == [True, True, False, True, False]
+    assert got == [True, False, False, True, False]  # received half a second past the full second
