@@ -38,6 +38,8 @@ SKETCH_SIZE = 64
 RUN, SHORT_RUN = 5, 3
 #: Share of the sketch that two similar documents have in common at least (five standard errors below 0.85).
 MIN_SKETCH_SHARE = 0.58
+#: Bits of the filter that keeps texts outside all groups from being shuffled, in at most a million words of 64 bits.
+FILTER_BITS = 1 << 26
 #: Members of a group that one task compares with as many others.
 BLOCK = 1000
 
@@ -157,6 +159,16 @@ def _components(links: DataFrame, folder: str) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
+def _possibly_in(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``doc_id`` may be in ``ids``: a Bloom filter of fixed size, with one hash."""
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    word, bit = F.shiftright(slot, 6), F.pmod(slot, F.lit(64)).cast("int")
+    marks = ids.select(word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("mark"))
+    marks = marks.groupBy("word").agg(F.bit_or("mark").alias("marks"))
+    found = texts.join(F.broadcast(marks), word == F.col("word")).filter(F.getbit("marks", bit) == 1)
+    return found.select(*texts.columns)
+
+
 def find_near_copies(docs: DataFrame, min_percent: int = 85) -> DataFrame:
     """Groups the rows of ``docs`` into connected near duplicates.
 
@@ -197,7 +209,7 @@ def find_near_copies(docs: DataFrame, min_percent: int = 85) -> DataFrame:
         .select("hub", "doc_id", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
         .select("hub", "doc_id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     )
-    wanted = texts.join(groups.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    wanted = _possibly_in(texts, groups).dropDuplicates(["doc_id"])  # the join below drops the rest
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found(members: dict[int, np.ndarray]) -> pa.RecordBatch:
