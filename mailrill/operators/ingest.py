@@ -104,13 +104,13 @@ def ingest_outcomes(messages: DataFrame, status: DataFrame, as_of: Column) -> Da
 
     Stored rows carry resendEmailId, statusId, webhookReceivedAt (the
     instant), createdAt and updatedAt (both ``as_of``); the other rows have
-    those five columns NULL.
+    those five columns NULL, and only they keep their body.
     """
     classified = lookup_status_id(classify_messages(messages), status)
     stored = F.col("outcome") == F.lit(STORED)
     return classified.select(
         "messageId",
-        "body",
+        F.when(~stored, F.col("body")).alias("body"),
         "outcome",
         "reason",
         F.when(stored, F.col("resendEmailId")).alias("resendEmailId"),

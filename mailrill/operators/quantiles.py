@@ -10,7 +10,9 @@ group (one category may hold a third of all rows) into a single task, and
    n / accuracy, so a bracket of a few times that width contains rank k).
 2. A second pass counts the values below each bracket and keeps only the
    values inside it, a small fraction of the group.
-3. Only those values are ranked; the one at rank k - below is the answer.
+3. Only those values are ranked, each distinct one once with its count, so
+   that a value shared by most rows of a group is still one row. The one whose
+   ranks include k - below is the answer.
 
 A bracket that missed its rank (which the sketch's guarantee rules out, but a
 correct result must not depend on it) is recomputed for that group over the
@@ -111,14 +113,21 @@ def nearest_rank_percentiles(
     inside = vals.join(repaired, "_g", "inner").select(
         "_g", "_v", F.explode(F.filter("_b", lambda b: _inside(b))).alias("b")
     ).select("_g", "_v", F.col("b.q").alias("q"), F.col("b.k").alias("k"), F.col("b.below").alias("below"))
-    ranked = inside.withColumn("_r", F.row_number().over(Window.partitionBy("_g", "q").orderBy("_v")))
-    picked = ranked.filter(F.col("_r") == F.col("k") - F.col("below")).select("_g", "q", "_v")
+    up_to = Window.partitionBy("_g", "q").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = count_ties(inside).withColumn("_last", F.sum("_ties").over(up_to))
+    rank = F.col("k") - F.col("below")
+    picked = ranked.filter((rank <= F.col("_last")) & (rank > F.col("_last") - F.col("_ties"))).select("_g", "q", "_v")
 
     wide_result = picked.groupBy("_g").pivot("q", names).agg(F.first("_v"))
     out = stats.select("_g", "_n").join(wide_result, "_g", "left")
     return out.select(*[F.col("_g")[k].alias(k) for k in keys], F.col("_n").alias("n"), *names)
 
 
+def count_ties(values: DataFrame) -> DataFrame:
+    """Equal rows of ``values`` as one row with their number, ``_ties``; combined before the shuffle."""
+    return values.groupBy(*values.columns).agg(F.count(F.lit(1)).alias("_ties"))
+
+
 def _below(b) -> Column:
     return b["lo"].isNotNull() & (F.col("_v") < b["lo"])
 

@@ -10,8 +10,9 @@ recorded, and among the remaining requests for one email (ids compared in
 lower case) the lowest request id gets 200 and the others 409.
 
 Only requests with a valid UUID take part in joins and aggregates, so junk and
-missing tokens never form a hot key. The existence checks are left joins to
-de-duplicated key sets; the first-request rule is a grouped ``min``.
+missing tokens never form a hot key. The existence checks look only at the ids
+that are asked for: the queue and the records are cut to those before anything
+is shuffled. The first-request rule is a grouped ``min``.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ PATH_PARAMETER, RAW_PATH, QUERY_STRING, BODY, MESSAGE_ID = (
     "path_parameter", "raw_path", "query_string", "body", "message_id",
 )
 
+# The ids of up to this many requests are broadcast to the queue; more are joined by a shuffle.
+REQUEST_BROADCAST_ROWS = 500_000
+
 OUTCOME_COLUMNS = ["requestId", "token", "statusCode", "outcome", "unsubscribedAt"]
 
 
@@ -80,24 +84,29 @@ def validate_tokens(resolved: DataFrame) -> DataFrame:
     return resolved.withColumn("isValid", valid).withColumn("key", F.when(valid, F.lower(F.col("token"))))
 
 
-def known_keys(table: DataFrame, column: str = "messageId") -> DataFrame:
-    """The distinct lower-case ids of a table, for existence checks."""
-    return table.select(F.lower(F.col(column)).alias("_k")).filter(F.col("_k").isNotNull()).distinct()
+def known_keys(table: DataFrame, wanted: DataFrame, column: str = "messageId") -> DataFrame:
+    """Which of the ``wanted`` lower-case ids (column ``key``) a table holds, each once."""
+    ids = table.select(F.lower(F.col(column)).alias("_k"))
+    return ids.join(wanted, ids["_k"] == wanted["key"], "left_semi").distinct()
 
 
-def key_status(validated: DataFrame, queue: DataFrame, unsubscribes: DataFrame) -> DataFrame:
+def key_status(requests: DataFrame, validated: DataFrame, queue: DataFrame, unsubscribes: DataFrame) -> DataFrame:
     """One row per valid lower-case key: ``first`` and ``requests`` over its requests,
     ``inQueue`` and ``recorded``.
 
     The flags depend on the key alone, so every request of a key shares them,
     and the lowest request id of a key is also the lowest among the key's
     requests that may succeed. The queue and the records are each scanned once.
+    ``validated`` holds the rows of ``requests``, which are counted unparsed.
     """
+    wanted = validated.filter("isValid").select("key")
+    if requests.limit(REQUEST_BROADCAST_ROWS + 1).count() <= REQUEST_BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
     per_key = validated.filter("isValid").groupBy("key").agg(
         F.min("requestId").alias("first"), F.count(F.lit(1)).alias("requests")
     )
-    q = known_keys(queue).select(F.col("_k").alias("_qk"), F.lit(True).alias("_in_queue"))
-    u = known_keys(unsubscribes).select(F.col("_k").alias("_uk"), F.lit(True).alias("_recorded"))
+    q = known_keys(queue, wanted).select(F.col("_k").alias("_qk"), F.lit(True).alias("_in_queue"))
+    u = known_keys(unsubscribes, wanted).select(F.col("_k").alias("_uk"), F.lit(True).alias("_recorded"))
     flagged = per_key.join(q, per_key["key"] == q["_qk"], "left").join(u, F.col("key") == u["_uk"], "left")
     return flagged.select(
         "key",
@@ -108,9 +117,10 @@ def key_status(validated: DataFrame, queue: DataFrame, unsubscribes: DataFrame)
     )
 
 
-def token_checks(validated: DataFrame, queue: DataFrame, unsubscribes: DataFrame) -> DataFrame:
+def token_checks(requests: DataFrame, queue: DataFrame, unsubscribes: DataFrame) -> DataFrame:
     """Valid requests with ``inQueue``, ``recorded``, ``isFirst`` and the key's ``requests``."""
-    keys = key_status(validated, queue, unsubscribes)
+    validated = validate_tokens(resolve_message_id(requests))
+    keys = key_status(requests, validated, queue, unsubscribes)
     valid = validated.filter("isValid")
     joined = valid.join(keys, "key", "inner")
     return joined.withColumn("isFirst", F.col("requestId") == F.col("first")).drop("first")
@@ -124,7 +134,7 @@ def first_requests(checked: DataFrame) -> DataFrame:
 def decide_requests(requests: DataFrame, queue: DataFrame, unsubscribes: DataFrame, as_of: Column) -> DataFrame:
     """One row per request: requestId, receivedAt, token, key, statusCode, outcome, unsubscribedAt."""
     validated = validate_tokens(resolve_message_id(requests))
-    keys = key_status(validated, queue, unsubscribes)
+    keys = key_status(requests, validated, queue, unsubscribes)
     # Invalid requests carry a NULL key and bypass the join.
     everything = left_join_non_null(validated, keys.withColumnRenamed("key", "_key"), "key", "_key")
     is_first = F.col("requestId") == F.col("first")

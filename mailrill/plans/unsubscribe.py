@@ -40,8 +40,8 @@ def validate_uuid(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _checked(spark: SparkSession, tables: str) -> DataFrame:
-    validated = us.validate_tokens(us.resolve_message_id(_requests(spark, tables)))
-    return us.token_checks(validated, read_table(spark, tables, "email_queue"), read_table(spark, tables, "unsubscribes"))
+    queue, recorded = read_table(spark, tables, "email_queue"), read_table(spark, tables, "unsubscribes")
+    return us.token_checks(_requests(spark, tables), queue, recorded)
 
 
 def unsubscribe_token_checks(spark: SparkSession, tables: str) -> DataFrame:

@@ -129,3 +129,28 @@ def test_edge_bodies(spark, body, outcome):
 
     df = spark.createDataFrame([("m1", body)], "messageId string, body string")
     assert ig.classify_messages(df).collect()[0].outcome == outcome == model.message_outcome(body)[0]
+
+
+def test_valid_messages_and_outcome_report(spark, tables):
+    messages = _rows(tables, "select messageId, body, sentAt from '{t}/event_messages.parquet'")
+    valid, days = [], collections.defaultdict(list)
+    for mid, body, sent in messages:
+        _, f = model.message_fields(body)
+        if all(model.truthy(v) for v in f.values()):
+            valid.append((mid, *map(model.text, f.values())))
+        days[sent.date(), model.message_outcome(body)[0]].append(mid)
+    assert sorted(map(tuple, ingest.filter_valid_messages(spark, tables).collect())) == sorted(valid)
+    report = {(str(r.day)[:10], r.outcome): (r.messages, r.distinctMessages) for r in ingest.ingest_outcome_report(spark, tables).collect()}
+    assert report == {(str(day), outcome): (len(ids), len(set(ids))) for (day, outcome), ids in days.items()}
+
+
+def test_outcomes_keep_the_body_of_rejected_messages_only(spark, small):
+    from mailrill.functions.times import as_timestamp
+    from mailrill.operators.ingest import ingest_outcomes
+    from mailrill.policy import DEFAULT_AS_OF
+    from mailrill.sources.tables import read_table
+
+    outcomes = ingest_outcomes(
+        read_table(spark, small, "event_messages"), read_table(spark, small, "email_status"), as_timestamp(DEFAULT_AS_OF)
+    )
+    assert outcomes.filter("(outcome = 'stored') != (body IS NULL)").count() == 0

@@ -97,6 +97,17 @@ def test_exact_percentiles_on_a_hot_group(spark):
     assert not math.isnan(got["hot"].p50)
 
 
+def test_percentiles_rank_tied_values_once(spark):
+    from mailrill.operators.quantiles import count_ties, nearest_rank_percentiles
+
+    # Two thirds of all values are equal.
+    df = spark.range(30000).selectExpr("'g' AS g", "CASE WHEN id % 3 = 0 THEN id ELSE 7 END AS v")
+    assert count_ties(df.filter("v = 7")).collect() == [("g", 7, 20000)]
+    got = nearest_rank_percentiles(df, ["g"], "v", {"p1": 0.01, "p50": 0.5, "p67": 0.67}).first()
+    values = sorted(i if i % 3 == 0 else 7 for i in range(30000))
+    assert (got.p1, got.p50, got.p67) == (values[299], values[14999], values[20099])
+
+
 def test_percentiles_repair_a_bracket_that_misses(spark, monkeypatch):
     from mailrill.operators import quantiles
 

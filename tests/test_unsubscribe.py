@@ -7,6 +7,7 @@ import collections
 import duckdb
 import pytest
 
+from mailrill.operators import unsubscribe as us
 from mailrill.plans import unsubscribe
 from tests import model
 from tests.conftest import normalize
@@ -138,3 +139,26 @@ def test_report_queries_match_sql(spark, tables):
     assert_same_rows(unsubscribe.unsubscribed_users(spark, tables), sql.UNSUBSCRIBED_USERS_SQL, tables)
     assert_same_rows(unsubscribe.unsubscribe_rate_by_category(spark, tables), sql.UNSUBSCRIBE_RATE_BY_CATEGORY_SQL, tables)
     assert_same_rows(unsubscribe.suppression_list(spark, tables), sql.SUPPRESSION_LIST_SQL, tables)
+
+
+@pytest.mark.parametrize("broadcast_rows", [500_000, 0])
+def test_token_checks_and_first_requests(spark, tables, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(us, "REQUEST_BROADCAST_ROWS", broadcast_rows)
+    queue = {r[0].lower() for r in _rows(tables, "select messageId from '{t}/email_queue.parquet' where messageId is not null")}
+    recorded = {r[0].lower() for r in _rows(tables, "select messageId from '{t}/unsubscribes.parquet'")}
+    tokens = [(r[0], model.resolve_token(*r[2:])[1]) for r in _requests(tables)]
+    valid = [(rid, token.lower()) for rid, token in tokens if model.valid_uuid(token)]
+    checks = unsubscribe.unsubscribe_token_checks(spark, tables)
+    assert sorted(map(tuple, checks.collect())) == sorted((rid, t, t in queue, t in recorded) for rid, t in valid)
+
+    by_token = collections.defaultdict(list)
+    for rid, token in valid:
+        if token in queue and token not in recorded:
+            by_token[token].append(rid)
+    expected = sorted((rid, t, rid == min(ids), len(ids)) for t, ids in by_token.items() for rid in ids)
+    assert sorted(map(tuple, unsubscribe.first_request_per_message(spark, tables).collect())) == expected
+
+
+def test_queue_is_cut_to_requested_ids_before_any_shuffle(spark, small):
+    plan = unsubscribe.unsubscribe_token_checks(spark, small)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("BroadcastHashJoin [_k") == 2 and plan.count("LeftSemi") == 2
