@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from mailrill.session import new_run_dir
 
 SPAN_SENTENCES = 3
-#: Shorter spans are common phrases, such as a greeting and a signature.
+#: Shorter spans are common phrases, such as a greeting and a signature; further sentences lengthen them.
 MIN_SPAN_WORDS = 12
 #: Words in a window; with the next constant, a passage of 50 words holds a whole one.
 WINDOW_WORDS = 40
@@ -59,9 +59,8 @@ def _spans(text: str | None) -> Iterator[tuple[int | None, int, int]]:
     hashes = np.array([xxhash.xxh3_64_intdigest(w) for s in plain for w in s], np.uint64)
     at = np.cumsum([0, *map(len, plain)])
     first = np.arange(len(plain))
-    last = first + SPAN_SENTENCES
+    last = np.maximum(first + SPAN_SENTENCES, np.searchsorted(at, at[:-1] + MIN_SPAN_WORDS))
     whole = last <= len(plain)
-    whole[whole] = at[last[whole]] - at[first[whole]] >= MIN_SPAN_WORDS
     # Fewer sentences will do if they are as long as a window.
     long = np.searchsorted(at, at[:-1] + WINDOW_WORDS)
     few = (long < last) & (long <= len(plain))
