@@ -1,14 +1,15 @@
 """Cleans a corpus and packs it for training, stage by stage.
 
-Every stage takes ``(spark, docs, tables)`` and returns a DataFrame that is
-written as Parquet and read again for the next one. ``tables`` is the folder
+Every stage takes ``(spark, docs, tables)``, with ``docs`` as read from Parquet
+files, and returns a DataFrame that is written as Parquet and read again for
+the next one. Stages decide on rows, not on ids, which may repeat or be null. ``tables`` is the folder
 with the labels that the toxicity model learns from. All stages but the last
 return the columns of their input.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailrill.llm.exact_dedup import find_exact_copies
@@ -22,26 +23,50 @@ from mailrill.session import configure, new_run_dir
 from mailrill.sources.tables import table_path
 
 
-def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id, null included, is among ``chosen``."""
-    ids = chosen.select(F.col("doc_id").alias("_chosen_id"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_chosen_id"]), "left_semi")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``: a number of its own for each row, the same whenever the files are read."""
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
+    files = sorted(r[0] for r in placed.select("_file").distinct().collect())
+    firsts = docs.sparkSession.createDataFrame([(f, k << 40) for k, f in enumerate(files)], "_file string, _first long")
+    return placed.join(F.broadcast(firsts), "_file").select(*docs.columns, (F.col("_first") + F.col("_index")).alias("_row"))
+
+
+def _by_row(numbered: DataFrame) -> DataFrame:
+    """The same rows with their number as ``doc_id``."""
+    return numbered.withColumn("doc_id", F.col("_row")).drop("_row")
+
+
+def _only(numbered: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows whose number is among ``chosen``."""
+    return numbered.join(chosen.select("_row"), "_row", "left_semi").drop("_row")
+
+
+def _one_of_each(numbered: DataFrame, groups: DataFrame, best: Column) -> DataFrame:
+    """The ``best`` row, a struct with ``_row``, of each ``part`` of ``groups`` (_row, part)."""
+    chosen = numbered.select("_row", "doc_id").join(groups, "_row").groupBy("part").agg(best.alias("best"))
+    return _only(numbered, chosen.select("best._row"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that are more likely clean than toxic."""
     labels = configure(spark).read.parquet(table_path(tables, "labels")).filter(~held_out(F.col("doc_id")))
-    return _only(docs, score_toxicity(docs, learn_toxicity(docs, labels)).filter("score < 0.5"))
+    rows = _numbered(docs)
+    scores = score_toxicity(_by_row(rows), learn_toxicity(docs, labels))
+    return _only(rows, scores.filter("score < 0.5").withColumnRenamed("doc_id", "_row"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each text."""
-    return _only(docs, find_exact_copies(docs).filter("kept"))
+    """One document of each text, the one with the largest id."""
+    rows = _numbered(docs)
+    groups = find_exact_copies(_by_row(rows)).select(F.col("doc_id").alias("_row"), F.col("text_sha256").alias("part"))
+    return _one_of_each(rows, groups, F.max(F.struct("doc_id", "_row")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return _only(docs, find_near_copies(docs).filter("kept"))
+    """One document of each group of near duplicates, the one with the smallest id."""
+    rows = _numbered(docs)
+    groups = find_near_copies(_by_row(rows)).select(F.col("doc_id").alias("_row"), F.col("component_id").alias("part"))
+    return _one_of_each(rows, groups, F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row")))
 
 
 def redact(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
