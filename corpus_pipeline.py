@@ -63,9 +63,9 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
+    """One document of each group whose five-word shingles overlap by 80 % or more, the one with the smallest id."""
     rows = _numbered(docs)
-    groups = find_near_copies(_by_row(rows)).select(F.col("doc_id").alias("_row"), F.col("component_id").alias("part"))
+    groups = find_near_copies(_by_row(rows), min_percent=80).select(F.col("doc_id").alias("_row"), F.col("component_id").alias("part"))
     return _one_of_each(rows, groups, F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row")))
 
 

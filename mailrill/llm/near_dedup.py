@@ -23,6 +23,7 @@ limit is missed with a probability of about two in a million.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +35,8 @@ from mailrill.session import new_run_dir
 
 SHINGLE_WORDS = 5
 SKETCH_SIZE = 64
-#: Retained values in a row that make up a key; small sets need a shorter run to be sure to share one.
-RUN, SHORT_RUN = 5, 3
-#: Share of the sketch that two similar documents have in common at least (five standard errors below 0.85).
-MIN_SKETCH_SHARE = 0.58
+#: Sets of up to this many shingles are small: they need a shorter run to be sure to share one.
+SMALL_SET = 24
 #: Bits of the filter that keeps texts outside all groups from being shuffled, in at most a million words of 64 bits.
 FILTER_BITS = 1 << 26
 #: Members of a group that one task compares with as many others.
@@ -68,24 +67,47 @@ def shingle_hashes(text: str | None) -> np.ndarray:
     return np.unique(_mixed([hashes[k : k + size] for k in range(SHINGLE_WORDS)]))
 
 
-def run_keys(values: np.ndarray) -> np.ndarray:
-    """Hashes of the sketch's runs. Linked sets differ in size by less than a fifth, so both use the same kind of run."""
+@cache
+def run_lengths(min_percent: int) -> tuple[int, int]:
+    """Retained values in a row that make up a key, for small and for other sets.
+
+    Of n values in either of two linked sets, at most ``n * (100 - min_percent) / 100``
+    are in one alone. They cut the common ones into runs, and the longest has at
+    least the length returned here.
+    """
+
+    def shared(sizes: range) -> int:
+        alone = [(n, n * (100 - min_percent) // 100) for n in sizes]
+        return min((-(-(n - k) // (k + 1)) for n, k in alone if k), default=SHINGLE_WORDS)
+
+    return shared(range(2, SMALL_SET * 100 // min_percent + 1)), shared(range(20, SKETCH_SIZE * 100 // min_percent + 1))
+
+
+def min_sketch_share(min_percent: int) -> float:
+    """Share of the sketch that two linked documents have in common at least: six standard errors below the limit."""
+    share = min_percent / 100
+    return share - 6 * (share * (1 - share) / SKETCH_SIZE) ** 0.5
+
+
+def run_keys(values: np.ndarray, min_percent: int) -> np.ndarray:
+    """Hashes of the sketch's runs. Sets near the limit between small and other ones have both kinds, so linked sets share one."""
     sketch, keys = values[:SKETCH_SIZE], []
-    for run, fits in ((SHORT_RUN, len(values) <= 24), (RUN, len(values) >= 20)):
+    short, long = run_lengths(min_percent)
+    for run, fits in ((short, len(values) <= SMALL_SET), (long, len(values) >= min(20, min_percent * (SMALL_SET + 1) // 100))):
         if fits and len(sketch) >= run:
             size = len(sketch) - run + 1
             keys.append(_mixed([sketch[k : k + size] for k in range(run)]) ^ np.uint64(run))
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch(batches: Iterator[pa.RecordBatch], min_percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [shingle_hashes(t) for t in batch.column(1).to_pylist()]
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                pa.array([run_keys(s).view(np.int64) for s in sets], pa.list_(pa.int64())),
+                pa.array([run_keys(s, min_percent).view(np.int64) for s in sets], pa.list_(pa.int64())),
             ],
             ["doc_id", "n_shingles", "set_id", "keys"],
         )
@@ -111,7 +133,7 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
 def linked_parts(ids: list[int], sets: list[np.ndarray], min_percent: int) -> list[tuple[int, int]]:
     """(smallest id, id) for every other member of each connected part with more than one member."""
     sketch_sizes = np.array([min(len(s), SKETCH_SIZE) for s in sets])
-    possible = _overlaps([s[:SKETCH_SIZE] for s in sets]) >= MIN_SKETCH_SHARE * np.minimum.outer(sketch_sizes, sketch_sizes)
+    possible = _overlaps([s[:SKETCH_SIZE] for s in sets]) >= min_sketch_share(min_percent) * np.minimum.outer(sketch_sizes, sketch_sizes)
     np.fill_diagonal(possible, False)
     chosen = sorted(np.flatnonzero(possible.any(axis=1)), key=lambda k: ids[k])
     if not chosen:
@@ -182,7 +204,8 @@ def find_near_copies(docs: DataFrame, min_percent: int = 85) -> DataFrame:
     spark = docs.sparkSession
     folder = new_run_dir(spark, "near-dedup")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    texts.mapInArrow(_sketch, "doc_id long, n_shingles long, set_id binary, keys array<long>").write.parquet(f"{folder}/sketches")
+    sketches = texts.mapInArrow(lambda batches: _sketch(batches, min_percent), "doc_id long, n_shingles long, set_id binary, keys array<long>")
+    sketches.write.parquet(f"{folder}/sketches")
     sketches = spark.read.parquet(f"{folder}/sketches")
 
     comparable = sketches.filter("doc_id IS NOT NULL AND n_shingles > 0")

@@ -40,6 +40,12 @@ def test_near_copies_go_by_row(spark, stored):
     assert got[None, two] + got[None, near[1]] == 1
 
 
+def test_near_copies_link_from_four_fifths_on(spark, stored):
+    text = words(104, 5)  # 100 shingles; without the last 18 words 82 of them
+    docs = stored([(1, " ".join(text)), (2, " ".join(text[:-18])), (3, " ".join(text[:40]))])
+    assert {i for i, _ in left(drop_near_copies(spark, docs, ""))} == {1, 3}
+
+
 def test_toxic_rows_go_by_row(spark, stored, tmp_path):
     # Invented insults.
     toxic, clean = "you idiot, you moron, you stupid idiot, shut up moron", "The day was warm and the cat slept."
