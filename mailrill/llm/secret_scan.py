@@ -4,7 +4,9 @@ Known forms are assignments to a password, secret, token or API key, cloud
 access keys, and long hexadecimal strings. Beyond those, a window slides over
 every candidate string and keeps its Shannon entropy up to date from running
 character counts; the threshold depends on the string's character class.
-Identifiers and placeholders that merely look random are on an allow-list.
+Identifiers and placeholders that merely look random are on an allow-list; what
+stands beside them in the same string is scanned. Strings without digits are
+mostly words and count as random only if they also mix upper and lower case evenly.
 """
 
 from __future__ import annotations
@@ -37,22 +39,41 @@ _CLASSES = (
     (re.compile(r"[0-9a-z]+|[0-9A-Z]+"), 3.6),
     (re.compile(r".+"), 3.8),
 )
-#: Strings that are allowed: UUIDs, dates in names, and documented example values.
+#: Parts of strings that are allowed: a documented example key, UUIDs, dates in names, and words that mark example values.
 _ALLOWED = re.compile(
-    r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|.*\d{4}-\d{2}-\d{2}.*|.*(example|sample|placeholder|changeme).*",
+    r"wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY|(?<![0-9a-z])[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}(?![0-9a-z])"
+    r"|\d{4}-\d{2}-\d{2}|example|sample|placeholder|changeme",
     re.IGNORECASE,
 )
-_PLAIN_WORDS = re.compile(r"[^0-9]+")
+_NO_DIGITS = re.compile(r"[^0-9]+")
+#: Bits per character from which a window of a string without digits counts as random, and the least capitals and small letters in it.
+_LETTERS_THRESHOLD, _LETTERS_OF_A_CASE = 3.7, 6
 _WEIGHT = [0.0, *(n * log2(n) for n in range(1, WINDOW + 1))]
 
 
+def _mixes_cases(window: str) -> bool:
+    return min(sum(map(str.isupper, window)), sum(map(str.islower, window))) >= _LETTERS_OF_A_CASE
+
+
+def _candidates(text: str) -> Iterator[tuple[int, str]]:
+    """Start and characters of every string to scan, without its allowed parts."""
+    for match in _CANDIDATE.finditer(text):
+        at = match.start()
+        for allowed in _ALLOWED.finditer(match[0]):
+            yield at, text[at : match.start() + allowed.start()]
+            at = match.start() + allowed.end()
+        yield at, text[at : match.end()]
+
+
 def random_spans(text: str) -> Iterator[tuple[int, int]]:
     """Start and end of each stretch of ``text`` covered by windows of high entropy."""
-    for match in _CANDIDATE.finditer(text):
-        word = match[0]
-        if _PLAIN_WORDS.fullmatch(word) or _ALLOWED.fullmatch(word):
+    for first, word in _candidates(text):
+        if len(word) < WINDOW:
+            continue
+        letters = _NO_DIGITS.fullmatch(word) is not None
+        if letters and not _mixes_cases(word):
             continue
-        threshold = next(t for pattern, t in _CLASSES if pattern.fullmatch(word))
+        threshold = _LETTERS_THRESHOLD if letters else next(t for pattern, t in _CLASSES if pattern.fullmatch(word))
         if threshold is None:
             continue
         most = (log2(WINDOW) - threshold) * WINDOW  # entropy = log2(W) - sum(n log2 n) / W
@@ -63,9 +84,9 @@ def random_spans(text: str) -> Iterator[tuple[int, int]]:
             counts[char] = n + 1
             weight += _WEIGHT[n + 1] - _WEIGHT[n]
             if k >= WINDOW - 1:
-                if weight <= most:
+                if weight <= most and (not letters or _mixes_cases(word[k - WINDOW + 1 : k + 1])):
                     if start is not None and k - WINDOW + 1 > end:
-                        yield match.start() + start, match.start() + end
+                        yield first + start, first + end
                         start = None
                     start = k - WINDOW + 1 if start is None else start
                     end = k + 1
@@ -74,7 +95,7 @@ def random_spans(text: str) -> Iterator[tuple[int, int]]:
                 counts[gone] = n - 1
                 weight -= _WEIGHT[n] - _WEIGHT[n - 1]
         if start is not None:
-            yield match.start() + start, match.start() + end
+            yield first + start, first + end
 
 
 def secret_spans(text: str | None) -> list[tuple[int, int, int]]:
