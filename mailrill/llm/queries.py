@@ -1,6 +1,6 @@
-"""Queries over a table folder's documents, one for each operator.
+"""Queries over a table folder's documents and embeddings, one for each operator.
 
-Each takes the session and the folder that holds ``documents.parquet``. Texts
+Each takes the session and the folder that holds the tables. Texts
 come back as digests, so that results of a whole corpus stay small; the
 operators' own modules return the texts, spans, ids and files themselves.
 """
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from mailrill.llm.exact_dedup import find_exact_copies
 from mailrill.llm.near_dedup import find_near_copies
+from mailrill.llm.nearest import find_nearest
 from mailrill.llm.packing import pack_documents
 from mailrill.llm.passage_dedup import remove_repeated_passages
 from mailrill.llm.quality_rules import judge_quality
@@ -44,6 +45,10 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
+def embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    return configure(spark).read.parquet(table_path(tables, "embeddings"))
+
+
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Toxicity of every document by a model learned from the labels that are not held out."""
     docs = documents(spark, tables)
@@ -142,3 +147,8 @@ def near_copies(spark: SparkSession, tables: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every piece of every document with its place in sequences of 2,048 tokens."""
     return pack_documents(documents(spark, tables), tokenizer_file("byte_bpe_50k.json"), PACKING_END_ID, size=2048)
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 nearest neighbours of every 20th embedding among all others."""
+    return find_nearest(embeddings(spark, tables), F.col("vec_id") % 20 == 0, k=20)

@@ -65,16 +65,21 @@ def _gaps(words: DataFrame) -> DataFrame:
     return words.select("word", "n", F.inline(places))
 
 
-def _with_node_numbers(gaps: DataFrame, side: str, folder: str) -> DataFrame:
-    """``gaps`` with the number of the trie node in place of the digest in column ``side``."""
-    gaps.select(side).distinct().write.parquet(f"{folder}/{side}s")
+def _with_node_numbers(gaps: DataFrame, nodes_of: DataFrame, side: str, folder: str) -> DataFrame:
+    """``gaps`` with the number of the trie node in place of the digest in column ``side``.
+
+    A node that one word has alone gets no number, and gaps beside it go: no other word can have the same pair.
+    """
+    shared = nodes_of.filter("whole").groupBy(side).agg(F.count(F.lit(1)).alias("words")).filter("words > 1")
+    shared.select(side).write.parquet(f"{folder}/{side}s")
     nodes = with_sequential_ids(gaps.sparkSession.read.parquet(f"{folder}/{side}s"), 0, "node")
     return gaps.join(nodes, side).drop(side).withColumnRenamed("node", side)
 
 
 def near_words(words: DataFrame, folder: str) -> DataFrame:
     """``word``, ``n_near`` and ``best``, the near word (as ``less``, its negative count, and ``word``) that comes first."""
-    gaps = _with_node_numbers(_with_node_numbers(_gaps(words), "head", folder), "tail", folder)
+    places = _gaps(words)
+    gaps = _with_node_numbers(_with_node_numbers(places, places, "head", folder), places, "tail", folder)
     pair = Window.partitionBy("head", "tail")
     me = F.struct((-F.col("n")).alias("less"), "word")
     whole, last = F.col("whole"), F.col("last")
@@ -129,8 +134,8 @@ def group_variants(words: DataFrame) -> DataFrame:
     words = spark.read.parquet(f"{folder}/words")
 
     found = -F.col("best.less") >= MIN_RATIO * F.col("n")
-    words.join(near_words(words, folder), "word").select(
-        "word", "n", "n_near", F.when(found, F.col("best.word")).alias("form"), F.when(found, -F.col("best.less")).alias("form_n")
+    words.join(near_words(words, folder), "word", "left").select(
+        "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(found, F.col("best.word")).alias("form"), F.when(found, -F.col("best.less")).alias("form_n")
     ).write.parquet(f"{folder}/forms")
     forms = spark.read.parquet(f"{folder}/forms")
     roots = _roots(forms.filter("form IS NOT NULL"), folder)
