@@ -45,10 +45,10 @@ class Partitions:
 def _graph(x: np.ndarray, k: int) -> np.ndarray:
     """The ``k`` nearest other rows of each row."""
     found = []
-    for first in range(0, len(x), 1000):
-        scores = x[first : first + 1000] @ x.T
+    for first in range(0, len(x), 250):  # keeps the scores of a block small
+        scores = x[first : first + 250] @ x.T
         scores[np.arange(len(scores)), np.arange(first, first + len(scores))] = -np.inf
-        found.append(np.argpartition(-scores, k - 1, axis=1)[:, :k])
+        found.append(np.argpartition(-scores, k - 1, axis=1)[:, :k].copy())  # not a view of the whole block
     return np.concatenate(found)
 
 
@@ -110,7 +110,7 @@ def learn_partitions(x: np.ndarray) -> Partitions:
         return Partitions(np.zeros((x.shape[1] + 1, count)), 1)
     neighbours = _graph(x, min(GRAPH_NEIGHBOURS, len(x) - 1))
     part = _balanced_parts(neighbours)
-    shares = np.eye(count)[part] + np.eye(count)[part[neighbours]].mean(axis=1)
+    shares = sum(np.eye(count)[part[column]] for column in neighbours.T) / neighbours.shape[1] + np.eye(count)[part]
     held_back = np.arange(len(x)) % 5 == 0
     weights = _fit(x[~held_back], shares[~held_back] / 2)
 
