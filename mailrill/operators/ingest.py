@@ -34,6 +34,9 @@ REASONS = {
     INVALID_TIMESTAMP: "Invalid webhookReceivedAt",
 }
 
+# What makes two events the same; an unknown status equals an unknown status.
+EVENT_KEY = ("resendEmailId", "statusId", "webhookReceivedAt")
+
 FIELDS = ("resendEmailId", "webhookReceivedAt", "eventType")
 
 # The status table is a dimension of a few dozen codes at most; anything
@@ -153,3 +156,16 @@ def dedupe_messages(messages: DataFrame) -> DataFrame:
     return messages.groupBy("messageId").agg(
         F.first("body").alias("body"), F.first("sentAt").alias("sentAt"), F.count(F.lit(1)).alias("copies")
     )
+
+
+def missing_events(candidates: DataFrame, present: list[DataFrame]) -> DataFrame:
+    """The distinct events of ``candidates`` that none of ``present`` holds, with the candidate rows of each as ``deliveries``.
+
+    All sources are counted by event in one aggregate, which matches missing
+    statuses like any other value and combines repeated events before its shuffle.
+    """
+    rows = candidates.select(*EVENT_KEY, F.lit(1).alias("candidate"))
+    for source in present:
+        rows = rows.unionByName(source.select(*EVENT_KEY, F.lit(0).alias("candidate")))
+    counts = rows.groupBy(*EVENT_KEY).agg(F.sum("candidate").alias("deliveries"), F.min("candidate").alias("_new"))
+    return counts.filter("_new = 1").drop("_new")

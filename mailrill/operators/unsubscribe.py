@@ -9,6 +9,9 @@ else the request's own ``messageId`` field. Then, first that applies:
 recorded, and among the remaining requests for one email (ids compared in
 lower case) the lowest request id gets 200 and the others 409.
 
+Deciding reads the requests several times, so it takes them parsed
+(:func:`parse_requests`) and best written once.
+
 Only requests with a valid UUID take part in joins and aggregates, so junk and
 missing tokens never form a hot key. The existence checks look only at the ids
 that are asked for: the queue and the records are cut to those before anything
@@ -17,12 +20,15 @@ is shuffled. The first-request rule is a grouped ``min``.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailrill.functions import json as js
 from mailrill.functions.text import extract_path_token, is_valid_uuid, non_empty
 from mailrill.operators.util import left_join_non_null, with_columns_once
+from mailrill.schemas import PARSED_REQUESTS
 
 PATH_PARAMETER, RAW_PATH, QUERY_STRING, BODY, MESSAGE_ID = (
     "path_parameter", "raw_path", "query_string", "body", "message_id",
@@ -31,6 +37,9 @@ PATH_PARAMETER, RAW_PATH, QUERY_STRING, BODY, MESSAGE_ID = (
 # The ids of up to this many requests are broadcast to the queue; more are joined by a shuffle.
 REQUEST_BROADCAST_ROWS = 500_000
 
+# Before any row of the tables.
+LONG_AGO = datetime(1, 1, 2, tzinfo=timezone.utc)
+
 OUTCOME_COLUMNS = ["requestId", "token", "statusCode", "outcome", "unsubscribedAt"]
 
 
@@ -84,25 +93,33 @@ def validate_tokens(resolved: DataFrame) -> DataFrame:
     return resolved.withColumn("isValid", valid).withColumn("key", F.when(valid, F.lower(F.col("token"))))
 
 
+def parse_requests(requests: DataFrame) -> DataFrame:
+    """What deciding needs of each request: requestId, receivedAt, token, badBody, isValid and key."""
+    return validate_tokens(resolve_message_id(requests)).select(*PARSED_REQUESTS.names)
+
+
 def known_keys(table: DataFrame, wanted: DataFrame, column: str = "messageId") -> DataFrame:
     """Which of the ``wanted`` lower-case ids (column ``key``) a table holds, each once."""
     ids = table.select(F.lower(F.col(column)).alias("_k"))
     return ids.join(wanted, ids["_k"] == wanted["key"], "left_semi").distinct()
 
 
-def key_status(requests: DataFrame, validated: DataFrame, queue: DataFrame, unsubscribes: DataFrame) -> DataFrame:
+def _asked(parsed: DataFrame) -> DataFrame:
+    """The keys of valid requests, repeats included, broadcast if the requests are few."""
+    wanted = parsed.filter("isValid").select("key")
+    return F.broadcast(wanted) if parsed.limit(REQUEST_BROADCAST_ROWS + 1).count() <= REQUEST_BROADCAST_ROWS else wanted
+
+
+def key_status(parsed: DataFrame, queue: DataFrame, unsubscribes: DataFrame) -> DataFrame:
     """One row per valid lower-case key: ``first`` and ``requests`` over its requests,
     ``inQueue`` and ``recorded``.
 
     The flags depend on the key alone, so every request of a key shares them,
     and the lowest request id of a key is also the lowest among the key's
     requests that may succeed. The queue and the records are each scanned once.
-    ``validated`` holds the rows of ``requests``, which are counted unparsed.
     """
-    wanted = validated.filter("isValid").select("key")
-    if requests.limit(REQUEST_BROADCAST_ROWS + 1).count() <= REQUEST_BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
-    per_key = validated.filter("isValid").groupBy("key").agg(
+    wanted = _asked(parsed)
+    per_key = parsed.filter("isValid").groupBy("key").agg(
         F.min("requestId").alias("first"), F.count(F.lit(1)).alias("requests")
     )
     q = known_keys(queue, wanted).select(F.col("_k").alias("_qk"), F.lit(True).alias("_in_queue"))
@@ -117,11 +134,10 @@ def key_status(requests: DataFrame, validated: DataFrame, queue: DataFrame, unsu
     )
 
 
-def token_checks(requests: DataFrame, queue: DataFrame, unsubscribes: DataFrame) -> DataFrame:
+def token_checks(parsed: DataFrame, queue: DataFrame, unsubscribes: DataFrame) -> DataFrame:
     """Valid requests with ``inQueue``, ``recorded``, ``isFirst`` and the key's ``requests``."""
-    validated = validate_tokens(resolve_message_id(requests))
-    keys = key_status(requests, validated, queue, unsubscribes)
-    valid = validated.filter("isValid")
+    keys = key_status(parsed, queue, unsubscribes)
+    valid = parsed.filter("isValid")
     joined = valid.join(keys, "key", "inner")
     return joined.withColumn("isFirst", F.col("requestId") == F.col("first")).drop("first")
 
@@ -131,31 +147,28 @@ def first_requests(checked: DataFrame) -> DataFrame:
     return checked.filter(F.col("inQueue") & ~F.col("recorded"))
 
 
-def decide_requests(requests: DataFrame, queue: DataFrame, unsubscribes: DataFrame, as_of: Column) -> DataFrame:
+def _answer(accepted: Column, known: Column, recorded: Column) -> tuple[Column, Column]:
+    """Response code and outcome of a parsed request: the first that applies."""
+    steps = [
+        (F.col("badBody"), 500, "bad_body"),
+        (F.col("token").isNull(), 400, "missing"),
+        (~F.col("isValid"), 400, "invalid"),
+        (~known, 404, "not_found"),
+        (recorded, 409, "already_unsubscribed"),
+        (accepted, 200, "unsubscribed"),
+    ]
+    code, outcome = F, F
+    for applies, number, name in steps:
+        code, outcome = code.when(applies, F.lit(number)), outcome.when(applies, F.lit(name))
+    return code.otherwise(F.lit(409)), outcome.otherwise(F.lit("already_unsubscribed"))
+
+
+def decide_requests(parsed: DataFrame, queue: DataFrame, unsubscribes: DataFrame, as_of: Column) -> DataFrame:
     """One row per request: requestId, receivedAt, token, key, statusCode, outcome, unsubscribedAt."""
-    validated = validate_tokens(resolve_message_id(requests))
-    keys = key_status(requests, validated, queue, unsubscribes)
+    keys = key_status(parsed, queue, unsubscribes)
     # Invalid requests carry a NULL key and bypass the join.
-    everything = left_join_non_null(validated, keys.withColumnRenamed("key", "_key"), "key", "_key")
-    is_first = F.col("requestId") == F.col("first")
-    code = (
-        F.when(F.col("badBody"), F.lit(500))
-        .when(F.col("token").isNull(), F.lit(400))
-        .when(~F.col("isValid"), F.lit(400))
-        .when(~F.col("inQueue"), F.lit(404))
-        .when(F.col("recorded"), F.lit(409))
-        .when(is_first, F.lit(200))
-        .otherwise(F.lit(409))
-    )
-    outcome = (
-        F.when(F.col("badBody"), F.lit("bad_body"))
-        .when(F.col("token").isNull(), F.lit("missing"))
-        .when(~F.col("isValid"), F.lit("invalid"))
-        .when(~F.col("inQueue"), F.lit("not_found"))
-        .when(F.col("recorded"), F.lit("already_unsubscribed"))
-        .when(is_first, F.lit("unsubscribed"))
-        .otherwise(F.lit("already_unsubscribed"))
-    )
+    everything = left_join_non_null(parsed, keys.withColumnRenamed("key", "_key"), "key", "_key")
+    code, outcome = _answer(F.col("requestId") == F.col("first"), F.col("inQueue"), F.col("recorded"))
     decided = everything.withColumn("statusCode", code).withColumn("outcome", outcome)
     return decided.select(
         "requestId", "receivedAt", "token", "key", "statusCode", "outcome",
@@ -163,6 +176,45 @@ def decide_requests(requests: DataFrame, queue: DataFrame, unsubscribes: DataFra
     )
 
 
+def _known_since(table: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
+    """``_<name>`` (the key) and ``name``: from when on a table has each wanted id. A row without a time was always there."""
+    ids = table.select(F.lower("messageId").alias(f"_{name}"), F.coalesce("createdAt", F.lit(LONG_AGO)).alias(name))
+    return ids.join(wanted, F.col(f"_{name}") == F.col("key"), "left_semi").groupBy(f"_{name}").agg(F.min(name).alias(name))
+
+
+def decide_requests_live(parsed: DataFrame, accepted: DataFrame, queue: DataFrame, unsubscribes: DataFrame) -> DataFrame:
+    """Answers requests as of the time each arrived, and revises earlier answers where an older request comes late.
+
+    Of the requests for one email that could succeed, the first by arrival
+    time, then by id, gets 200. ``accepted`` holds earlier successes (the
+    columns of ``LIVE_UNSUBSCRIBES``), none of whose emails count as recorded in
+    ``unsubscribes``. One row per new request, and one for each earlier success
+    that an older request replaces: requestId, token, key, statusCode, outcome,
+    unsubscribedAt.
+    """
+    wanted = _asked(parsed)
+    before = accepted.join(wanted, accepted["messageId"] == wanted["key"], "left_semi").select(
+        "requestId", F.col("createdAt").alias("receivedAt"), "token", F.lit(False).alias("badBody"),
+        F.lit(True).alias("isValid"), F.col("messageId").alias("key"), F.lit(True).alias("_earlier"),
+    )
+    rows = parsed.withColumn("_earlier", F.lit(False)).unionByName(before)
+    rows = left_join_non_null(rows, _known_since(queue, wanted, "queuedAt"), "key", "_queuedAt")
+    rows = left_join_non_null(rows, _known_since(unsubscribes, wanted, "recordedAt"), "key", "_recordedAt")
+    known = F.col("_earlier") | F.coalesce(F.col("queuedAt") <= F.col("receivedAt"), F.lit(False))
+    recorded = ~F.col("_earlier") & F.coalesce(F.col("recordedAt") <= F.col("receivedAt"), F.lit(False))
+    rows = rows.withColumn("_known", known).withColumn("_recorded", recorded)
+
+    order = F.struct("receivedAt", "requestId")
+    may_succeed = rows.filter(F.col("isValid") & F.col("_known") & ~F.col("_recorded"))
+    firsts = may_succeed.groupBy(F.col("key").alias("_first_key")).agg(F.min(order).alias("_first"))
+    rows = left_join_non_null(rows, firsts, "key", "_first_key")
+    is_first = F.coalesce(order == F.col("_first"), F.lit(False))
+    code, outcome = _answer(is_first, F.col("_known"), F.col("_recorded"))
+    return rows.filter(~(F.col("_earlier") & is_first)).select(
+        "requestId", "token", "key", code.alias("statusCode"), outcome.alias("outcome"), F.when(code == 200, F.col("receivedAt")).alias("unsubscribedAt")
+    )
+
+
 def new_unsubscribes(decided: DataFrame, as_of: Column) -> DataFrame:
     """The rows to record: one lower-case message id per accepted request."""
     return decided.filter(F.col("statusCode") == F.lit(200)).select(

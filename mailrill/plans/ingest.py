@@ -13,7 +13,8 @@ from mailrill.operators.util import next_id, with_sequential_ids
 from mailrill.policy import DEFAULT_AS_OF
 from mailrill.schemas import EMAIL_EVENTS
 from mailrill.session import configure, new_run_dir
-from mailrill.sources.sinks import append_parquet, write_parquet
+from mailrill.sources.batches import append_batch
+from mailrill.sources.sinks import write_parquet
 from mailrill.sources.tables import read_table
 
 OUTCOME_COLUMNS = ["messageId", "outcome", "resendEmailId", "statusId", "webhookReceivedAt", "createdAt", "updatedAt"]
@@ -126,8 +127,8 @@ def run_ingest(
 
     The decisions are written once to ``out_dir`` and every output is derived
     from that written copy, so ids and outcomes cannot drift between outputs.
-    The append is one committed write: all of the batch's rows or none.
-    New ids continue after ``start_id`` or, when not given, after the
+    The append is one marked batch, after everything else is written:
+    ``read_finished`` shows all of its rows or none. New ids continue after ``start_id`` or, when not given, after the
     largest id in ``existing_log``.
     """
     configure(spark)
@@ -138,9 +139,9 @@ def run_ingest(
         start_id = next_id(existing_log) if existing_log is not None else 1
     stored = outcomes.filter(F.col("outcome") == F.lit(ig.STORED))
     rows = with_sequential_ids(stored, start_id).select(*LOG_COLUMNS)
-    append_parquet(rows, out.log_path)
     write_parquet(ig.quarantine_rows(outcomes), out.quarantine_path)
     write_parquet(ig.ingest_summary(outcomes), out.summary_path)
+    append_batch(rows, out.log_path)
     return out
 
 

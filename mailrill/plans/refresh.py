@@ -16,9 +16,10 @@ from mailrill.plans.campaign import run_campaign_sync
 from mailrill.plans.ingest import run_ingest
 from mailrill.plans.status import run_status_sync
 from mailrill.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
-from mailrill.schemas import REACTIVATION_CAMPAIGN
+from mailrill.schemas import EMAIL_EVENTS, REACTIVATION_CAMPAIGN
 from mailrill.session import configure, new_run_dir
-from mailrill.sources.tables import read_event_log, read_parquet, read_table, table_path
+from mailrill.sources.batches import read_finished
+from mailrill.sources.tables import read_parquet, read_table
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,7 @@ def run_daily_refresh(
 ) -> RefreshOutputs:
     """Runs the three steps over the table folder ``tables``, writing under ``out_dir``."""
     configure(spark)
-    archived = table_path(tables, "email_events")
+    archived = read_table(spark, tables, "email_events")
     ingest = run_ingest(
         spark,
         read_table(spark, tables, "event_messages"),
@@ -48,9 +49,9 @@ def run_daily_refresh(
         f"{out_dir}/email_events",
         f"{out_dir}/ingest",
         as_of,
-        existing_log=read_table(spark, tables, "email_events"),
+        existing_log=archived,
     )
-    grown_log = read_event_log(spark, [archived, ingest.log_path])
+    grown_log = archived.unionByName(read_finished(spark, ingest.log_path, EMAIL_EVENTS))
     status = run_status_sync(
         spark, read_table(spark, tables, "email_queue"), grown_log, f"{out_dir}/status", as_of, policy
     )

@@ -15,15 +15,17 @@ from mailrill.operators import webhooks as wh
 from mailrill.plans.ingest import OUTCOME_COLUMNS
 from mailrill.plans.webhooks import INTAKE_COLUMNS, archive_signing
 from mailrill.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy, SigningConfig
-from mailrill.schemas import EMAIL_QUEUE
+from mailrill.schemas import EMAIL_QUEUE, INGEST_OUTCOMES
 from mailrill.session import configure, new_run_dir
+from mailrill.sources.batches import BATCH, latest_per_key, read_finished, state_batches
 from mailrill.sources.tables import read_table, table_path
 from mailrill.streaming import jobs
 
 
 def ingest_stream_paths(run: str) -> jobs.IngestStreamPaths:
     return jobs.IngestStreamPaths(
-        f"{run}/checkpoint", f"{run}/outcomes", f"{run}/email_events", f"{run}/quarantine", f"{run}/counts"
+        f"{run}/checkpoint", f"{run}/outcomes", f"{run}/email_events", f"{run}/quarantine", f"{run}/counts",
+        f"{run}/finished",
     )
 
 
@@ -37,11 +39,11 @@ def ingest_email_events_stream(spark: SparkSession, tables: str, as_of=DEFAULT_A
         archived_log=read_table(spark, tables, "email_events"), as_of=as_of,
     )
     query.awaitTermination()
-    return outcomes_of(spark, paths.outcomes).select(*OUTCOME_COLUMNS)
+    return read_finished(spark, paths.outcomes, INGEST_OUTCOMES, paths.finished).select(*OUTCOME_COLUMNS)
 
 
 def outcomes_of(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(jobs.BATCH)
+    return spark.read.parquet(path).drop(BATCH)
 
 
 def intake_stream_paths(run: str) -> jobs.IntakeStreamPaths:
@@ -59,7 +61,7 @@ def webhook_intake_stream(spark: SparkSession, tables: str, signing: SigningConf
 
 
 def unsubscribe_stream_paths(run: str) -> jobs.UnsubscribeStreamPaths:
-    return jobs.UnsubscribeStreamPaths(f"{run}/checkpoint", f"{run}/outcomes", f"{run}/unsubscribes")
+    return jobs.UnsubscribeStreamPaths(f"{run}/checkpoint", f"{run}/parsed", f"{run}/outcomes", f"{run}/unsubscribes")
 
 
 def process_unsubscribes_stream(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -75,6 +77,24 @@ def process_unsubscribes_stream(spark: SparkSession, tables: str, as_of=DEFAULT_
     return outcomes_of(spark, paths.outcomes).select("requestId", "token", "statusCode", "outcome", "unsubscribedAt")
 
 
+def live_unsubscribe_paths(run: str) -> jobs.LiveUnsubscribePaths:
+    return jobs.LiveUnsubscribePaths(
+        f"{run}/checkpoint", f"{run}/parsed", f"{run}/outcomes", f"{run}/unsubscribes", f"{run}/finished"
+    )
+
+
+def live_unsubscribes_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Continuous unsubscribe decisions, each as of the request's own arrival; every request's response."""
+    configure(spark)
+    paths = live_unsubscribe_paths(new_run_dir(spark, "live_unsubscribes"))
+    source = jobs.stream_source(spark, table_path(tables, "unsubscribe_requests"), "unsubscribe_requests")
+    query = jobs.start_live_unsubscribe_stream(
+        spark, source, lambda: read_table(spark, tables, "email_queue"), lambda: read_table(spark, tables, "unsubscribes"), paths
+    )
+    query.awaitTermination()
+    return jobs.live_outcomes(spark, paths).select("requestId", "token", "statusCode", "outcome", "unsubscribedAt")
+
+
 def hourly_event_counts_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Streaming counts per event hour and status; late rows are counted."""
     configure(spark)
@@ -84,7 +104,7 @@ def hourly_event_counts_stream(spark: SparkSession, tables: str) -> DataFrame:
         spark, source, "webhookReceivedAt", "1 hour", [F.col("statusId")], f"{run}/checkpoint", f"{run}/counts"
     )
     query.awaitTermination()
-    latest = jobs.latest_per_key(spark.read.parquet(f"{run}/counts"), ["windowStart", "statusId"])
+    latest = latest_per_key(spark.read.parquet(f"{run}/counts"), ["windowStart", "statusId"])
     return latest.select("windowStart", "windowEnd", "statusId", F.col("n").alias("events"))
 
 
@@ -98,7 +118,7 @@ def webhook_outcomes_stream(spark: SparkSession, tables: str, signing: SigningCo
         spark, decided, "receivedAt", "1 minute", [F.col("statusCode")], f"{run}/checkpoint", f"{run}/counts"
     )
     query.awaitTermination()
-    latest = jobs.latest_per_key(spark.read.parquet(f"{run}/counts"), ["windowStart", "statusCode"])
+    latest = latest_per_key(spark.read.parquet(f"{run}/counts"), ["windowStart", "statusCode"])
     return latest.select("windowStart", "statusCode", F.col("n").alias("deliveries"))
 
 
@@ -111,5 +131,5 @@ def stream_status_sync(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF, po
     source = jobs.stream_source(spark, table_path(tables, "email_events"), "email_events")
     query = jobs.start_status_stream(spark, source, queue, paths, as_of, policy)
     query.awaitTermination()
-    overlay = jobs.committed_batches(spark, paths.overlay, jobs.OVERLAY)
+    overlay = state_batches(spark, paths.overlay, jobs.OVERLAY)
     return jobs.overlay_queue(queue, overlay).select(*[f.name for f in EMAIL_QUEUE.fields])

@@ -12,6 +12,7 @@ from mailrill.functions.times import as_timestamp, utc_day
 from mailrill.operators import unsubscribe as us
 from mailrill.operators.util import left_join_non_null
 from mailrill.policy import DEFAULT_AS_OF
+from mailrill.schemas import PARSED_REQUESTS
 from mailrill.session import configure, new_run_dir
 from mailrill.sources.sinks import append_parquet, write_parquet
 from mailrill.sources.tables import read_table
@@ -22,6 +23,12 @@ def _requests(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "unsubscribe_requests")
 
 
+def _parsed(spark: SparkSession, requests: DataFrame, path: str) -> DataFrame:
+    """The parsed requests, written once, because deciding reads them several times."""
+    write_parquet(us.parse_requests(requests), path)
+    return spark.read.schema(PARSED_REQUESTS).parquet(path)
+
+
 def resolve_message_id(spark: SparkSession, tables: str) -> DataFrame:
     """Where each request carries its email id, and the id."""
     return us.resolve_message_id(_requests(spark, tables)).select("requestId", "route", "token", "badBody")
@@ -41,7 +48,8 @@ def validate_uuid(spark: SparkSession, tables: str) -> DataFrame:
 
 def _checked(spark: SparkSession, tables: str) -> DataFrame:
     queue, recorded = read_table(spark, tables, "email_queue"), read_table(spark, tables, "unsubscribes")
-    return us.token_checks(_requests(spark, tables), queue, recorded)
+    parsed = _parsed(spark, _requests(spark, tables), f"{new_run_dir(spark, 'token_checks')}/parsed")
+    return us.token_checks(parsed, queue, recorded)
 
 
 def unsubscribe_token_checks(spark: SparkSession, tables: str) -> DataFrame:
@@ -55,15 +63,6 @@ def first_request_per_message(spark: SparkSession, tables: str) -> DataFrame:
     return firsts.select("requestId", F.col("key").alias("token"), "isFirst", "requests")
 
 
-def _decided(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return us.decide_requests(
-        _requests(spark, tables),
-        read_table(spark, tables, "email_queue"),
-        read_table(spark, tables, "unsubscribes"),
-        as_timestamp(as_of),
-    )
-
-
 @dataclass(frozen=True)
 class UnsubscribeOutputs:
     outcomes_path: str
@@ -88,7 +87,8 @@ def run_unsubscribes(
     configure(spark)
     ts = as_timestamp(as_of)
     out = UnsubscribeOutputs(f"{out_dir}/outcomes", unsubscribes_path)
-    write_parquet(us.decide_requests(requests, queue, unsubscribes, ts), out.outcomes_path)
+    parsed = _parsed(spark, requests, f"{out_dir}/parsed")
+    write_parquet(us.decide_requests(parsed, queue, unsubscribes, ts), out.outcomes_path)
     decided = spark.read.parquet(out.outcomes_path)
     append_parquet(us.new_unsubscribes(decided, ts), out.unsubscribes_path)
     return out
@@ -106,7 +106,9 @@ def process_unsubscribes(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF)
 
 def unsubscribe_outcome_report(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Requests per UTC day of receipt, response code and outcome."""
-    decided = _decided(spark, tables, as_of)
+    parsed = _parsed(spark, _requests(spark, tables), f"{new_run_dir(spark, 'unsubscribe_outcomes')}/parsed")
+    queue, recorded = read_table(spark, tables, "email_queue"), read_table(spark, tables, "unsubscribes")
+    decided = us.decide_requests(parsed, queue, recorded, as_timestamp(as_of))
     return decided.groupBy(utc_day(F.col("receivedAt")).alias("day"), "statusCode", "outcome").agg(
         F.count(F.lit(1)).alias("requests")
     )

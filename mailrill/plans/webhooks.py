@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailrill.functions.times import as_timestamp, seconds_between, utc_day
@@ -13,7 +13,9 @@ from mailrill.operators import webhooks as wh
 from mailrill.operators.quantiles import nearest_rank_percentiles
 from mailrill.operators.util import next_id, with_sequential_ids
 from mailrill.policy import DEFAULT_AS_OF, SigningConfig
+from mailrill.schemas import EMAIL_EVENTS
 from mailrill.session import configure, new_run_dir
+from mailrill.sources.batches import append_batch
 from mailrill.sources.sinks import append_parquet, write_parquet
 from mailrill.sources.tables import read_table
 
@@ -158,6 +160,24 @@ def publish_event_messages(spark: SparkSession, tables: str, signing: SigningCon
     return outcomes.select("deliveryId", "messageId", F.col("message").alias("body"))
 
 
+def _event_outcomes(accepted: DataFrame, status: DataFrame, as_of: Column) -> DataFrame:
+    """What ingest decides about the messages of accepted deliveries (deliveryId, messageId, body)."""
+    outcomes = ig.lookup_status_id(ig.classify_messages(accepted), status)
+    stored = F.col("outcome") == F.lit(ig.STORED)
+    return outcomes.select(
+        "deliveryId",
+        "messageId",
+        "body",
+        "outcome",
+        "reason",
+        F.when(stored, F.col("resendEmailId")).alias("resendEmailId"),
+        F.when(stored, F.col("statusId")).alias("statusId"),
+        F.col("eventTime").alias("webhookReceivedAt"),
+        F.when(stored, as_of).alias("createdAt"),
+        F.when(stored, as_of).alias("updatedAt"),
+    )
+
+
 def webhook_to_event_log(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF, signing: SigningConfig | None = None) -> DataFrame:
     """Accepted deliveries carried through ingest: each one's outcome and event-log fields.
 
@@ -171,28 +191,51 @@ def webhook_to_event_log(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF,
     accepted = spark.read.parquet(intake.outcomes_path).filter(F.col("statusCode") == F.lit(200)).select(
         "deliveryId", "messageId", F.col("message").alias("body")
     )
-    outcomes = ig.lookup_status_id(ig.classify_messages(accepted), status)
-    stored = F.col("outcome") == F.lit(ig.STORED)
-    ts = as_timestamp(as_of)
-    decided = outcomes.select(
-        "deliveryId",
-        "messageId",
-        "body",
-        "outcome",
-        "reason",
-        F.when(stored, F.col("resendEmailId")).alias("resendEmailId"),
-        F.when(stored, F.col("statusId")).alias("statusId"),
-        F.col("eventTime").alias("webhookReceivedAt"),
-        F.when(stored, ts).alias("createdAt"),
-        F.when(stored, ts).alias("updatedAt"),
-    )
+    decided = _event_outcomes(accepted, status, as_timestamp(as_of))
     decided_path = f"{run}/decided"
     write_parquet(decided, decided_path)
     decided = spark.read.parquet(decided_path)
     start = next_id(read_table(spark, tables, "email_events"))
-    log_rows = with_sequential_ids(decided.filter(stored), start).select(
-        "id", "resendEmailId", "statusId", "webhookReceivedAt", "createdAt", "updatedAt"
-    )
-    append_parquet(log_rows, f"{run}/email_events")
+    log_rows = with_sequential_ids(decided.filter(F.col("outcome") == F.lit(ig.STORED)), start).select(*EMAIL_EVENTS.names)
     write_parquet(ig.quarantine_rows(decided), f"{run}/quarantine")
+    append_batch(log_rows, f"{run}/email_events")
     return decided.select("deliveryId", "outcome", "resendEmailId", "statusId", "webhookReceivedAt", "createdAt")
+
+
+def run_event_backfill(
+    spark: SparkSession,
+    deliveries: DataFrame,
+    messages: DataFrame,
+    status: DataFrame,
+    log: DataFrame,
+    signing: SigningConfig,
+    log_path: str,
+    out_dir: str,
+    as_of=DEFAULT_AS_OF,
+) -> str:
+    """Appends to the log at ``log_path`` what archived deliveries carry and neither ``log`` nor ``messages`` hold.
+
+    ``log`` is the whole event log, with what earlier runs appended. The missing
+    events are written to ``out_dir`` first, whose path is returned; the append
+    follows as one marked batch, so a run that ends early can simply be repeated.
+    """
+    configure(spark)
+    ts, out = as_timestamp(as_of), f"{out_dir}/recovered"
+    accepted = wh.webhook_intake(spark, deliveries, signing).filter(F.col("statusCode") == F.lit(200))
+    accepted = accepted.select("deliveryId", "messageId", F.col("message").alias("body"))
+    archived = _event_outcomes(accepted, status, ts).filter(F.col("outcome") == F.lit(ig.STORED))
+    waiting = ig.ingest_outcomes(messages, status, ts).filter(F.col("outcome") == F.lit(ig.STORED))
+    missing = ig.missing_events(archived, [log, waiting])
+    write_parquet(missing.withColumns({"createdAt": ts, "updatedAt": ts}), out)
+    append_batch(with_sequential_ids(spark.read.parquet(out), next_id(log)).select(*EMAIL_EVENTS.names), log_path)
+    return out
+
+
+def backfill_event_log(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF, signing: SigningConfig | None = None) -> DataFrame:
+    """Events of verified webhooks that never reached the log, with the deliveries that carry each; also appended to it."""
+    run = new_run_dir(spark, "backfill_event_log")
+    recovered = run_event_backfill(
+        spark, _deliveries(spark, tables), read_table(spark, tables, "event_messages"), read_table(spark, tables, "email_status"),
+        read_table(spark, tables, "email_events"), signing or archive_signing(), f"{run}/email_events", run, as_of,
+    )
+    return spark.read.parquet(recovered).select(*ig.EVENT_KEY, "createdAt", "updatedAt", "deliveries")

@@ -80,6 +80,46 @@ QUARANTINE = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 
+# What ingest decided about each message, with the event-log fields of stored ones.
+INGEST_OUTCOMES = T.StructType([
+    T.StructField("messageId", T.StringType()),
+    T.StructField("body", T.StringType()),
+    T.StructField("outcome", T.StringType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("resendEmailId", T.StringType()),
+    T.StructField("statusId", T.IntegerType()),
+    T.StructField("webhookReceivedAt", T.TimestampType()),
+    T.StructField("createdAt", T.TimestampType()),
+    T.StructField("updatedAt", T.TimestampType()),
+])
+
+# Unsubscribe requests after parsing: the email id that each names, and whether it is one.
+PARSED_REQUESTS = T.StructType([
+    T.StructField("requestId", T.LongType()),
+    T.StructField("receivedAt", T.TimestampType()),
+    T.StructField("token", T.StringType()),
+    T.StructField("badBody", T.BooleanType()),
+    T.StructField("isValid", T.BooleanType()),
+    T.StructField("key", T.StringType()),
+])
+
+# Answers to unsubscribe requests.
+UNSUBSCRIBE_OUTCOMES = T.StructType([
+    T.StructField("requestId", T.LongType()),
+    T.StructField("token", T.StringType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("statusCode", T.IntegerType()),
+    T.StructField("outcome", T.StringType()),
+    T.StructField("unsubscribedAt", T.TimestampType()),
+])
+
+# Unsubscribes that a live stream records, with the request that each came from.
+LIVE_UNSUBSCRIBES = T.StructType([
+    *UNSUBSCRIBES.fields,
+    T.StructField("requestId", T.LongType()),
+    T.StructField("token", T.StringType()),
+])
+
 TABLES = {
     "email_status": EMAIL_STATUS,
     "email_queue": EMAIL_QUEUE,

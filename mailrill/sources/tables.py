@@ -1,20 +1,17 @@
 """Readers for the pipeline's tables and streams, always with a declared schema.
 
 A *table folder* holds one Parquet dataset per table, named ``<table>.parquet``
-(a file or a folder of files). The event log may also be spread over several
-folders, for example the archived log plus rows this library appended; see
-:func:`read_event_log`.
+(a file or a folder of files). Rows that this library appended are read by
+:func:`mailrill.sources.batches.read_finished`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mailrill.schemas import EMAIL_EVENTS, TABLES
+from mailrill.schemas import TABLES
 
 SNAPSHOT_TABLES = ("email_queue", "reactivation_campaign")
 
@@ -46,16 +43,6 @@ def read_json(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).option("mode", "PERMISSIVE").json(path)
 
 
-def read_event_log(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The event log as the union of Parquet folders (archive plus appended batches)."""
-    cols = [f.name for f in EMAIL_EVENTS.fields]
-    frames = [spark.read.schema(EMAIL_EVENTS).parquet(p).select(*cols) for p in paths]
-    log = frames[0]
-    for frame in frames[1:]:
-        log = log.unionByName(frame)
-    return log
-
-
 def read_jdbc_table(
     spark: SparkSession,
     url: str,

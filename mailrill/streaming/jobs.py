@@ -1,12 +1,12 @@
 """Structured Streaming versions of the pipeline jobs.
 
 Processing streams (ingest, webhook intake, unsubscribe) use ``foreachBatch``
-and write each micro-batch into partitions named by its batch id with
-dynamic partition overwrite. A batch that is replayed after a failure or a
+and write each micro-batch into partitions named by its batch id (see
+:mod:`mailrill.sources.batches`). A batch that is replayed after a failure or a
 restart (the checkpoint commits a batch only after its function returns)
 therefore replaces its own earlier output instead of adding to it: exactly
-once per sink, without a table format. Each sink partition is one committed
-write, so a batch is visible in a sink entirely or not at all.
+once per sink, without a table format. Ingest and live unsubscribes mark a
+batch when all of its tables are written; their readers see it in all or in none.
 
 Aggregating streams keep their counts in checkpointed state and use no
 watermark: a late row is still counted, whatever its lateness. Their update
@@ -22,7 +22,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from mailrill.functions.times import as_timestamp
@@ -32,10 +31,13 @@ from mailrill.operators import unsubscribe as us
 from mailrill.operators import webhooks as wh
 from mailrill.operators.util import next_id, with_sequential_ids
 from mailrill.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy, SigningConfig
-from mailrill.schemas import EMAIL_EVENTS, TABLES, UNSUBSCRIBES
+from mailrill.schemas import EMAIL_EVENTS, LIVE_UNSUBSCRIBES, PARSED_REQUESTS, TABLES, UNSUBSCRIBE_OUTCOMES, UNSUBSCRIBES
 from mailrill.session import configure
+from mailrill.sources.batches import (
+    BATCH, committed_batches, finish_batch, finished_batches, is_finished, latest_per_key, read_batch, read_finished,
+    state_batches, write_batch, write_state,
+)
 
-BATCH = "batchId"
 LOG_COLUMNS = [f.name for f in EMAIL_EVENTS.fields]
 
 # Rows of the queue that a status stream changed, newest per id wins.
@@ -60,42 +62,6 @@ def stream_source(spark: SparkSession, path: str, name: str, max_files_per_trigg
     return reader.load(glob)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Writes ``df`` as partition ``batchId=<batch_id>`` of ``path``, replacing an earlier attempt.
-
-    The partition's own folder is overwritten, so a replay without rows also
-    replaces what an earlier attempt left, and an empty batch leaves its schema.
-    """
-    df.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
-
-
-def with_batch(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
-
-
-def read_batches(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-    """All committed batch partitions of ``path`` (optionally only those before a batch id)."""
-    df = spark.read.schema(with_batch(schema)).parquet(path)
-    if before is not None:
-        df = df.filter(F.col(BATCH) < before)
-    return df
-
-
-def read_batch(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
-    """The rows one batch wrote to ``path`` (partition pruning reads only that partition)."""
-    return spark.read.schema(with_batch(schema)).parquet(path).filter(F.col(BATCH) == batch_id).drop(BATCH)
-
-
-def committed_batches(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame | None:
-    """Like :func:`read_batches`, or None while nothing was ever written to ``path``."""
-    try:
-        return read_batches(spark, path, schema, before)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 def _run(
     source: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool = True,
     processing_time: str | None = None, name: str | None = None,
@@ -117,6 +83,8 @@ class IngestStreamPaths:
     log: str
     quarantine: str
     counts: str
+    # Markers of the batches that are in all four tables.
+    finished: str
 
 
 def start_ingest_stream(
@@ -132,7 +100,8 @@ def start_ingest_stream(
 
     Per batch: outcomes, appended event-log rows (fresh ids after every id
     already used), quarantine rows, and the counts received, processed and
-    invalid. The status table is joined as a static broadcast dimension.
+    invalid. ``read_finished`` shows a batch in all of these tables or in none.
+    The status table is joined as a static broadcast dimension.
     """
     configure(spark)
     ts = as_timestamp(as_of)
@@ -140,10 +109,11 @@ def start_ingest_stream(
 
     def used_ids_end() -> int:
         top = next_id(archived_log) if archived_log is not None else 1
-        written = committed_batches(spark, paths.log, EMAIL_EVENTS)
-        return max(top, next_id(written)) if written is not None else top
+        return max(top, next_id(read_finished(spark, paths.log, EMAIL_EVENTS, paths.finished)))
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        if is_finished(spark, paths.finished, batch_id):
+            return
         outcomes = ig.ingest_outcomes(batch, status, ts)
         write_batch(outcomes, paths.outcomes, batch_id)
         written = read_batch(spark, paths.outcomes, outcomes.schema, batch_id)
@@ -156,6 +126,7 @@ def start_ingest_stream(
         write_batch(ig.quarantine_rows(written), paths.quarantine, batch_id)
         counts = ig.ingest_summary(written).select("received", "processed", "invalid")
         write_batch(counts, paths.counts, batch_id)
+        finish_batch(spark, paths.finished, batch_id)
 
     return _run(messages, process, paths.checkpoint, available_now, "1 minute")
 
@@ -193,6 +164,7 @@ def start_intake_stream(
 @dataclass(frozen=True)
 class UnsubscribeStreamPaths:
     checkpoint: str
+    parsed: str
     outcomes: str
     unsubscribes: str
 
@@ -220,7 +192,9 @@ def start_unsubscribe_stream(
         earlier = committed_batches(spark, paths.unsubscribes, UNSUBSCRIBES, before=batch_id)
         if earlier is not None:
             recorded = recorded.unionByName(earlier.select("messageId"))
-        decisions = us.decide_requests(batch, queue, recorded, ts)
+        write_batch(us.parse_requests(batch), paths.parsed, batch_id)
+        parsed = read_batch(spark, paths.parsed, PARSED_REQUESTS, batch_id)
+        decisions = us.decide_requests(parsed, queue, recorded, ts)
         write_batch(decisions, paths.outcomes, batch_id)
         decided = read_batch(spark, paths.outcomes, decisions.schema, batch_id)
         write_batch(us.new_unsubscribes(decided, ts), paths.unsubscribes, batch_id)
@@ -228,6 +202,71 @@ def start_unsubscribe_stream(
     return _run(requests, process, paths.checkpoint, available_now, "1 minute")
 
 
+@dataclass(frozen=True)
+class LiveUnsubscribePaths:
+    checkpoint: str
+    parsed: str
+    outcomes: str
+    unsubscribes: str
+    # Markers of the batches that are in both tables above.
+    finished: str
+
+
+def start_live_unsubscribe_stream(
+    spark: SparkSession,
+    requests: DataFrame,
+    read_queue: Callable[[], DataFrame],
+    read_unsubscribes: Callable[[], DataFrame],
+    paths: LiveUnsubscribePaths,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Answers each request as of its own arrival, whatever batch it comes in.
+
+    The queue and the unsubscribe records are read anew for every batch, so a
+    running stream sees rows that were added since. The state is one row per
+    unsubscribed email: the request that succeeded. When an older request for
+    the same email comes later, it takes over, and the earlier success is
+    answered again. :func:`live_outcomes` and :func:`live_unsubscribes` read the
+    results. ``read_unsubscribes`` gives the records of other sources, not these.
+    """
+    configure(spark)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        if is_finished(spark, paths.finished, batch_id):
+            return
+        write_batch(us.parse_requests(batch), paths.parsed, batch_id)
+        parsed = read_batch(spark, paths.parsed, PARSED_REQUESTS, batch_id)
+        accepted = _newest(spark, paths.unsubscribes, LIVE_UNSUBSCRIBES, "messageId", batch_id)
+        answers = us.decide_requests_live(parsed, accepted, read_queue(), read_unsubscribes())
+        write_batch(answers, paths.outcomes, batch_id)
+        recorded = read_batch(spark, paths.outcomes, UNSUBSCRIBE_OUTCOMES, batch_id).filter("statusCode = 200").select(
+            F.col("key").alias("messageId"), F.col("unsubscribedAt").alias("createdAt"),
+            F.col("unsubscribedAt").alias("updatedAt"), "requestId", "token",
+        )
+        write_state(recorded, paths.unsubscribes, LIVE_UNSUBSCRIBES, ["messageId"], batch_id)
+        finish_batch(spark, paths.finished, batch_id)
+
+    return _run(requests, process, paths.checkpoint, available_now, "1 minute")
+
+
+def _newest(spark: SparkSession, path: str, schema: T.StructType, key: str, before: int | None = None) -> DataFrame:
+    """The newest row of each key of a state table."""
+    rows = state_batches(spark, path, schema, before) if before != 0 else None
+    return spark.createDataFrame([], schema) if rows is None else latest_per_key(rows, [key]).select(*schema.names)
+
+
+def live_outcomes(spark: SparkSession, paths: LiveUnsubscribePaths) -> DataFrame:
+    """The current answer to each request of a live unsubscribe stream."""
+    return latest_per_key(read_finished(spark, paths.outcomes, UNSUBSCRIBE_OUTCOMES, paths.finished, keep_batch=True), ["requestId"])
+
+
+def live_unsubscribes(spark: SparkSession, paths: LiveUnsubscribePaths) -> DataFrame:
+    """The recorded unsubscribes of a live stream: each email once, with the time of the request that succeeded."""
+    last = finished_batches(spark, paths.finished).agg(F.max(BATCH)).first()[0]
+    before = 0 if last is None else last + 1
+    return _newest(spark, paths.unsubscribes, LIVE_UNSUBSCRIBES, "messageId", before).select(*UNSUBSCRIBES.names)
+
+
 def start_window_counts(
     spark: SparkSession,
     rows: DataFrame,
@@ -255,13 +294,6 @@ def start_window_counts(
     return writer.start()
 
 
-def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:
-    """For update-mode output written per batch: the newest row of each key."""
-    value_cols = [c for c in updates.columns if c not in keys and c != BATCH]
-    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), F.col(BATCH)).alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in value_cols])
-
-
 @dataclass(frozen=True)
 class StatusStreamPaths:
     checkpoint: str
@@ -303,7 +335,7 @@ def start_status_stream(
     def process(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, paths.winners, batch_id)
         updated = read_batch(spark, paths.winners, batch.schema, batch_id)
-        prior = committed_batches(spark, paths.overlay, OVERLAY, before=batch_id)
+        prior = state_batches(spark, paths.overlay, OVERLAY, before=batch_id) if batch_id else None
         touched = updated.select("resendEmailId")
         base = ss.sync_candidates(queue, ts, policy).join(touched, "resendEmailId", "left_semi")
         current = overlay_queue(base, prior)
@@ -315,7 +347,7 @@ def start_status_stream(
             ts.alias("updatedAt"),
             F.lit(batch_id).cast("long").alias("changedInBatch"),
         )
-        write_batch(delta, paths.overlay, batch_id)
+        write_state(delta, paths.overlay, OVERLAY, ["id"], batch_id)
 
     writer = winners.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", paths.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -155,7 +155,7 @@ UNSUBSCRIBE_CASES = [
 def test_unsubscribe_cases(spark, label, request_row, token, code):
     queue = emails(spark, [("u", 4, 42, T0)]).withColumn("messageId", F.lit(U))
     recorded = spark.createDataFrame([], UNSUBSCRIBES)
-    r = us.decide_requests(requests_df(spark, [request_row]), queue, recorded, as_timestamp(AS_OF_TEXT)).collect()[0]
+    r = us.decide_requests(us.parse_requests(requests_df(spark, [request_row])), queue, recorded, as_timestamp(AS_OF_TEXT)).collect()[0]
     assert (r.token, r.statusCode) == (token, code)
 
 
@@ -164,7 +164,7 @@ def test_unsubscribe_repeats_and_records(spark):
     queue = queue.withColumn("messageId", F.when(F.col("userId") == "u", F.lit(U)).otherwise(F.lit(U.replace("3f", "4f", 1))))
     recorded = spark.createDataFrame([(U.replace("3f", "4f", 1).upper(), T0, T0)], UNSUBSCRIBES)
     rows = [({"messageId": U}, None, None, None, None)] * 3 + [({"messageId": U.replace("3f", "4f", 1)}, None, None, None, None)]
-    got = {r.requestId: r.statusCode for r in us.decide_requests(requests_df(spark, rows), queue, recorded, as_timestamp(AS_OF_TEXT)).collect()}
+    got = {r.requestId: r.statusCode for r in us.decide_requests(us.parse_requests(requests_df(spark, rows)), queue, recorded, as_timestamp(AS_OF_TEXT)).collect()}
     assert got == {1: 200, 2: 409, 3: 409, 4: 409}
 
 

@@ -28,7 +28,7 @@ def frames(spark, tables):
         "winners": ss.winning_event_per_email(ev),
         "changes": ss.status_changes(q, ev, ts),
         "ingest": ig.ingest_outcomes(read_table(spark, tables, "event_messages"), read_table(spark, tables, "email_status"), ts),
-        "unsubscribe": us.decide_requests(read_table(spark, tables, "unsubscribe_requests"), q, read_table(spark, tables, "unsubscribes"), ts),
+        "unsubscribe": us.decide_requests(us.parse_requests(read_table(spark, tables, "unsubscribe_requests")), q, read_table(spark, tables, "unsubscribes"), ts),
         "intake": wh.webhook_intake(spark, read_table(spark, tables, "webhook_deliveries"), archive_signing()),
         "lifecycle": reports.email_lifecycle(spark, tables),
         "percentiles": reports.time_to_open_percentiles(spark, tables),

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from mailrill.plans import campaign, reports, status, streams
+from mailrill.sources import batches
 from mailrill.sources.tables import read_table, table_path
-from mailrill.streaming import jobs
 
 
 def test_snapshots_keep_undeclared_columns(spark, odd, tmp_path):
@@ -55,11 +55,11 @@ def test_streams_over_an_empty_table(spark, small, tmp_path, query, table):
 def test_a_replay_without_rows_replaces_the_first_attempt(spark, tmp_path):
     path = str(tmp_path / "out")
     rows = spark.range(5)
-    jobs.write_batch(rows, path, 0)
-    jobs.write_batch(rows, path, 1)
-    jobs.write_batch(rows.limit(0), path, 1)
-    assert jobs.read_batches(spark, path, rows.schema).groupBy(jobs.BATCH).count().collect() == [(0, 5)]
-    assert jobs.committed_batches(spark, f"{path}-missing", rows.schema) is None
+    batches.write_batch(rows, path, 0)
+    batches.write_batch(rows, path, 1)
+    batches.write_batch(rows.limit(0), path, 1)
+    assert batches.read_batches(spark, path, rows.schema).groupBy(batches.BATCH).count().collect() == [(0, 5)]
+    assert batches.committed_batches(spark, f"{path}-missing", rows.schema) is None
 
 
 def test_distinct_counts_of_small_and_large_groups(spark, tmp_path):

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from mailrill.functions.times import as_timestamp
@@ -18,6 +19,8 @@ from mailrill.operators import webhooks as wh
 from mailrill.plans import streams
 from mailrill.plans.webhooks import archive_signing
 from mailrill.policy import DEFAULT_AS_OF
+from mailrill.schemas import EMAIL_EVENTS, INGEST_OUTCOMES, QUARANTINE
+from mailrill.sources import batches
 from mailrill.sources.tables import read_table, table_path
 from mailrill.streaming import jobs
 from tests.conftest import normalize
@@ -113,6 +116,38 @@ def test_replayed_batch_is_not_duplicated(spark, small, scratch):
     assert log.select("id").distinct().count() == log_before
 
 
+def test_a_crash_between_log_and_quarantine_shows_neither(spark, small, scratch, monkeypatch):
+    src = scratch / "src"
+    src.mkdir()
+    add_files(src, split_table(small, "event_messages", 2), 0)
+    paths = _ingest_paths(scratch)
+
+    def read(path, schema):
+        return batches.read_finished(spark, path, schema, paths.finished)
+
+    write = jobs.write_batch
+
+    def fail_at_second_quarantine(df, path, batch_id):
+        if path == paths.quarantine and batch_id == 1:
+            raise RuntimeError("made-up crash")
+        write(df, path, batch_id)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs, "write_batch", fail_at_second_quarantine)
+        with pytest.raises(StreamingQueryException):
+            run_ingest(spark, small, src, paths)
+    assert spark.read.parquet(f"{paths.log}/batchId=1").count() > 0
+    stored, rejected = read(paths.log, EMAIL_EVENTS).count(), read(paths.quarantine, QUARANTINE).count()
+    first = read(paths.outcomes, INGEST_OUTCOMES)
+    assert (stored, rejected) == (first.filter("outcome = 'stored'").count(), first.filter("outcome != 'stored'").count())
+    assert stored + rejected == split_table(small, "event_messages", 2)[0].num_rows
+
+    run_ingest(spark, small, src, paths)
+    log = read(paths.log, EMAIL_EVENTS)
+    assert log.count() == log.select("id").distinct().count() > stored
+    assert log.count() + read(paths.quarantine, QUARANTINE).count() == read_table(spark, small, "event_messages").count()
+
+
 def test_intake_stream_equals_batch(spark, odd, scratch):
     src = scratch / "src"
     src.mkdir()
@@ -142,7 +177,7 @@ def test_unsubscribe_stream_equals_batch(spark, request, scratch, folder):
         source = jobs.stream_source(spark, str(src), "unsubscribe_requests", max_files_per_trigger=1)
         jobs.start_unsubscribe_stream(spark, source, queue, recorded, paths).awaitTermination()
     cols = ["requestId", "token", "statusCode", "outcome", "unsubscribedAt"]
-    batch = us.decide_requests(read_table(spark, tables, "unsubscribe_requests"), queue, recorded, as_timestamp(DEFAULT_AS_OF))
+    batch = us.decide_requests(us.parse_requests(read_table(spark, tables, "unsubscribe_requests")), queue, recorded, as_timestamp(DEFAULT_AS_OF))
     assert rows(streams.outcomes_of(spark, paths.outcomes), cols) == rows(batch, cols)
     appended = spark.read.parquet(paths.unsubscribes)
     assert appended.count() == appended.select("messageId").distinct().count() == batch.filter("statusCode = 200").count()
@@ -163,7 +198,7 @@ def test_hourly_counts_count_late_rows_across_restart(spark, odd, scratch):
         jobs.start_window_counts(
             spark, source, "webhookReceivedAt", "1 hour", [F.col("statusId")], str(run / "cp"), str(run / "out")
         ).awaitTermination()
-    got = jobs.latest_per_key(spark.read.parquet(str(run / "out")), ["windowStart", "statusId"])
+    got = batches.latest_per_key(spark.read.parquet(str(run / "out")), ["windowStart", "statusId"])
     got = collections.Counter((normalize(r.windowStart), normalize(r.windowEnd), r.statusId, r.n) for r in got.collect())
     exp = collections.Counter(tuple(normalize(v) for v in r) for r in duckdb_rows(reports_sql.HOURLY_EVENT_COUNTS_SQL, odd)[1])
     assert got == exp
@@ -186,7 +221,7 @@ def test_status_stream_many_batches_is_stable(spark, small, scratch):
     queue = read_table(spark, small, "email_queue")
     source = jobs.stream_source(spark, str(src), "email_events", max_files_per_trigger=1)
     jobs.start_status_stream(spark, source, queue, paths).awaitTermination()
-    final = jobs.overlay_queue(queue, jobs.read_batches(spark, paths.overlay, jobs.OVERLAY))
+    final = jobs.overlay_queue(queue, batches.read_batches(spark, paths.overlay, jobs.OVERLAY))
     assert final.count() == queue.count()
     assert final.select("id").distinct().count() == queue.count()
     # Applying the sync once per batch: replay the batches by hand with the batch operator.
@@ -219,7 +254,7 @@ def test_webhook_outcome_counts_equal_batch_across_batches(spark, odd, scratch):
         jobs.start_window_counts(
             spark, decided, "receivedAt", "1 minute", [F.col("statusCode")], str(run / "cp"), str(run / "out")
         ).awaitTermination()
-    got = jobs.latest_per_key(spark.read.parquet(str(run / "out")), ["windowStart", "statusCode"])
+    got = batches.latest_per_key(spark.read.parquet(str(run / "out")), ["windowStart", "statusCode"])
     got = collections.Counter((normalize(r.windowStart), r.statusCode, r.n) for r in got.collect())
     batch = wh.webhook_intake(spark, read_table(spark, odd, "webhook_deliveries"), archive_signing())
     exp = batch.groupBy(F.window("receivedAt", "1 minute").start.alias("w"), "statusCode").count()
