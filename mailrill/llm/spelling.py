@@ -51,14 +51,14 @@ def count_words(docs: DataFrame, min_length: int = 5, min_count: int = 3) -> Dat
 def _gaps(words: DataFrame) -> DataFrame:
     """A row for each letter of each word and for each place between letters, with what stands before and after.
 
-    Both are digests, so a word of many thousand letters takes no more room
-    than its number of letters. Of equal letters in a row only the ``last`` counts
+    Both are digests of 96 bits, so a word of many thousand letters takes no more
+    room than its number of letters. Of equal letters in a row only the ``last`` counts
     as deleted, because deleting any of them gives the same word.
     """
     places = F.expr(
         """transform(sequence(0, 2 * length(word)), k -> struct(
-            unhex(md5(left(word, k div 2))) AS head,
-            unhex(md5(substring(word, (k + 1) div 2 + 1))) AS tail,
+            unhex(left(md5(left(word, k div 2)), 24)) AS head,
+            unhex(left(md5(substring(word, (k + 1) div 2 + 1)), 24)) AS tail,
             k % 2 = 0 AS whole,
             k % 2 = 1 AND substring(word, k div 2 + 1, 1) != substring(word, k div 2 + 2, 1) AS last))"""
     )
