@@ -10,6 +10,8 @@ from datetime import datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mailrill.policy import run_time
+
 # ISO-8601 date and time with optional fraction of up to six digits and an
 # optional 'Z' or +HH:MM / -HH:MM offset; no offset means UTC.
 ISO_INSTANT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
@@ -26,10 +28,12 @@ def parse_event_time(text: Column) -> Column:
     return F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp"))
 
 
-def as_timestamp(value: datetime | str | Column) -> Column:
-    """A timestamp literal for an instant given as datetime, ISO text or column."""
+def as_timestamp(value: datetime | str | Column | None) -> Column:
+    """A timestamp literal for an instant given as datetime, ISO text or column; the run's time if none is given."""
     if isinstance(value, Column):
         return value
+    if value is None:
+        value = run_time()
     if isinstance(value, str):
         value = datetime.fromisoformat(value.replace("Z", "+00:00"))
     if value.tzinfo is None:

@@ -101,3 +101,9 @@ def campaign_eligibility(campaign: DataFrame, send_times: DataFrame) -> DataFram
         .otherwise(F.lit("no_qualifying_email"))
     )
     return joined.select(*campaign.columns, cls.alias("class"))
+
+
+def enrol_users(campaign: DataFrame, users: DataFrame, as_of: Column) -> DataFrame:
+    """The campaign with an unstamped row for each of ``users``; columns that it does not know are NULL there."""
+    added = users.select("userId", as_of.alias("updatedAt"))
+    return campaign.unionByName(added, allowMissingColumns=True)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from mailrill.functions.status import status_priority
 from mailrill.functions.times import months_before
+from mailrill.operators.running import running_minimum
 from mailrill.policy import DEFAULT_POLICY, Policy
 
 CHANGE_COLUMNS = ["queue_id", "new_status_id", "last_email_sent_at", "current_status_id"]
@@ -79,13 +80,9 @@ def _neg_micros(col: Column) -> Column:
     return -F.unix_micros(col)
 
 
-def winning_event_per_email(events: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """One row per email id with a rankable event: the winner and the rankable event count.
-
-    Columns: resendEmailId, statusId, webhookReceivedAt, createdAt, priority, events.
-    """
-    ranked = filter_rankable_events(events, policy)
-    key = F.struct(
+def _winner_order() -> Column:
+    """Rankable events in the order in which they win, the winner first, with the columns of the event."""
+    return F.struct(
         F.col("priority").alias("p"),
         _neg_micros(F.col("createdAt")).alias("c"),
         # A missing event time loses against any time.
@@ -96,7 +93,15 @@ def winning_event_per_email(events: DataFrame, policy: Policy = DEFAULT_POLICY)
         F.col("webhookReceivedAt").alias("webhookReceivedAt"),
         F.col("createdAt").alias("createdAt"),
     )
-    best = ranked.groupBy("resendEmailId").agg(F.min(key).alias("w"), F.count(F.lit(1)).alias("events"))
+
+
+def winning_event_per_email(events: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """One row per email id with a rankable event: the winner and the rankable event count.
+
+    Columns: resendEmailId, statusId, webhookReceivedAt, createdAt, priority, events.
+    """
+    ranked = filter_rankable_events(events, policy)
+    best = ranked.groupBy("resendEmailId").agg(F.min(_winner_order()).alias("w"), F.count(F.lit(1)).alias("events"))
     return best.select(
         "resendEmailId",
         F.col("w.statusId").alias("statusId"),
@@ -238,8 +243,21 @@ def next_queue_snapshot(
     return untouched.unionByName(decided)
 
 
-def update_summary(changes: DataFrame) -> DataFrame:
-    """One row: ``batchSize`` (rows changed) and ``moreToProcess`` (``batchSize > 0``)."""
-    return changes.agg(F.count(F.lit(1)).alias("batchSize")).withColumn(
-        "moreToProcess", F.col("batchSize") > 0
+def email_status_history(events: DataFrame, path: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Periods of each email in which its winner has the same status: resendEmailId, statusId, validFrom, validTo.
+
+    The winner at a time is the winner among the events inserted until then.
+    Events without an insert time do not count. ``validTo`` is the next period's
+    start, NULL for the last. The events of one email may spread over any number
+    of tasks; intermediate rows are written below ``path``.
+    """
+    inserted = filter_rankable_events(events.filter(F.col("createdAt").isNotNull()), policy)
+    instants = inserted.groupBy("resendEmailId", "createdAt").agg(F.min(_winner_order()).alias("best"))
+    seen = running_minimum(instants, "resendEmailId", F.unix_micros("createdAt"), F.col("best"), f"{path}/instants")
+    status = F.least("before", "best")["statusId"]
+    starts = seen.filter(~status.eqNullSafe(F.col("before.statusId"))).select(
+        "resendEmailId", status.alias("statusId"), F.col("createdAt").alias("validFrom")
     )
+    # Backwards, the least start among later periods is the next one's.
+    periods = running_minimum(starts, "resendEmailId", _neg_micros(F.col("validFrom")), F.col("validFrom"), f"{path}/starts")
+    return periods.withColumnRenamed("before", "validTo")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from mailrill.functions.times import as_timestamp
 from mailrill.operators import campaign as cp
-from mailrill.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
+from mailrill.operators.results import CAMPAIGN_SYNC, run_result
+from mailrill.policy import DEFAULT_POLICY, Policy
 from mailrill.schemas import REACTIVATION_CAMPAIGN
 from mailrill.session import configure, new_run_dir
 from mailrill.sources.sinks import write_parquet
@@ -77,25 +78,25 @@ def run_campaign_sync(
     campaign: DataFrame,
     queue: DataFrame,
     out_dir: str,
-    as_of=DEFAULT_AS_OF,
+    as_of=None,
     policy: Policy = DEFAULT_POLICY,
 ) -> CampaignOutputs:
     """Writes the next campaign snapshot, the stamped rows and the run summary."""
     configure(spark)
     out = CampaignOutputs(f"{out_dir}/campaign", f"{out_dir}/changes", f"{out_dir}/summary")
-    flagged = cp.stamp_campaign(campaign, cp.campaign_send_times(queue, policy), as_timestamp(as_of), policy)
+    ts = as_timestamp(as_of)
+    flagged = cp.stamp_campaign(campaign, cp.campaign_send_times(queue, policy), ts, policy)
     staged = f"{out_dir}/stamped"
     write_parquet(flagged, staged)
     flagged = spark.read.parquet(staged)
     write_parquet(flagged.drop("_stamped"), out.campaign_path)
     changes = flagged.filter("_stamped").drop("_stamped")
     write_parquet(changes, out.changes_path)
-    summary = spark.read.parquet(out.changes_path).agg(F.count(F.lit(1)).alias("batchSize"))
-    write_parquet(summary.withColumn("moreToProcess", F.col("batchSize") > 0), out.summary_path)
+    write_parquet(run_result(spark.read.parquet(out.changes_path), CAMPAIGN_SYNC, ts), out.summary_path)
     return out
 
 
-def sync_campaign_timestamps(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def sync_campaign_timestamps(spark: SparkSession, tables: str, as_of=None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Stamps send times and bonus windows; returns the next campaign snapshot it wrote."""
     campaign, queue = _inputs(spark, tables)
     out = run_campaign_sync(spark, campaign, queue, new_run_dir(spark, "campaign_sync"), as_of, policy)
@@ -110,7 +111,7 @@ def active_bonus_users_in(snapshot: DataFrame, at) -> DataFrame:
     return latest.select("userId", F.col("w.bonusStartAt").alias("bonusStartAt"), F.col("w.bonusExpiresAt").alias("bonusExpiresAt"))
 
 
-def active_bonus_users(spark: SparkSession, tables: str, at=ACTIVE_BONUS_AT, as_of=DEFAULT_AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def active_bonus_users(spark: SparkSession, tables: str, at=ACTIVE_BONUS_AT, as_of=None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Users whose reactivation bonus is running at ``at``, after the campaign sync."""
     campaign, queue = _inputs(spark, tables)
     snapshot = cp.sync_campaign_timestamps(campaign, queue, as_timestamp(as_of), policy)

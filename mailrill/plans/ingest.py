@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from mailrill.functions.times import as_timestamp, parse_event_time, utc_day
 from mailrill.operators import ingest as ig
 from mailrill.operators.util import next_id, with_sequential_ids
-from mailrill.policy import DEFAULT_AS_OF
 from mailrill.schemas import EMAIL_EVENTS
 from mailrill.session import configure, new_run_dir
 from mailrill.sources.batches import append_batch
@@ -83,7 +82,7 @@ def ingest_outcome_report(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def messages_missing_from_log(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def messages_missing_from_log(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
     """Storable messages whose event has no row in the event log."""
     messages = _messages(spark, tables)
     status = read_table(spark, tables, "email_status")
@@ -119,7 +118,7 @@ def run_ingest(
     status: DataFrame,
     log_path: str,
     out_dir: str,
-    as_of=DEFAULT_AS_OF,
+    as_of=None,
     start_id: int | None = None,
     existing_log: DataFrame | None = None,
 ) -> IngestOutputs:
@@ -145,7 +144,7 @@ def run_ingest(
     return out
 
 
-def ingest_email_events(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def ingest_email_events(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
     """Ingests the message table into a new log segment; returns each message's outcome."""
     messages = _messages(spark, tables)
     status = read_table(spark, tables, "email_status")

@@ -15,7 +15,7 @@ from mailrill.operators import campaign as cp
 from mailrill.plans.campaign import run_campaign_sync
 from mailrill.plans.ingest import run_ingest
 from mailrill.plans.status import run_status_sync
-from mailrill.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
+from mailrill.policy import DEFAULT_POLICY, Policy, run_time
 from mailrill.schemas import EMAIL_EVENTS, REACTIVATION_CAMPAIGN
 from mailrill.session import configure, new_run_dir
 from mailrill.sources.batches import read_finished
@@ -36,11 +36,12 @@ def run_daily_refresh(
     spark: SparkSession,
     tables: str,
     out_dir: str,
-    as_of=DEFAULT_AS_OF,
+    as_of=None,
     policy: Policy = DEFAULT_POLICY,
 ) -> RefreshOutputs:
     """Runs the three steps over the table folder ``tables``, writing under ``out_dir``."""
     configure(spark)
+    as_of = as_of or run_time()  # one instant for all steps
     archived = read_table(spark, tables, "email_events")
     ingest = run_ingest(
         spark,
@@ -65,7 +66,17 @@ def run_daily_refresh(
     )
 
 
-def daily_email_refresh(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def daily_email_refresh(spark: SparkSession, tables: str, as_of=None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The chain's final campaign snapshot, one row per campaign row."""
     out = run_daily_refresh(spark, tables, new_run_dir(spark, "daily_refresh"), as_of, policy)
     return spark.read.schema(REACTIVATION_CAMPAIGN).parquet(out.campaign).select(*cp.CAMPAIGN_COLUMNS)
+
+
+def sync_run_results(spark: SparkSession, tables: str, as_of=None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """What the status sync and the campaign sync report after a run over the same tables."""
+    configure(spark)
+    as_of, run = as_of or run_time(), new_run_dir(spark, "sync_results")
+    queue, events = read_table(spark, tables, "email_queue"), read_table(spark, tables, "email_events")
+    status = run_status_sync(spark, queue, events, f"{run}/status", as_of, policy)
+    campaign = run_campaign_sync(spark, read_table(spark, tables, "reactivation_campaign"), queue, f"{run}/campaign", as_of, policy)
+    return spark.read.parquet(status.summary_path).unionByName(spark.read.parquet(campaign.summary_path))

@@ -18,8 +18,9 @@ from pyspark.sql import types as T
 from mailrill.functions.status import status_priority
 from mailrill.functions.times import as_timestamp, utc_month
 from mailrill.operators import status_sync as ss
+from mailrill.operators.results import STATUS_SYNC, run_result
 from mailrill.operators.util import with_sequential_ids
-from mailrill.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
+from mailrill.policy import DEFAULT_POLICY, Policy, run_time
 from mailrill.session import configure, new_run_dir, work_root
 from mailrill.sources.sinks import write_parquet
 from mailrill.sources.tables import read_parquet, read_table
@@ -37,7 +38,7 @@ def _inputs(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, tables, "email_queue"), read_table(spark, tables, "email_events")
 
 
-def filter_open_queue(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def filter_open_queue(spark: SparkSession, tables: str, as_of=None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Queue emails whose status can still change, inside the six-month lookback."""
     queue, _ = _inputs(spark, tables)
     return ss.filter_open_queue(queue, as_timestamp(as_of), policy).select(
@@ -58,7 +59,7 @@ def status_priority_counts(spark: SparkSession, tables: str, policy: Policy = DE
     return counts.select("statusId", status_priority(F.col("statusId"), policy).alias("priority"), "events")
 
 
-def semi_join_candidate_events(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def semi_join_candidate_events(spark: SparkSession, tables: str, as_of=None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Event rows of candidate queue emails only."""
     queue, events = _inputs(spark, tables)
     candidates = ss.sync_candidates(queue, as_of_col(as_of), policy)
@@ -75,32 +76,32 @@ def winning_event_per_email(spark: SparkSession, tables: str, policy: Policy = D
     return ss.winning_event_per_email(events, policy)
 
 
-def join_queue_winners(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def join_queue_winners(spark: SparkSession, tables: str, as_of=None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each candidate queue email paired with its winning event."""
     queue, events = _inputs(spark, tables)
     candidates = ss.sync_candidates(queue, as_of_col(as_of), policy)
     return ss.join_queue_winners(candidates, ss.winning_event_per_email(events, policy))
 
 
-def status_changes(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def status_changes(spark: SparkSession, tables: str, as_of=None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The uncapped change set of a status sync."""
     queue, events = _inputs(spark, tables)
     return ss.status_changes(queue, events, as_of_col(as_of), policy)
 
 
-def cap_candidates(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def cap_candidates(spark: SparkSession, tables: str, as_of=None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The first candidates of one capped run, lowest queue id first."""
     queue, _ = _inputs(spark, tables)
     candidates = ss.sync_candidates(queue, as_of_col(as_of), policy).select("id", "resendEmailId", "statusId")
     return ss.cap_candidates(candidates, policy.candidate_cap)
 
 
-def cap_updates(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def cap_updates(spark: SparkSession, tables: str, as_of=None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The uncapped change set cut to the update cap, lowest queue id first."""
     return ss.cap_updates(status_changes(spark, tables, as_of, policy), policy.update_cap)
 
 
-def status_transition_counts(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def status_transition_counts(spark: SparkSession, tables: str, as_of=None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Number of queue rows per (current, new) status pair a sync would apply."""
     changes = status_changes(spark, tables, as_of, policy)
     return changes.groupBy("current_status_id", "new_status_id").agg(F.count(F.lit(1)).alias("changes"))
@@ -113,7 +114,13 @@ def email_status_as_of(spark: SparkSession, tables: str, at=STATUS_VIEW_AT, poli
     return ss.winning_event_per_email(logged, policy).select("resendEmailId", "statusId", "webhookReceivedAt")
 
 
-def stale_open_statuses(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def email_status_history(spark: SparkSession, tables: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Which status the log gave each email, from when until when."""
+    _, events = _inputs(spark, tables)
+    return ss.email_status_history(events, new_run_dir(spark, "status_history"), policy)
+
+
+def stale_open_statuses(spark: SparkSession, tables: str, as_of=None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Open queue emails older than the lookback whose status disagrees with their winner."""
     queue, events = _inputs(spark, tables)
     stale = queue.filter(
@@ -156,7 +163,7 @@ def run_status_sync(
     queue: DataFrame,
     events: DataFrame,
     out_dir: str,
-    as_of=DEFAULT_AS_OF,
+    as_of=None,
     policy: Policy = DEFAULT_POLICY,
     capped: bool = False,
 ) -> SyncOutputs:
@@ -188,11 +195,11 @@ def run_status_sync(
     decided = ss.apply_status_changes(queue.filter(may_change), written, ts, broadcast_changes=n <= BROADCAST_ROW_LIMIT)
     snapshot = queue.filter(~may_change).unionByName(decided)
     write_parquet(snapshot, out.queue_path)
-    write_parquet(ss.update_summary(written), out.summary_path)
+    write_parquet(run_result(written, STATUS_SYNC, ts), out.summary_path)
     return out
 
 
-def merge_change_set(spark: SparkSession, queue_table: str, changes_path: str, as_of=DEFAULT_AS_OF) -> None:
+def merge_change_set(spark: SparkSession, queue_table: str, changes_path: str, as_of=None) -> None:
     """Upserts a written change set by id into a catalog table that supports MERGE.
 
     For deployments whose queue lives in a table format with row-level
@@ -201,7 +208,7 @@ def merge_change_set(spark: SparkSession, queue_table: str, changes_path: str, a
     """
     view = "mailrill_status_changes"
     spark.read.parquet(changes_path).createOrReplaceTempView(view)
-    stamp = _as_utc(as_of).strftime("%Y-%m-%d %H:%M:%S.%f")
+    stamp = _as_utc(as_of or run_time()).isoformat(" ")  # with its offset, so that the session's time zone does not matter
     spark.sql(
         f"""
         MERGE INTO {queue_table} AS q
@@ -223,21 +230,21 @@ def _as_utc(value) -> datetime:
     return value.astimezone(timezone.utc)
 
 
-def sync_email_statuses(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def sync_email_statuses(spark: SparkSession, tables: str, as_of=None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Uncapped status sync; returns the next queue snapshot it wrote."""
     queue, events = _inputs(spark, tables)
     out = run_status_sync(spark, queue, events, new_run_dir(spark, "status_sync"), as_of, policy)
     return spark.read.schema(queue.schema).parquet(out.queue_path)
 
 
-def sync_email_statuses_capped(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def sync_email_statuses_capped(spark: SparkSession, tables: str, as_of=None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """One capped status-sync run; returns the change set it applied."""
     queue, events = _inputs(spark, tables)
     out = run_status_sync(spark, queue, events, new_run_dir(spark, "status_sync_capped"), as_of, policy, capped=True)
     return spark.read.parquet(out.changes_path).select(*ss.CHANGE_COLUMNS)
 
 
-def update_summary(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def update_summary(spark: SparkSession, tables: str, as_of=None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Rows an uncapped and a capped run would change, and whether to run again."""
     queue, events = _inputs(spark, tables)
     ts = as_of_col(as_of)
@@ -297,7 +304,7 @@ def drain_status_sync_job(
     queue: DataFrame,
     events: DataFrame,
     out_dir: str,
-    as_of=DEFAULT_AS_OF,
+    as_of=None,
     policy: Policy = DEFAULT_POLICY,
     max_runs: int | None = None,
 ) -> DataFrame:
@@ -315,7 +322,8 @@ def drain_status_sync_job(
     skip the rest, and a run costs the same on a queue of any size.
 
     Each run's changes are written to their own folder before the next run
-    starts, so a failed drain resumes from committed runs. ``max_runs`` stops
+    starts. A later run opens only those folders that reach into its window.
+    The queue and all changes give the snapshot after any run. ``max_runs`` stops
     after that many runs; the changes of every run made are applied.
     """
     configure(spark)
@@ -337,9 +345,10 @@ def drain_status_sync_job(
     cap, update_cap = policy.candidate_cap, policy.update_cap
     start = 0
     run = 0
+    highest: dict[int, int] = {}  # the highest position that each run changed
     while True:
         run += 1
-        done = _drain_done(spark, changes_root, run - 1).filter(F.col("pos") >= start)
+        done = _drain_done(spark, changes_root, [r for r, pos in highest.items() if pos >= start]).filter(F.col("pos") >= start)
         stats = done.agg(F.count_if(~F.col("stays")).alias("left"), F.count(F.lit(1)).alias("rows")).first()
         end = start + cap + stats["left"]
         d = done.select(F.col("pos").alias("_dpos"), F.col("stays").alias("_dstays"))
@@ -355,7 +364,10 @@ def drain_status_sync_job(
             changes.select("pos", "id", "newStatusId", "newSentAt", "stays", F.lit(run).alias("run")), run_path
         )
         written = spark.read.schema(DRAIN_CHANGES).parquet(run_path)
-        if written.count() == 0 or (max_runs is not None and run >= max_runs):
+        last = written.agg(F.max("pos")).first()[0]
+        if last is not None:
+            highest[run] = last
+        if last is None or (max_runs is not None and run >= max_runs):
             break
         # Move ``start`` to the first position in reach that is still a candidate.
         gone = done.unionByName(written).filter(~F.col("stays")).select(F.col("pos").alias("_gpos"))
@@ -365,7 +377,7 @@ def drain_status_sync_job(
         first = still.agg(F.min("pos").alias("p")).first()["p"]
         start = end if first is None else first
 
-    done = _drain_done(spark, changes_root, run)
+    done = _drain_done(spark, changes_root, list(highest))
     overlay = done.select(
         "id",
         F.col("newStatusId").alias("statusId"),
@@ -378,11 +390,11 @@ def drain_status_sync_job(
     return final.select("id", "statusId", "lastEmailSentAt", "updatedAt", "lastRun", F.lit(run).alias("runs"))
 
 
-def _drain_done(spark: SparkSession, changes_root: str, runs: int) -> DataFrame:
-    """The changes of the first ``runs`` drain runs (each row changes at most once)."""
-    if runs == 0:
+def _drain_done(spark: SparkSession, changes_root: str, runs: list[int]) -> DataFrame:
+    """The changes of some drain runs (each row changes at most once)."""
+    if not runs:
         return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in DRAIN_CHANGES.fields])
-    return spark.read.schema(DRAIN_CHANGES).parquet(*[f"{changes_root}/run-{r:04d}" for r in range(1, runs + 1)])
+    return spark.read.schema(DRAIN_CHANGES).parquet(*[f"{changes_root}/run-{r:04d}" for r in runs])
 
 
 def _overlaid(base: DataFrame, overlay: DataFrame, overlay_rows: int, keep_run: bool = False) -> DataFrame:
@@ -410,7 +422,7 @@ def _overlaid(base: DataFrame, overlay: DataFrame, overlay_rows: int, keep_run:
     return j.select(*cols)
 
 
-def drain_status_sync(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def drain_status_sync(spark: SparkSession, tables: str, as_of=None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Capped runs until a run changes nothing; the final state of every queue row."""
     queue, events = _inputs(spark, tables)
     return drain_status_sync_job(spark, queue, events, new_run_dir(spark, "drain_status_sync"), as_of, policy)
@@ -436,7 +448,7 @@ def sync_statuses_by_month(
     queue_path: str,
     events: DataFrame,
     out_dir: str,
-    as_of=DEFAULT_AS_OF,
+    as_of=None,
     policy: Policy = DEFAULT_POLICY,
 ) -> SyncOutputs:
     """One uncapped sync of a month-partitioned queue that writes only the months that change.
@@ -462,11 +474,11 @@ def sync_statuses_by_month(
     changed_months = recent.join(F.broadcast(changed_ids) if small else changed_ids, "id", "left_semi").select(MONTH).distinct()
     # At most one row per calendar month inside the lookback, so broadcasting it is bounded.
     write_parquet(updated.join(F.broadcast(changed_months), MONTH, "left_semi"), out.queue_path, partition_by=[MONTH])
-    write_parquet(ss.update_summary(changes), out.summary_path)
+    write_parquet(run_result(changes, STATUS_SYNC, ts), out.summary_path)
     return out
 
 
-def status_sync_backlog(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def status_sync_backlog(spark: SparkSession, tables: str, as_of=None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per UTC month of creation: sync candidates, how many a sync would change, and how many of
     those it would freeze at a final status; sizes how many capped runs a day needs."""
     queue, events = _inputs(spark, tables)

@@ -154,3 +154,22 @@ SELECT CAST(date_trunc('month', c."createdAt" AT TIME ZONE 'UTC') AS DATE) AS mo
 FROM candidates c LEFT JOIN winners w ON w."resendEmailId" = c."resendEmailId"
 GROUP BY 1
 """
+
+EMAIL_STATUS_HISTORY_SQL = f"""
+WITH ranked AS (
+  SELECT *, {PRIORITY} AS priority FROM email_events
+  WHERE "statusId" IN (4, 5, 6, 7, 8, 9) AND "createdAt" IS NOT NULL
+), instants AS (
+  SELECT DISTINCT "resendEmailId", "createdAt" AS since FROM ranked
+), winners AS (
+  SELECT i."resendEmailId", i.since, r."statusId",
+         row_number() OVER (PARTITION BY i."resendEmailId", i.since
+                            ORDER BY r.priority, r."createdAt" DESC, r."webhookReceivedAt" DESC, r."statusId" DESC) AS rn
+  FROM instants i JOIN ranked r ON r."resendEmailId" = i."resendEmailId" AND r."createdAt" <= i.since
+), compared AS (
+  SELECT *, lag("statusId") OVER (PARTITION BY "resendEmailId" ORDER BY since) AS earlier FROM winners WHERE rn = 1
+)
+SELECT "resendEmailId", "statusId", since AS "validFrom",
+       lead(since) OVER (PARTITION BY "resendEmailId" ORDER BY since) AS "validTo"
+FROM compared WHERE earlier IS NULL OR earlier <> "statusId"
+"""

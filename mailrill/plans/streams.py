@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from mailrill.operators import webhooks as wh
 from mailrill.plans.ingest import OUTCOME_COLUMNS
-from mailrill.plans.webhooks import INTAKE_COLUMNS, archive_signing
-from mailrill.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy, SigningConfig
+from mailrill.plans.webhooks import INTAKE_COLUMNS
+from mailrill.policy import DEFAULT_POLICY, Policy, SigningConfig, configured_signing
 from mailrill.schemas import EMAIL_QUEUE, INGEST_OUTCOMES
 from mailrill.session import configure, new_run_dir
 from mailrill.sources.batches import BATCH, latest_per_key, read_finished, state_batches
@@ -29,7 +29,7 @@ def ingest_stream_paths(run: str) -> jobs.IngestStreamPaths:
     )
 
 
-def ingest_email_events_stream(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def ingest_email_events_stream(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
     """Continuous ingest of the message table; the outcome of every message."""
     configure(spark)
     paths = ingest_stream_paths(new_run_dir(spark, "ingest_stream"))
@@ -55,7 +55,7 @@ def webhook_intake_stream(spark: SparkSession, tables: str, signing: SigningConf
     configure(spark)
     paths = intake_stream_paths(new_run_dir(spark, "intake_stream"))
     source = jobs.stream_source(spark, table_path(tables, "webhook_deliveries"), "webhook_deliveries")
-    query = jobs.start_intake_stream(spark, source, signing or archive_signing(), paths)
+    query = jobs.start_intake_stream(spark, source, signing or configured_signing(), paths)
     query.awaitTermination()
     return outcomes_of(spark, paths.outcomes).select(*INTAKE_COLUMNS)
 
@@ -64,7 +64,7 @@ def unsubscribe_stream_paths(run: str) -> jobs.UnsubscribeStreamPaths:
     return jobs.UnsubscribeStreamPaths(f"{run}/checkpoint", f"{run}/parsed", f"{run}/outcomes", f"{run}/unsubscribes")
 
 
-def process_unsubscribes_stream(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def process_unsubscribes_stream(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
     """Continuous unsubscribe decisions; every request's response."""
     configure(spark)
     paths = unsubscribe_stream_paths(new_run_dir(spark, "unsubscribe_stream"))
@@ -113,7 +113,7 @@ def webhook_outcomes_stream(spark: SparkSession, tables: str, signing: SigningCo
     configure(spark)
     run = new_run_dir(spark, "webhook_outcomes")
     source = jobs.stream_source(spark, table_path(tables, "webhook_deliveries"), "webhook_deliveries")
-    decided = wh.webhook_intake(spark, source, signing or archive_signing())
+    decided = wh.webhook_intake(spark, source, signing or configured_signing())
     query = jobs.start_window_counts(
         spark, decided, "receivedAt", "1 minute", [F.col("statusCode")], f"{run}/checkpoint", f"{run}/counts"
     )
@@ -122,7 +122,7 @@ def webhook_outcomes_stream(spark: SparkSession, tables: str, signing: SigningCo
     return latest.select("windowStart", "statusCode", F.col("n").alias("deliveries"))
 
 
-def stream_status_sync(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def stream_status_sync(spark: SparkSession, tables: str, as_of=None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Status sync re-run per micro-batch of arriving log rows; the queue after the last batch."""
     configure(spark)
     run = new_run_dir(spark, "status_stream")

@@ -11,7 +11,6 @@ from mailrill.functions.text import extract_path_token
 from mailrill.functions.times import as_timestamp, utc_day
 from mailrill.operators import unsubscribe as us
 from mailrill.operators.util import left_join_non_null
-from mailrill.policy import DEFAULT_AS_OF
 from mailrill.schemas import PARSED_REQUESTS
 from mailrill.session import configure, new_run_dir
 from mailrill.sources.sinks import append_parquet, write_parquet
@@ -76,7 +75,7 @@ def run_unsubscribes(
     unsubscribes: DataFrame,
     unsubscribes_path: str,
     out_dir: str,
-    as_of=DEFAULT_AS_OF,
+    as_of=None,
 ) -> UnsubscribeOutputs:
     """Decides every request, then appends one record per accepted email to ``unsubscribes_path``.
 
@@ -94,7 +93,7 @@ def run_unsubscribes(
     return out
 
 
-def process_unsubscribes(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def process_unsubscribes(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
     """Every request's response; newly accepted emails are recorded once."""
     run = new_run_dir(spark, "unsubscribe")
     out = run_unsubscribes(
@@ -104,7 +103,7 @@ def process_unsubscribes(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF)
     return spark.read.parquet(out.outcomes_path).select(*us.OUTCOME_COLUMNS)
 
 
-def unsubscribe_outcome_report(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def unsubscribe_outcome_report(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
     """Requests per UTC day of receipt, response code and outcome."""
     parsed = _parsed(spark, _requests(spark, tables), f"{new_run_dir(spark, 'unsubscribe_outcomes')}/parsed")
     queue, recorded = read_table(spark, tables, "email_queue"), read_table(spark, tables, "unsubscribes")
@@ -114,10 +113,9 @@ def unsubscribe_outcome_report(spark: SparkSession, tables: str, as_of=DEFAULT_A
     )
 
 
-def _recorded_keys(spark: SparkSession, tables: str) -> DataFrame:
+def _recorded_keys(unsubscribes: DataFrame) -> DataFrame:
     """Recorded unsubscribes per lower-case id, with first and last record times."""
-    u = read_table(spark, tables, "unsubscribes")
-    return u.groupBy(F.lower(F.col("messageId")).alias("_k")).agg(
+    return unsubscribes.groupBy(F.lower(F.col("messageId")).alias("_k")).agg(
         F.min("createdAt").alias("_first"), F.max("createdAt").alias("_last")
     )
 
@@ -126,7 +124,7 @@ def unsubscribe_rate_by_category(spark: SparkSession, tables: str) -> DataFrame:
     """Share of each category's queue emails whose recipient unsubscribed through them."""
     configure(spark)
     queue = read_table(spark, tables, "email_queue")
-    keys = _recorded_keys(spark, tables).select("_k", F.lit(True).alias("_hit"))
+    keys = _recorded_keys(read_table(spark, tables, "unsubscribes")).select("_k", F.lit(True).alias("_hit"))
     joined = queue.join(keys, F.lower(queue["messageId"]) == keys["_k"], "left")
     agg = joined.groupBy("categoryId").agg(
         F.count(F.lit(1)).alias("emails"), F.count_if(F.col("_hit").isNotNull()).alias("unsubscribed")
@@ -138,7 +136,7 @@ def unsubscribed_users(spark: SparkSession, tables: str) -> DataFrame:
     """Users with at least one unsubscribed email, with first and last unsubscribe times."""
     configure(spark)
     queue = read_table(spark, tables, "email_queue").filter(F.col("userId").isNotNull())
-    keys = _recorded_keys(spark, tables)
+    keys = _recorded_keys(read_table(spark, tables, "unsubscribes"))
     joined = queue.join(keys, F.lower(queue["messageId"]) == keys["_k"], "inner")
     return joined.groupBy("userId").agg(
         F.count(F.lit(1)).alias("emails"),
@@ -147,15 +145,13 @@ def unsubscribed_users(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def suppression_list(spark: SparkSession, tables: str) -> DataFrame:
-    """Users to stop mailing: a bounce, a complaint or an unsubscribe on any of their emails."""
-    configure(spark)
-    queue = read_table(spark, tables, "email_queue").filter(F.col("userId").isNotNull())
-    events = read_table(spark, tables, "email_events")
+def suppressed_users(queue: DataFrame, events: DataFrame, unsubscribes: DataFrame) -> DataFrame:
+    """Users to stop mailing, and why: userId, bounced, complained, unsubscribed."""
+    queue = queue.filter(F.col("userId").isNotNull())
     flags = events.filter(F.col("statusId").isin(6, 7)).groupBy(F.col("resendEmailId").alias("_rid")).agg(
         F.bool_or(F.col("statusId") == 7).alias("_b"), F.bool_or(F.col("statusId") == 6).alias("_c")
     )
-    keys = _recorded_keys(spark, tables).select("_k", F.lit(True).alias("_u"))
+    keys = _recorded_keys(unsubscribes).select("_k", F.lit(True).alias("_u"))
     with_flags = left_join_non_null(queue, flags, "resendEmailId", "_rid")
     joined = with_flags.join(keys, F.lower(F.col("messageId")) == keys["_k"], "left")
     per_user = joined.groupBy("userId").agg(
@@ -165,3 +161,8 @@ def suppression_list(spark: SparkSession, tables: str) -> DataFrame:
     )
     return per_user.filter(F.col("bounced") | F.col("complained") | F.col("unsubscribed"))
 
+
+def suppression_list(spark: SparkSession, tables: str) -> DataFrame:
+    """Users to stop mailing: a bounce, a complaint or an unsubscribe on any of their emails."""
+    configure(spark)
+    return suppressed_users(*[read_table(spark, tables, name) for name in ("email_queue", "email_events", "unsubscribes")])

@@ -12,23 +12,16 @@ from mailrill.operators import ingest as ig
 from mailrill.operators import webhooks as wh
 from mailrill.operators.quantiles import nearest_rank_percentiles
 from mailrill.operators.util import next_id, with_sequential_ids
-from mailrill.policy import DEFAULT_AS_OF, SigningConfig
+from mailrill.policy import SigningConfig, configured_signing
 from mailrill.schemas import EMAIL_EVENTS
 from mailrill.session import configure, new_run_dir
 from mailrill.sources.batches import append_batch
 from mailrill.sources.sinks import append_parquet, write_parquet
 from mailrill.sources.tables import read_table
 
-# Signing secret of the archived test deliveries (documented test value, not a live credential).
-ARCHIVE_SECRET = "whsec_ghU+2TCaKC7tGNAe9E53M+S8FDCpGJU7G6CQ8ZviPfw="
-
 INTAKE_COLUMNS = ["deliveryId", "statusCode", "eventType", "resendEmailId", "webhookReceivedAt", "message"]
 
 
-def archive_signing() -> SigningConfig:
-    return SigningConfig(secret=ARCHIVE_SECRET)
-
-
 def _deliveries(spark: SparkSession, tables: str) -> DataFrame:
     configure(spark)
     return read_table(spark, tables, "webhook_deliveries")
@@ -41,13 +34,13 @@ def drop_empty_headers(spark: SparkSession, tables: str) -> DataFrame:
 
 def verify_signatures(spark: SparkSession, tables: str, signing: SigningConfig | None = None) -> DataFrame:
     """Whether each delivery's signature is authentic and fresh."""
-    verified = wh.verify_signatures(spark, _deliveries(spark, tables), signing or archive_signing())
+    verified = wh.verify_signatures(spark, _deliveries(spark, tables), signing or configured_signing())
     return verified.select("deliveryId", "isValid")
 
 
 def classify_webhook_outcomes(spark: SparkSession, tables: str, signing: SigningConfig | None = None) -> DataFrame:
     """The response code and reason of each delivery."""
-    intake = wh.webhook_intake(spark, _deliveries(spark, tables), signing or archive_signing())
+    intake = wh.webhook_intake(spark, _deliveries(spark, tables), signing or configured_signing())
     return intake.select("deliveryId", "statusCode", "reason")
 
 
@@ -64,7 +57,7 @@ def strip_event_prefix_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def webhook_rejection_report(spark: SparkSession, tables: str, signing: SigningConfig | None = None) -> DataFrame:
     """Deliveries per UTC day of receipt and response code."""
-    intake = wh.webhook_intake(spark, _deliveries(spark, tables), signing or archive_signing())
+    intake = wh.webhook_intake(spark, _deliveries(spark, tables), signing or configured_signing())
     return intake.groupBy(utc_day(F.col("receivedAt")).alias("day"), "statusCode").agg(
         F.count(F.lit(1)).alias("deliveries")
     )
@@ -73,7 +66,7 @@ def webhook_rejection_report(spark: SparkSession, tables: str, signing: SigningC
 def dedupe_webhook_deliveries(spark: SparkSession, tables: str, signing: SigningConfig | None = None) -> DataFrame:
     """One verified delivery per provider message id, with the number of attempts."""
     # Only the signature check matters here; the payload is never parsed.
-    verified = wh.verify_signatures(spark, _deliveries(spark, tables), signing or archive_signing())
+    verified = wh.verify_signatures(spark, _deliveries(spark, tables), signing or configured_signing())
     return wh.dedupe_verified_deliveries(verified)
 
 
@@ -87,7 +80,7 @@ def webhook_retry_latency(spark: SparkSession, tables: str, signing: SigningConf
     without retries). A rising p99 means the endpoint answers slowly or not
     at all and the provider keeps backing off.
     """
-    verified = wh.verify_signatures(spark, _deliveries(spark, tables), signing or archive_signing())
+    verified = wh.verify_signatures(spark, _deliveries(spark, tables), signing or configured_signing())
     per_message = wh.dedupe_verified_deliveries(verified).select(
         utc_day(F.col("firstReceivedAt")).alias("day"),
         "attempts",
@@ -116,7 +109,7 @@ def webhook_retry_latency(spark: SparkSession, tables: str, signing: SigningConf
 
 def bounced_recipients(spark: SparkSession, tables: str, signing: SigningConfig | None = None) -> DataFrame:
     """Recipient addresses with a verified bounce or complaint, for suppression lists."""
-    return wh.bounced_recipients(spark, _deliveries(spark, tables), signing or archive_signing())
+    return wh.bounced_recipients(spark, _deliveries(spark, tables), signing or configured_signing())
 
 
 @dataclass(frozen=True)
@@ -148,14 +141,14 @@ def run_webhook_intake(
 def webhook_intake(spark: SparkSession, tables: str, signing: SigningConfig | None = None) -> DataFrame:
     """Every delivery's response code and normalised message; also publishes the messages."""
     run = new_run_dir(spark, "webhook_intake")
-    out = run_webhook_intake(spark, _deliveries(spark, tables), signing or archive_signing(), run)
+    out = run_webhook_intake(spark, _deliveries(spark, tables), signing or configured_signing(), run)
     return spark.read.parquet(out.outcomes_path).select(*INTAKE_COLUMNS)
 
 
 def publish_event_messages(spark: SparkSession, tables: str, signing: SigningConfig | None = None) -> DataFrame:
     """The transport messages published for accepted deliveries."""
     run = new_run_dir(spark, "publish_messages")
-    out = run_webhook_intake(spark, _deliveries(spark, tables), signing or archive_signing(), run)
+    out = run_webhook_intake(spark, _deliveries(spark, tables), signing or configured_signing(), run)
     outcomes = spark.read.parquet(out.outcomes_path).filter(F.col("statusCode") == F.lit(200))
     return outcomes.select("deliveryId", "messageId", F.col("message").alias("body"))
 
@@ -178,7 +171,7 @@ def _event_outcomes(accepted: DataFrame, status: DataFrame, as_of: Column) -> Da
     )
 
 
-def webhook_to_event_log(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF, signing: SigningConfig | None = None) -> DataFrame:
+def webhook_to_event_log(spark: SparkSession, tables: str, as_of=None, signing: SigningConfig | None = None) -> DataFrame:
     """Accepted deliveries carried through ingest: each one's outcome and event-log fields.
 
     Writes the stored rows to a new event-log segment (ids after the archived
@@ -187,7 +180,7 @@ def webhook_to_event_log(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF,
     deliveries = _deliveries(spark, tables)
     status = read_table(spark, tables, "email_status")
     run = new_run_dir(spark, "webhook_to_event_log")
-    intake = run_webhook_intake(spark, deliveries, signing or archive_signing(), run)
+    intake = run_webhook_intake(spark, deliveries, signing or configured_signing(), run)
     accepted = spark.read.parquet(intake.outcomes_path).filter(F.col("statusCode") == F.lit(200)).select(
         "deliveryId", "messageId", F.col("message").alias("body")
     )
@@ -211,7 +204,7 @@ def run_event_backfill(
     signing: SigningConfig,
     log_path: str,
     out_dir: str,
-    as_of=DEFAULT_AS_OF,
+    as_of=None,
 ) -> str:
     """Appends to the log at ``log_path`` what archived deliveries carry and neither ``log`` nor ``messages`` hold.
 
@@ -231,11 +224,11 @@ def run_event_backfill(
     return out
 
 
-def backfill_event_log(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF, signing: SigningConfig | None = None) -> DataFrame:
+def backfill_event_log(spark: SparkSession, tables: str, as_of=None, signing: SigningConfig | None = None) -> DataFrame:
     """Events of verified webhooks that never reached the log, with the deliveries that carry each; also appended to it."""
     run = new_run_dir(spark, "backfill_event_log")
     recovered = run_event_backfill(
         spark, _deliveries(spark, tables), read_table(spark, tables, "event_messages"), read_table(spark, tables, "email_status"),
-        read_table(spark, tables, "email_events"), signing or archive_signing(), f"{run}/email_events", run, as_of,
+        read_table(spark, tables, "email_events"), signing or configured_signing(), f"{run}/email_events", run, as_of,
     )
     return spark.read.parquet(recovered).select(*ig.EVENT_KEY, "createdAt", "updatedAt", "deliveries")

@@ -7,6 +7,7 @@ production service uses.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -34,6 +35,8 @@ class Policy:
     campaign_sent_statuses: tuple[int, ...] = (4, 6, 7, 8, 9)
     # Length of the reactivation bonus window, in days.
     bonus_days: int = 7
+    # Users who engaged once, but not for so many days, are at risk.
+    lapsed_days: int = 60
     # Final queue statuses (a sync never changes them).
     final_statuses: tuple[int, ...] = (6, 7, 8, 9)
 
@@ -44,8 +47,10 @@ class Policy:
 
 DEFAULT_POLICY = Policy()
 
-# The instant the scheduled jobs treat as "now" when run over the archived tables.
-DEFAULT_AS_OF = datetime(2025, 9, 1, tzinfo=timezone.utc)
+def run_time() -> datetime:
+    """What jobs take as now: the instant in ``MAILRILL_AS_OF`` (ISO-8601), for runs over archived tables, else the clock's."""
+    fixed = os.environ.get("MAILRILL_AS_OF")
+    return datetime.fromisoformat(fixed) if fixed else datetime.now(timezone.utc)
 
 
 @dataclass(frozen=True)
@@ -58,3 +63,11 @@ class SigningConfig:
     timestamp_header: str = "svix-timestamp"
     signature_header: str = "svix-signature"
     signature_version: str = "v1"
+
+
+def configured_signing() -> SigningConfig:
+    """Signing with the secret in ``MAILRILL_SIGNING_SECRET``; there is no default, as anyone could sign with a known one."""
+    secret = os.environ.get("MAILRILL_SIGNING_SECRET")
+    if not secret:
+        raise ValueError("pass a SigningConfig, or set MAILRILL_SIGNING_SECRET to the provider's webhook secret")
+    return SigningConfig(secret=secret)

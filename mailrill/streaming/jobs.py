@@ -30,7 +30,7 @@ from mailrill.operators import status_sync as ss
 from mailrill.operators import unsubscribe as us
 from mailrill.operators import webhooks as wh
 from mailrill.operators.util import next_id, with_sequential_ids
-from mailrill.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy, SigningConfig
+from mailrill.policy import DEFAULT_POLICY, Policy, SigningConfig
 from mailrill.schemas import EMAIL_EVENTS, LIVE_UNSUBSCRIBES, PARSED_REQUESTS, TABLES, UNSUBSCRIBE_OUTCOMES, UNSUBSCRIBES
 from mailrill.session import configure
 from mailrill.sources.batches import (
@@ -93,7 +93,7 @@ def start_ingest_stream(
     status: DataFrame,
     paths: IngestStreamPaths,
     archived_log: DataFrame | None = None,
-    as_of=DEFAULT_AS_OF,
+    as_of=None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Ingests a stream of transport messages batch by batch.
@@ -175,7 +175,7 @@ def start_unsubscribe_stream(
     queue: DataFrame,
     unsubscribes: DataFrame,
     paths: UnsubscribeStreamPaths,
-    as_of=DEFAULT_AS_OF,
+    as_of=None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Decides unsubscribe requests batch by batch against everything recorded before.
@@ -307,7 +307,7 @@ def start_status_stream(
     log_rows: DataFrame,
     queue: DataFrame,
     paths: StatusStreamPaths,
-    as_of=DEFAULT_AS_OF,
+    as_of=None,
     policy: Policy = DEFAULT_POLICY,
     available_now: bool = True,
 ) -> StreamingQuery:

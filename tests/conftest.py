@@ -12,6 +12,9 @@ from pathlib import Path
 import pytest
 
 os.environ["TZ"] = "UTC"
+# The test tables end at this instant, and this secret, which is made up for tests, signs their webhooks.
+os.environ["MAILRILL_AS_OF"] = "2025-09-01T00:00:00+00:00"
+os.environ["MAILRILL_SIGNING_SECRET"] = "whsec_ghU+2TCaKC7tGNAe9E53M+S8FDCpGJU7G6CQ8ZviPfw="
 time.tzset()
 
 

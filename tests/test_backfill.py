@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mailrill.plans import ingest, webhooks
+from mailrill.policy import configured_signing
 from mailrill.schemas import EMAIL_EVENTS
 from mailrill.session import new_run_dir
 from mailrill.sources import batches
@@ -70,7 +71,7 @@ def test_backfill_can_be_repeated_and_survives_a_crash(spark, small, monkeypatch
 
     def backfill(name: str) -> int:
         log = archived.unionByName(batches.read_finished(spark, log_path, EMAIL_EVENTS))
-        out = webhooks.run_event_backfill(spark, *inputs, log, webhooks.archive_signing(), log_path, f"{run}/{name}")
+        out = webhooks.run_event_backfill(spark, *inputs, log, configured_signing(), log_path, f"{run}/{name}")
         return spark.read.parquet(out).count()
 
     def fail(*_):

@@ -147,10 +147,9 @@ def test_valid_messages_and_outcome_report(spark, tables):
 def test_outcomes_keep_the_body_of_rejected_messages_only(spark, small):
     from mailrill.functions.times import as_timestamp
     from mailrill.operators.ingest import ingest_outcomes
-    from mailrill.policy import DEFAULT_AS_OF
     from mailrill.sources.tables import read_table
 
     outcomes = ingest_outcomes(
-        read_table(spark, small, "event_messages"), read_table(spark, small, "email_status"), as_timestamp(DEFAULT_AS_OF)
+        read_table(spark, small, "event_messages"), read_table(spark, small, "email_status"), as_timestamp(None)
     )
     assert outcomes.filter("(outcome = 'stored') != (body IS NULL)").count() == 0

@@ -11,7 +11,7 @@ from mailrill.operators import status_sync as ss
 from mailrill.operators import unsubscribe as us
 from mailrill.operators import webhooks as wh
 from mailrill.plans import reports
-from mailrill.plans.webhooks import archive_signing
+from mailrill.policy import configured_signing
 from mailrill.sources.tables import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -29,7 +29,7 @@ def frames(spark, tables):
         "changes": ss.status_changes(q, ev, ts),
         "ingest": ig.ingest_outcomes(read_table(spark, tables, "event_messages"), read_table(spark, tables, "email_status"), ts),
         "unsubscribe": us.decide_requests(us.parse_requests(read_table(spark, tables, "unsubscribe_requests")), q, read_table(spark, tables, "unsubscribes"), ts),
-        "intake": wh.webhook_intake(spark, read_table(spark, tables, "webhook_deliveries"), archive_signing()),
+        "intake": wh.webhook_intake(spark, read_table(spark, tables, "webhook_deliveries"), configured_signing()),
         "lifecycle": reports.email_lifecycle(spark, tables),
         "percentiles": reports.time_to_open_percentiles(spark, tables),
     }

@@ -21,6 +21,7 @@ CASES = [
     (status.cap_updates, sql.CAP_UPDATES_SQL),
     (status.status_transition_counts, sql.STATUS_TRANSITION_COUNTS_SQL),
     (status.email_status_as_of, sql.EMAIL_STATUS_AS_OF_SQL),
+    (status.email_status_history, sql.EMAIL_STATUS_HISTORY_SQL),
     (status.stale_open_statuses, sql.STALE_OPEN_STATUSES_SQL),
     (status.final_status_conflicts, sql.FINAL_STATUS_CONFLICTS_SQL),
     (status.sync_email_statuses, sql.SYNC_EMAIL_STATUSES_SQL),
@@ -39,13 +40,12 @@ def test_matches_reference_sql(spark, request, folder, query, reference):
 
 def test_second_sync_changes_nothing(spark, small):
     from mailrill.operators import status_sync as ss
-    from mailrill.policy import DEFAULT_AS_OF
     from mailrill.functions.times import as_timestamp
     from mailrill.sources.tables import read_table
 
     snapshot = status.sync_email_statuses(spark, small)
     events = read_table(spark, small, "email_events")
-    again = ss.status_changes(snapshot, events, as_timestamp(DEFAULT_AS_OF))
+    again = ss.status_changes(snapshot, events, as_timestamp(None))
     assert again.count() == 0
     assert snapshot.count() == read_table(spark, small, "email_queue").count()
 
@@ -91,7 +91,7 @@ def test_capped_run_ranks_only_its_candidates(spark, request, folder, caps):
     tables = request.getfixturevalue(folder)
     policy = dataclasses.replace(DEFAULT_POLICY, candidate_cap=caps[0], update_cap=caps[1])
     queue, events = read_table(spark, tables, "email_queue"), read_table(spark, tables, "email_events")
-    ts = status.as_of_col(status.DEFAULT_AS_OF)
+    ts = status.as_of_col(None)
     full = ss.capped_status_changes(queue, ss.winning_event_per_email(events, policy), ts, policy)
     candidates = ss.cap_candidates(
         ss.sync_candidates(queue, ts, policy).select("id", "resendEmailId", "statusId"), policy.candidate_cap

@@ -17,8 +17,7 @@ from mailrill.operators import ingest as ig
 from mailrill.operators import unsubscribe as us
 from mailrill.operators import webhooks as wh
 from mailrill.plans import streams
-from mailrill.plans.webhooks import archive_signing
-from mailrill.policy import DEFAULT_AS_OF
+from mailrill.policy import configured_signing
 from mailrill.schemas import EMAIL_EVENTS, INGEST_OUTCOMES, QUARANTINE
 from mailrill.sources import batches
 from mailrill.sources.tables import read_table, table_path
@@ -80,7 +79,7 @@ def test_ingest_stream_equals_batch_across_restart(spark, request, scratch, fold
     got = streams.outcomes_of(spark, paths.outcomes)
     batch = ig.ingest_outcomes(
         read_table(spark, tables, "event_messages"), read_table(spark, tables, "email_status"),
-        as_timestamp(DEFAULT_AS_OF),
+        as_timestamp(None),
     )
     assert rows(got, cols) == rows(batch, cols)
     assert spark.read.parquet(paths.outcomes).select("batchId").distinct().count() == 4
@@ -156,9 +155,9 @@ def test_intake_stream_equals_batch(spark, odd, scratch):
     for i, chunk in enumerate(chunks):
         add_files(src, [chunk], i)
         source = jobs.stream_source(spark, str(src), "webhook_deliveries", max_files_per_trigger=1)
-        jobs.start_intake_stream(spark, source, archive_signing(), paths).awaitTermination()
+        jobs.start_intake_stream(spark, source, configured_signing(), paths).awaitTermination()
     cols = ["deliveryId", "statusCode", "eventType", "resendEmailId", "webhookReceivedAt", "message"]
-    batch = wh.webhook_intake(spark, read_table(spark, odd, "webhook_deliveries"), archive_signing())
+    batch = wh.webhook_intake(spark, read_table(spark, odd, "webhook_deliveries"), configured_signing())
     assert rows(streams.outcomes_of(spark, paths.outcomes), cols) == rows(batch, cols)
     published = spark.read.parquet(paths.messages)
     assert published.count() == published.select("messageId").distinct().count() == batch.filter("statusCode = 200").count()
@@ -177,7 +176,7 @@ def test_unsubscribe_stream_equals_batch(spark, request, scratch, folder):
         source = jobs.stream_source(spark, str(src), "unsubscribe_requests", max_files_per_trigger=1)
         jobs.start_unsubscribe_stream(spark, source, queue, recorded, paths).awaitTermination()
     cols = ["requestId", "token", "statusCode", "outcome", "unsubscribedAt"]
-    batch = us.decide_requests(us.parse_requests(read_table(spark, tables, "unsubscribe_requests")), queue, recorded, as_timestamp(DEFAULT_AS_OF))
+    batch = us.decide_requests(us.parse_requests(read_table(spark, tables, "unsubscribe_requests")), queue, recorded, as_timestamp(None))
     assert rows(streams.outcomes_of(spark, paths.outcomes), cols) == rows(batch, cols)
     appended = spark.read.parquet(paths.unsubscribes)
     assert appended.count() == appended.select("messageId").distinct().count() == batch.filter("statusCode = 200").count()
@@ -234,10 +233,10 @@ def test_status_stream_many_batches_is_stable(spark, small, scratch):
         seen = part if seen is None else seen.unionByName(part)
         touched = part.select("resendEmailId").distinct()
         winners = ss.winning_event_per_email(seen.join(touched, "resendEmailId", "left_semi"))
-        cand = ss.sync_candidates(state.join(touched, "resendEmailId", "left_semi"), as_timestamp(DEFAULT_AS_OF))
+        cand = ss.sync_candidates(state.join(touched, "resendEmailId", "left_semi"), as_timestamp(None))
         changes = ss.filter_changed_statuses(ss.join_queue_winners(cand, winners))
         # The test tables are tiny, so each state is collected to keep the plans short.
-        state = spark.createDataFrame(ss.apply_status_changes(state, changes, as_timestamp(DEFAULT_AS_OF)).collect(), queue.schema)
+        state = spark.createDataFrame(ss.apply_status_changes(state, changes, as_timestamp(None)).collect(), queue.schema)
     cols = ["id", "statusId", "lastEmailSentAt", "updatedAt"]
     assert rows(final, cols) == rows(state, cols)
 
@@ -250,13 +249,13 @@ def test_webhook_outcome_counts_equal_batch_across_batches(spark, odd, scratch):
     for i, chunk in enumerate(split_table(odd, "webhook_deliveries", 3, sort_by="deliveryId")):
         add_files(src, [chunk], i)
         source = jobs.stream_source(spark, str(src), "webhook_deliveries", max_files_per_trigger=1)
-        decided = wh.webhook_intake(spark, source, archive_signing())
+        decided = wh.webhook_intake(spark, source, configured_signing())
         jobs.start_window_counts(
             spark, decided, "receivedAt", "1 minute", [F.col("statusCode")], str(run / "cp"), str(run / "out")
         ).awaitTermination()
     got = batches.latest_per_key(spark.read.parquet(str(run / "out")), ["windowStart", "statusCode"])
     got = collections.Counter((normalize(r.windowStart), r.statusCode, r.n) for r in got.collect())
-    batch = wh.webhook_intake(spark, read_table(spark, odd, "webhook_deliveries"), archive_signing())
+    batch = wh.webhook_intake(spark, read_table(spark, odd, "webhook_deliveries"), configured_signing())
     exp = batch.groupBy(F.window("receivedAt", "1 minute").start.alias("w"), "statusCode").count()
     exp = collections.Counter((normalize(r.w), r.statusCode, r["count"]) for r in exp.collect())
     assert got == exp

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from mailrill.functions.signing import hmac_sha256, padded_keys, signing_key
 from mailrill.plans import webhooks
+from mailrill.policy import configured_signing
 from tests import model
 from tests.conftest import normalize
 
-SECRET = webhooks.ARCHIVE_SECRET
+SECRET = configured_signing().secret
 
 
 def _deliveries(tables):
