@@ -27,7 +27,7 @@ from mailrill.llm.token_files import read_token_files, write_token_files
 from mailrill.llm.tokens import tokenizer_file
 from mailrill.llm.toxicity import learn_toxicity, score_toxicity
 from mailrill.llm.unigram_counts import count_tokens, read_pieces
-from mailrill.llm.word_encoding import decode_ids, encode_by_word
+from mailrill.llm.word_encoding import TokenBytes, encode_by_word
 from mailrill.session import configure, new_run_dir
 from mailrill.sources.tables import table_path
 
@@ -96,21 +96,21 @@ def exact_copies(spark: SparkSession, tables: str) -> DataFrame:
 def word_encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Encodes the corpus with each distinct word encoded once, decodes it again, and reports digests of both."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    decoded = decode_ids(encode_by_word(documents(spark, tables), ranks), ranks)
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [np.frombuffer(b, "<u4").tolist() for b in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0), pa.array([len(i) for i in ids], pa.int64()),
-                    pa.array([hashlib.sha256(",".join(map(str, i)).encode()).hexdigest() for i in ids]),
-                    pa.array([hashlib.sha256(b).hexdigest() for b in batch.column(2).to_pylist()]),
-                ],
-                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-            )
-
-    return decoded.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    tokens = TokenBytes(ranks)
+
+    def digest(doc_ids: list[int | None], encoded: list[bytes]) -> pa.RecordBatch:
+        listed = [",".join(map(str, np.frombuffer(b, "<u4").tolist())) for b in encoded]
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array(doc_ids, pa.int64()), pa.array([len(b) // 4 for b in encoded], pa.int64()),
+                pa.array([hashlib.sha256(ids.encode()).hexdigest() for ids in listed]),
+                pa.array([hashlib.sha256(tokens.decode(b)).hexdigest() for b in encoded]),
+            ],
+            ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
+        )
+
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return encode_by_word(documents(spark, tables), ranks, digest, schema)
 
 
 def secret_spans_by_document(spark: SparkSession, tables: str) -> DataFrame:

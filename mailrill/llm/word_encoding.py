@@ -11,7 +11,7 @@ corpus still reaches the shuffle only once for each block.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,11 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 BLOCK_TEXTS = 2500
+#: Texts that are put together at a time, and words whose ids a task remembers.
+OUTPUT_TEXTS = 250
+KNOWN_WORDS = 300_000
+
+IDS = "doc_id long, ids binary"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -71,11 +76,22 @@ def _blocks(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[tuple]:
             yield key, part.column(0), by_group, [place[t] for t in texts]
 
 
-def encode_by_word(docs: DataFrame, ranks_path: str) -> DataFrame:
+def _with_ids(doc_ids: list[int | None], ids: list[bytes]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+
+
+def encode_by_word(
+    docs: DataFrame, ranks_path: str, finish: Callable[[list[int | None], list[bytes]], pa.RecordBatch] = _with_ids, schema: str = IDS
+) -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian unsigned 32-bit integers) for every text.
 
     Special tokens in a text are ordinary text. A null or empty text has no
-    ids; repeated rows are encoded like any other.
+    ids; repeated rows are encoded like any other. ``docs`` is read twice and
+    must give the same rows in the same order, as files do.
+
+    ``finish`` makes rows of ``schema`` from some texts' ids and ids alone. It
+    runs where texts are put together: each further Python step of Spark's would
+    be another process for every core.
     """
     spark = docs.sparkSession
     groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -102,6 +118,8 @@ def encode_by_word(docs: DataFrame, ranks_path: str) -> DataFrame:
         for batch in batches:
             packed = []
             for words in map(_unpack, batch.column(2).to_pylist()):
+                if len(known) > KNOWN_WORDS:
+                    known.clear()
                 for w in words:
                     if w not in known:
                         known[w] = np.array(tokenizer.encode_ordinary(w.decode()), "<u4").tobytes()
@@ -124,8 +142,8 @@ def encode_by_word(docs: DataFrame, ranks_path: str) -> DataFrame:
 
     def reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, last_group, ids = None, -1, []
+        doc_ids, encoded = [], []
         for batch in batches:
-            doc_ids, encoded = [], []
             for key, group, doc_id, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if key != block:
                     block, last_group, ids = key, -1, []
@@ -133,27 +151,44 @@ def encode_by_word(docs: DataFrame, ranks_path: str) -> DataFrame:
                     if group != last_group:  # blocks with the same words have the same lists
                         ids += _unpack(data)
                     last_group = group
-                else:
-                    places = np.frombuffer(zstandard.decompress(data), "<u4").tolist()
-                    doc_ids.append(doc_id)
-                    encoded.append(b"".join([ids[p] for p in places]))
-            yield pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), pa.array(encoded, pa.binary())], ["doc_id", "ids"])
+                    continue
+                places = np.frombuffer(zstandard.decompress(data), "<u4").tolist()
+                doc_ids.append(doc_id)
+                encoded.append(b"".join([ids[p] for p in places]))
+                if len(doc_ids) == OUTPUT_TEXTS:
+                    yield finish(doc_ids, encoded)
+                    doc_ids, encoded = [], []
+        if doc_ids:
+            yield finish(doc_ids, encoded)
 
     packed = "block long, word_group int, doc_id long, data binary"
     words = rows.mapInArrow(list_words, "block long, word_group int, words binary")
     encoded = words.repartition("word_group").mapInArrow(encode, packed)
     together = encoded.unionByName(rows.mapInArrow(place_words, packed))
     ordered = together.repartition("block").sortWithinPartitions("block", "word_group")
-    return ordered.mapInArrow(reassemble, "doc_id long, ids binary")
+    return ordered.mapInArrow(reassemble, schema)
+
+
+class TokenBytes:
+    """The bytes of token ids, from a table that is read when first needed."""
+
+    def __init__(self, ranks_path: str):
+        self._path = ranks_path
+        self._table: dict[int, bytes] = {}
+
+    def decode(self, ids: bytes) -> bytes:
+        if not self._table:
+            self._table = {rank: token for token, rank in read_ranks(self._path).items()}
+        return b"".join([self._table[i] for i in np.frombuffer(ids, "<u4").tolist()])
 
 
 def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """``encoded`` (doc_id, ids) with ``bytes``: the token bytes of all ids in a row."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = {rank: token for token, rank in read_ranks(ranks_path).items()}
+        tokens = TokenBytes(ranks_path)
         for batch in batches:
-            texts = [b"".join([table[i] for i in np.frombuffer(b, "<u4").tolist()]) for b in batch.column(1).to_pylist()]
+            texts = [tokens.decode(b) for b in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], ["doc_id", "ids", "bytes"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids binary, bytes binary")
