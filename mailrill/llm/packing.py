@@ -30,16 +30,19 @@ def packing_plan(histogram: dict[int, int], size: int) -> list[tuple[tuple[int,
     """Packing patterns for ``histogram`` (length -> number of pieces), as (lengths, number of sequences).
 
     Longest lengths first; each goes to the pattern with the fewest tokens if
-    it fits there, and opens a new one otherwise. A pattern with more sequences
-    than there are pieces left is split, so every piece gets one place.
+    it fits there. Otherwise it opens a new one, which takes as many pieces of
+    that length as fit, and another one for those left over. A pattern with more
+    sequences than there are pieces left is split, so every piece gets one place.
     """
     patterns: list[tuple[int, tuple[int, ...], int]] = []  # (tokens, lengths, sequences), fewest tokens first
     for length in sorted(histogram, reverse=True):
         left = histogram[length]
         while left:
             if not patterns or patterns[0][0] + length > size:
-                insort(patterns, (length, (length,), left))
-                break
+                together = min(left, size // length)
+                insort(patterns, (together * length, (length,) * together, left // together))
+                left %= together
+                continue
             tokens, lengths, count = patterns.pop(0)
             used = min(count, left)
             if count > used:

@@ -84,6 +84,13 @@ def test_packing_plan_uses_up_the_histogram():
     assert max(sum(lengths) for lengths, _ in plan) <= 100
 
 
+@pytest.mark.parametrize("histogram", [{100: 1000}, {30: 5000, 31: 77, 2: 9}, {2048: 3, 2000: 50, 47: 60, 1: 10}, {700: 1000, 600: 1000}])
+def test_packing_plan_leaves_few_sequences_unfilled(histogram):
+    sequences = sum(count for _, count in packing_plan(histogram, 2048))
+    fullest = max(-(-sum(n * count for n, count in histogram.items()) // 2048), -(-sum(c for n, c in histogram.items() if n > 512) // 3))
+    assert sequences <= 1.02 * fullest + 1
+
+
 def test_word_encoding_is_tiktoken_s_and_decodes_to_the_text(make_docs):
     import tiktoken
 
