@@ -119,7 +119,7 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = count[column] > 1
     owner, column = owner[shared], np.unique(column[shared], return_inverse=True)[1]
-    common = np.zeros((len(sets), len(sets)), np.float32)
+    common = np.zeros((len(sets), len(sets)))  # 64 bits, as very long texts share more than smaller floats can count
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
     for first in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):

@@ -78,7 +78,8 @@ def _spans(text: str | None) -> Iterator[tuple[int | None, int, int]]:
         elif end > seen[span]:
             again.append((max(start, seen[span]), end))  # the first place stays whole
     for start, end in _merged(again):
-        yield None, start, end
+        if end - start >= MIN_SPAN_WORDS:  # less is the end of an overlap, such as one word said twice
+            yield None, start, end
 
 
 def _merged(stretches: list[tuple[int, int]]) -> list[tuple[int, int]]:

@@ -12,6 +12,10 @@ from collections.abc import Iterator
 _WORD_BREAK = re.compile(r"(?<=\S) (?=\S)")
 
 
+#: Longer stretches without a space are not worth remembering.
+MAX_WORD_LENGTH = 64
+
+
 def _byte_characters() -> dict[int, int]:
     """The character that byte-level vocabularies write for each byte: itself if visible, else one from 256 on."""
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -29,8 +33,9 @@ class TextEncoder:
 
     Byte-level BPE never merges across pre-tokens, so a text's ids are those
     of its words in a row. Words seen before come from a memory of about
-    ``max_words`` entries, which starts afresh when full; that changes the
-    speed, never the ids. Special-token strings inside a text are ordinary
+    ``max_words`` entries, which starts afresh when full, and which forgets
+    what is longer than words are, such as a paragraph in a language without
+    spaces; that changes the speed, never the ids. Special-token strings inside a text are ordinary
     text.
     """
 
@@ -92,6 +97,9 @@ class TextEncoder:
                 self._learn(new)
             for words in split:
                 yield b"".join(map(known.__getitem__, words))
+            for w in new:
+                if len(w) > MAX_WORD_LENGTH:
+                    known.pop(w, None)
 
 
 _encoders: dict[str, TextEncoder] = {}

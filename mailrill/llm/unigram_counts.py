@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailrill.llm.tokens import MAX_WORD_LENGTH
+
 #: What an unknown character scores below the vocabulary's lowest score.
 UNKNOWN_PENALTY = 10.0
 
@@ -68,11 +70,14 @@ class PieceCounter:
         total, known = 0, self._known
         written = text.replace("▁", " ")
         for word in written.removeprefix(" ").split(" "):
-            if word not in known:
+            count = known.get(word)
+            if count is None:
+                count = self._count_word("▁" + word)
                 if len(known) > 400_000:
                     known.clear()
-                known[word] = self._count_word("▁" + word)
-            total += known[word]
+                if len(word) <= MAX_WORD_LENGTH:
+                    known[word] = count
+            total += count
         return total
 
 
