@@ -135,3 +135,43 @@ def volume_drops(events: DataFrame, as_of: Column, weeks: int = 4) -> DataFrame:
     )
     drop = (F.col("known") == weeks) & (F.col("hour") < as_of) & (F.col("events") < F.col("expected") / 2)
     return compared.filter(drop).select("hour", "events", "expected")
+
+
+def best_hours(queue: DataFrame, events: DataFrame) -> DataFrame:
+    """The UTC hour in which each user first opens most emails: userId, bestHour, emails.
+
+    Of equal hours the one in which all users together open more, then the
+    lowest. Users who opened nothing get the best hour of all.
+    """
+    opened = engaged_events(events).groupBy("resendEmailId").agg(F.hour(F.min("webhookReceivedAt")).alias("hour"))
+    emails = user_emails(queue).select("userId", "resendEmailId").distinct().join(opened, "resendEmailId")
+    counts = emails.groupBy("userId", "hour").agg(F.count(F.lit(1)).alias("emails"))
+    overall = counts.groupBy("hour").agg(F.sum("emails").alias("all"))  # 24 rows at most
+    ranked = counts.join(F.broadcast(overall), "hour")
+    own = ranked.groupBy("userId").agg(F.max(F.struct("emails", "all", -F.col("hour"), "hour")).alias("best"))
+    usual = overall.agg(F.max(F.struct("all", -F.col("hour"), "hour"))["hour"]).first()[0]
+    users = queue.filter("userId IS NOT NULL").select("userId").distinct().join(own, "userId", "left")
+    return users.select(
+        "userId", F.coalesce("best.hour", F.lit(usual)).cast("int").alias("bestHour"), F.coalesce("best.emails", F.lit(0)).alias("emails")
+    )
+
+
+def subject_lines(queue: DataFrame, events: DataFrame) -> DataFrame:
+    """The open rate of each subject line against the rest of its category, with the z-score of the difference.
+
+    Columns: categoryId, subject, emails, opened, openRate, others,
+    otherOpenRate, zScore. A missing category or subject is a value of its own.
+    """
+    opened = engaged_events(events).select("resendEmailId", F.lit(True).alias("opened")).distinct()
+    emails = queue.filter("resendEmailId IS NOT NULL").join(opened, "resendEmailId", "left")
+    lines = emails.groupBy("categoryId", "subject").agg(F.count(F.lit(1)).alias("emails"), F.count("opened").alias("opened"))
+    totals = lines.groupBy(F.col("categoryId").alias("_category")).agg(F.sum("emails").alias("_emails"), F.sum("opened").alias("_opened"))
+    compared = lines.join(totals, F.col("categoryId").eqNullSafe(F.col("_category"))).withColumn("others", F.col("_emails") - F.col("emails"))
+    compared = compared.withColumns({
+        "openRate": F.col("opened") / F.col("emails"),
+        "otherOpenRate": F.when(F.col("others") > 0, F.try_divide(F.col("_opened") - F.col("opened"), "others")),
+        "_share": F.col("_opened") / F.col("_emails"),
+    })
+    deviation = F.sqrt(F.col("_share") * (1 - F.col("_share")) * (1 / F.col("emails") + F.try_divide(F.lit(1), "others")))
+    score = F.when(deviation > 0, F.try_divide(F.col("openRate") - F.col("otherOpenRate"), deviation))
+    return compared.select("categoryId", "subject", "emails", "opened", "openRate", "others", "otherOpenRate", score.alias("zScore"))

@@ -42,6 +42,16 @@ def bonus_engagement_lift(spark: SparkSession, tables: str, as_of=None, policy:
     return en.bonus_lift(*inputs, as_timestamp(as_of), policy)
 
 
+def best_send_hour(spark: SparkSession, tables: str) -> DataFrame:
+    """The hour of day at which each user tends to open emails."""
+    return en.best_hours(*_tables(spark, tables, "email_queue", "email_events"))
+
+
+def subject_line_test(spark: SparkSession, tables: str) -> DataFrame:
+    """Open rates of subject lines against the rest of their category, and whether chance explains the gap."""
+    return en.subject_lines(*_tables(spark, tables, "email_queue", "email_events"))
+
+
 def event_volume_drops(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
     """Hours with less than half of the events that are usual for their hour of the week."""
     (events,) = _tables(spark, tables, "email_events")

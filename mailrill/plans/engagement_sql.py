@@ -95,3 +95,44 @@ SELECT "userId", "lastEngagedAt" FROM lasts
 WHERE "lastEngagedAt" < {AS_OF} - INTERVAL 60 DAY
   AND "userId" NOT IN (SELECT "userId" FROM reactivation_campaign) AND "userId" NOT IN (SELECT "userId" FROM suppressed)
 """
+
+BEST_SEND_HOUR_SQL = """
+WITH opened AS (
+  SELECT "resendEmailId", CAST(extract('hour' FROM min("webhookReceivedAt")) AS INTEGER) AS hour
+  FROM email_events WHERE "statusId" IN (8, 9) GROUP BY 1
+), emails AS (
+  SELECT DISTINCT q."userId", q."resendEmailId", o.hour
+  FROM email_queue q JOIN opened o ON o."resendEmailId" = q."resendEmailId" WHERE q."userId" IS NOT NULL
+), overall AS (
+  SELECT hour, count(*) AS total, row_number() OVER (ORDER BY count(*) DESC, hour) AS place FROM emails GROUP BY 1
+), counts AS (
+  SELECT "userId", hour, count(*) AS emails FROM emails GROUP BY 1, 2
+), ranked AS (
+  SELECT c.*, row_number() OVER (PARTITION BY "userId" ORDER BY c.emails DESC, o.total DESC, c.hour) AS place
+  FROM counts c JOIN overall o ON o.hour = c.hour
+)
+SELECT u."userId", coalesce(r.hour, (SELECT hour FROM overall WHERE place = 1)) AS "bestHour", coalesce(r.emails, 0) AS emails
+FROM (SELECT DISTINCT "userId" FROM email_queue WHERE "userId" IS NOT NULL) u
+LEFT JOIN ranked r ON r."userId" = u."userId" AND r.place = 1
+"""
+
+SUBJECT_LINE_TEST_SQL = """
+WITH emails AS (
+  SELECT "categoryId", subject,
+         "resendEmailId" IN (SELECT "resendEmailId" FROM email_events WHERE "statusId" IN (8, 9)) AS opened
+  FROM email_queue WHERE "resendEmailId" IS NOT NULL
+), lines AS (
+  SELECT "categoryId", subject, count(*) AS emails, count(*) FILTER (opened) AS opened FROM emails GROUP BY 1, 2
+), compared AS (
+  SELECT *, sum(emails) OVER (PARTITION BY "categoryId") AS total, sum(opened) OVER (PARTITION BY "categoryId") AS total_opened FROM lines
+), rates AS (
+  SELECT *, opened / CAST(emails AS DOUBLE) AS rate, CAST(total - emails AS BIGINT) AS others,
+         CASE WHEN total > emails THEN CAST(total_opened - opened AS DOUBLE) / CAST(total - emails AS DOUBLE) END AS other_rate,
+         CAST(total_opened AS DOUBLE) / CAST(total AS DOUBLE) AS p
+  FROM compared
+)
+SELECT "categoryId", subject, emails, opened, rate AS "openRate", others, other_rate AS "otherOpenRate",
+       CASE WHEN others > 0 AND p > 0 AND p < 1
+            THEN (rate - other_rate) / sqrt(p * (1 - p) * (1 / CAST(emails AS DOUBLE) + 1 / CAST(others AS DOUBLE))) END AS "zScore"
+FROM rates
+"""

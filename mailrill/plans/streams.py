@@ -95,6 +95,15 @@ def live_unsubscribes_stream(spark: SparkSession, tables: str) -> DataFrame:
     return jobs.live_outcomes(spark, paths).select("requestId", "token", "statusCode", "outcome", "unsubscribedAt")
 
 
+def undelivered_alerts_stream(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
+    """Emails that had neither arrived nor bounced an hour after they were sent, watched while events stream in."""
+    configure(spark)
+    run = new_run_dir(spark, "undelivered_alerts")
+    source = jobs.stream_source(spark, table_path(tables, "email_events"), "email_events")
+    jobs.start_delivery_watch(spark, source, f"{run}/checkpoint", f"{run}/times").awaitTermination()
+    return jobs.undelivered_alerts(spark, f"{run}/times", as_of)
+
+
 def hourly_event_counts_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Streaming counts per event hour and status; late rows are counted."""
     configure(spark)

@@ -120,6 +120,13 @@ LIVE_UNSUBSCRIBES = T.StructType([
     T.StructField("token", T.StringType()),
 ])
 
+# When each email was sent, and when it first arrived or failed for good.
+DELIVERY_TIMES = T.StructType([
+    T.StructField("resendEmailId", T.StringType()),
+    T.StructField("sentAt", T.TimestampType()),
+    T.StructField("resolvedAt", T.TimestampType()),
+])
+
 TABLES = {
     "email_status": EMAIL_STATUS,
     "email_queue": EMAIL_QUEUE,

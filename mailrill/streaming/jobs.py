@@ -30,14 +30,19 @@ from mailrill.operators import status_sync as ss
 from mailrill.operators import unsubscribe as us
 from mailrill.operators import webhooks as wh
 from mailrill.operators.util import next_id, with_sequential_ids
-from mailrill.policy import DEFAULT_POLICY, Policy, SigningConfig
-from mailrill.schemas import EMAIL_EVENTS, LIVE_UNSUBSCRIBES, PARSED_REQUESTS, TABLES, UNSUBSCRIBE_OUTCOMES, UNSUBSCRIBES
+from mailrill.policy import BOUNCED, CLICKED, COMPLAINED, DEFAULT_POLICY, DELIVERED, OPENED, SENT, Policy, SigningConfig
+from mailrill.schemas import (
+    DELIVERY_TIMES, EMAIL_EVENTS, LIVE_UNSUBSCRIBES, PARSED_REQUESTS, TABLES, UNSUBSCRIBE_OUTCOMES, UNSUBSCRIBES,
+)
 from mailrill.session import configure
 from mailrill.sources.batches import (
     BATCH, committed_batches, finish_batch, finished_batches, is_finished, latest_per_key, read_batch, read_finished,
     state_batches, write_batch, write_state,
 )
 
+#: Statuses that settle whether an email arrived.
+RESOLVED_STATUSES = (DELIVERED, COMPLAINED, BOUNCED, CLICKED, OPENED)
+
 LOG_COLUMNS = [f.name for f in EMAIL_EVENTS.fields]
 
 # Rows of the queue that a status stream changed, newest per id wins.
@@ -294,6 +299,43 @@ def start_window_counts(
     return writer.start()
 
 
+def start_delivery_watch(
+    spark: SparkSession, log_rows: DataFrame, checkpoint: str, times: str, available_now: bool = True
+) -> StreamingQuery:
+    """Keeps when each email was sent and when it first arrived, bounced or drew a reaction.
+
+    Both are minima over the email's events, kept in checkpointed state without
+    a watermark: an outcome that reaches the log days late still counts. Each
+    batch writes the emails that it touched; :func:`undelivered_alerts` reads them.
+    """
+    configure(spark)
+
+    def first(*statuses: int) -> Column:
+        return F.min(F.when(F.col("statusId").isin(*statuses), F.col("webhookReceivedAt")))
+
+    watched = log_rows.filter(F.col("statusId").isin(SENT, *RESOLVED_STATUSES)).groupBy("resendEmailId").agg(
+        first(SENT).alias("sentAt"), first(*RESOLVED_STATUSES).alias("resolvedAt")
+    )
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        write_state(batch, times, DELIVERY_TIMES, ["resendEmailId"], batch_id)
+
+    writer = watched.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def undelivered_alerts(spark: SparkSession, times: str, as_of=None, minutes: int = 60) -> DataFrame:
+    """Emails sent at least ``minutes`` before ``as_of`` that had no outcome in time: resendEmailId, sentAt, resolvedAt.
+
+    An alert appears when the time is up, gets its ``resolvedAt`` from a late
+    outcome, and goes when an outcome turns out to have happened in time.
+    """
+    due = F.col("sentAt") + F.make_interval(mins=F.lit(minutes))
+    late = F.col("resolvedAt").isNull() | (F.col("resolvedAt") > due)
+    return _newest(spark, times, DELIVERY_TIMES, "resendEmailId").filter((due <= as_timestamp(as_of)) & late)
+
+
 @dataclass(frozen=True)
 class StatusStreamPaths:
     checkpoint: str

@@ -24,6 +24,8 @@ CASES = [
     (engagement.send_frequency_fatigue, sql.SEND_FREQUENCY_SQL),
     (engagement.bonus_engagement_lift, sql.BONUS_LIFT_SQL),
     (engagement.event_volume_drops, sql.VOLUME_DROPS_SQL),
+    (engagement.best_send_hour, sql.BEST_SEND_HOUR_SQL),
+    (engagement.subject_line_test, sql.SUBJECT_LINE_TEST_SQL),
     (engagement.enroll_at_risk_users, sql.AT_RISK_USERS_SQL),
 ]
 
