@@ -14,6 +14,9 @@ group (one category may hold a third of all rows) into a single task, and
    that a value shared by most rows of a group is still one row. The one whose
    ranks include k - below is the answer.
 
+What a pass finds out about the groups is written once. Up to ``BROADCAST_GROUPS``
+groups, it is sent to the values, which are then never shuffled by group.
+
 A bracket that missed its rank (which the sketch's guarantee rules out, but a
 correct result must not depend on it) is recomputed for that group over the
 full range.
@@ -27,8 +30,15 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailrill.operators.util import broadcast_if_small
+from mailrill.session import new_run_dir
+from mailrill.sources.sinks import write_parquet
+
 DEFAULT_ACCURACY = 100_000
 
+#: A group's brackets take some hundred bytes.
+BROADCAST_GROUPS = 100_000
+
 
 def _bracket_fractions(q: float, accuracy: int) -> tuple[float | None, float | None]:
     margin = 3.0 / accuracy
@@ -52,6 +62,11 @@ def nearest_rank_percentiles(
     keys = list(keys)
     names = list(percentiles)
     vals = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    spark, folder = df.sparkSession, new_run_dir(df.sparkSession, "percentiles")
+
+    def stored(groups: DataFrame, name: str) -> DataFrame:
+        return broadcast_if_small(spark.read.parquet(write_parquet(groups, f"{folder}/{name}")), BROADCAST_GROUPS)
+
     # Group keys are compared null-safely by carrying them in one struct.
     vals = vals.select(F.struct(*keys).alias("_g"), "_v")
 
@@ -64,7 +79,7 @@ def nearest_rank_percentiles(
     aggs = [F.count(F.lit(1)).alias("_n")]
     if approx_points:
         aggs.append(F.percentile_approx("_v", approx_points, accuracy).alias("_approx"))
-    stats = vals.groupBy("_g").agg(*aggs)
+    stats = stored(vals.groupBy("_g").agg(*aggs), "groups")
 
     point_index = {p: i for i, p in enumerate(approx_points)}
     bracket_cols = []
@@ -78,7 +93,7 @@ def nearest_rank_percentiles(
     # Second pass: values below and inside each bracket. A bracket that does
     # not contain its rank (the sketch's guarantee rules this out, but the
     # result must not depend on it) is widened to the whole group.
-    joined = vals.join(brackets.select("_g", "_b"), "_g", "inner")
+    joined = vals.join(brackets.select("_g", "_b"), "_g", "inner")  # keeps the broadcast of ``stats``
     per_bracket = joined.select(
         "_g",
         F.explode(
@@ -108,6 +123,7 @@ def nearest_rank_percentiles(
             F.when(holds, F.col("below")).otherwise(F.lit(0)).alias("below"),
         ).alias("b"),
     ).groupBy("_g").agg(F.collect_list("b").alias("_b"))
+    repaired = stored(repaired, "brackets")
 
     # Third pass: rank only the values inside the (repaired) brackets.
     inside = vals.join(repaired, "_g", "inner").select(

@@ -120,3 +120,20 @@ def test_percentiles_repair_a_bracket_that_misses(spark, monkeypatch):
         values = sorted(v for k, v in rows if k == g)
         assert got[g].p50 == values[quantiles.nearest_rank_index(0.5, len(values)) - 1]
         assert got[g].p10 == values[quantiles.nearest_rank_index(0.1, len(values)) - 1]
+
+
+@pytest.mark.parametrize("broadcast_groups", [100_000, 0])
+def test_percentiles_shuffle_no_values_of_few_groups(spark, small, monkeypatch, broadcast_groups):
+    from mailrill.operators import quantiles
+
+    monkeypatch.setattr(quantiles, "BROADCAST_GROUPS", broadcast_groups)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        report = reports.event_ingest_latency(spark, small)
+        plan = report._jdf.queryExecution().sparkPlan().toString()
+        assert_same_rows(report, sql.EVENT_INGEST_LATENCY_SQL, small)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # The values meet their groups in an inner join; results are then joined group by group.
+    joins = [line for line in plan.split("\n") if "Join [_g" in line and "Inner" in line]
+    assert joins and all(("BroadcastHashJoin" in line) == (broadcast_groups > 0) for line in joins)
