@@ -18,8 +18,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Labelled documents that the model learns from, chosen by a hash of their id.
@@ -207,23 +208,26 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_documents: int = S
     return ToxicityModel(stems, w[:-1].reshape(width, len(LEVELS)), float(w[-1]))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, higher: more likely toxic) for every row of ``docs``.
+def toxicity_of(text: Column, model: ToxicityModel) -> Column:
+    """The score of a text, from 0 to 1; higher means more likely toxic.
 
-    Reads the text alone. A null or empty text gets the score of a text in
-    which no voter fires.
+    A null or empty text gets the score of one in which no voter fires.
     """
+    gained = np.cumsum(model.weights, axis=1)
+    reach = [sum(n >= level for level in LEVELS) - 1 for n in range(LEVELS[-1] + 1)]
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.pandas_udf("double")
+    def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         voters = _Voters(model.stems)
-        gained = np.cumsum(model.weights, axis=1)
-        reach = [sum(n >= level for level in LEVELS) - 1 for n in range(LEVELS[-1] + 1)]
-        for batch in batches:
+        for texts in batches:
             odds = [
-                model.intercept + sum(gained[k, reach[min(n, LEVELS[-1])]] for k, n in voters.count(text).items())
-                for text in batch.column(1).to_pylist()
+                model.intercept + sum(gained[k, reach[min(n, LEVELS[-1])]] for k, n in voters.count(t).items()) for t in texts
             ]
-            scores = 1 / (1 + np.exp(-np.clip(np.array(odds, float), -30, 30)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], ["doc_id", "score"])
+            yield pd.Series(1 / (1 + np.exp(-np.clip(np.array(odds, float), -30, 30))))
+
+    return scores(text)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``doc_id`` and ``score`` (see :func:`toxicity_of`) for every row of ``docs``, repeated ones too. Reads the text alone."""
+    return docs.select(F.col("doc_id").cast("long"), toxicity_of(F.col("text"), model).alias("score"))
