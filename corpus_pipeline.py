@@ -18,7 +18,7 @@ from mailrill.llm.packing import pack_documents
 from mailrill.llm.queries import PACKING_END_ID, documents, held_out
 from mailrill.llm.secret_scan import redact_secrets
 from mailrill.llm.tokens import tokenizer_file
-from mailrill.llm.toxicity import learn_toxicity, score_toxicity
+from mailrill.llm.toxicity import learn_toxicity, toxicity_of
 from mailrill.session import configure, new_run_dir
 from mailrill.sources.tables import table_path
 
@@ -48,11 +48,9 @@ def _one_of_each(numbered: DataFrame, groups: DataFrame, best: Column) -> DataFr
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that are more likely clean than toxic."""
+    """Documents that are more likely clean than toxic, those without text among them."""
     labels = configure(spark).read.parquet(table_path(tables, "labels")).filter(~held_out(F.col("doc_id")))
-    rows = _numbered(docs)
-    scores = score_toxicity(_by_row(rows), learn_toxicity(docs, labels))
-    return _only(rows, scores.filter("score < 0.5").withColumnRenamed("doc_id", "_row"))
+    return docs.filter(toxicity_of(F.col("text"), learn_toxicity(docs, labels)) < 0.5)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -70,13 +68,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 
 
 def redact(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """All documents, with a mark in place of each secret and ``n_chars`` to match."""
+    """All documents, with a mark in place of each secret and ``n_chars`` to match; those without text stay as they are."""
     redacted = redact_secrets(docs)
     return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The pieces of all documents, placed in sequences of 2,048 tokens."""
+    """The pieces of all documents, placed in sequences of 2,048 tokens; one without text is a piece of one token."""
     return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), PACKING_END_ID, size=2048)
 
 
