@@ -60,9 +60,28 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+_run_dirs: list[str] = []
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run has used, for one run of ``job``."""
-    return f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+    path = f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+    _run_dirs.append(path)
+    return path
+
+
+def delete_run_dirs(spark: SparkSession) -> int:
+    """Deletes the run folders that this process made so far, and returns their number.
+
+    Call it when the results of all jobs are stored elsewhere or no longer
+    needed: DataFrames that the jobs returned read from these folders.
+    """
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    deleted = 0
+    while _run_dirs:
+        path = hadoop.Path(_run_dirs.pop())
+        deleted += path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return deleted
 
 
 def local_session(app: str = "mailrill", cores: int | None = None) -> SparkSession:

@@ -47,3 +47,18 @@ def test_stamp_audit_times(spark):
     df = spark.createDataFrame([(1,)], "id int")
     r = stamp_audit_times(df, as_timestamp("2025-09-01T00:00:00Z")).collect()[0]
     assert r.createdAt == r.updatedAt and r.createdAt.year == 2025
+
+
+def test_only_own_run_folders_are_deleted(spark, small, monkeypatch):
+    import os
+
+    from mailrill import session
+    from mailrill.plans import ingest
+
+    monkeypatch.setattr(session, "_run_dirs", [])
+    kept = f"{session.work_root(spark)}/quarantine/of-another-process"
+    spark.range(1).write.parquet(kept)
+    rows = ingest.quarantine_messages(spark, small)
+    assert rows.count() > 0 and session.delete_run_dirs(spark) == 1
+    assert os.path.exists(kept) and not any(os.path.exists(f) for f in (p.removeprefix("file:").removeprefix("//") for p in rows.inputFiles()))
+    assert session.delete_run_dirs(spark) == 0
