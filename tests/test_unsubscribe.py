@@ -162,3 +162,20 @@ def test_token_checks_and_first_requests(spark, tables, monkeypatch, broadcast_r
 def test_queue_is_cut_to_requested_ids_before_any_shuffle(spark, small):
     plan = unsubscribe.unsubscribe_token_checks(spark, small)._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("BroadcastHashJoin [_k") == 2 and plan.count("LeftSemi") == 2
+
+
+@pytest.mark.parametrize(
+    "query", [unsubscribe.unsubscribe_token_checks, unsubscribe.first_request_per_message, unsubscribe.unsubscribe_outcome_report]
+)
+def test_bodies_are_parsed_once(spark, small, monkeypatch, query):
+    parsed = []
+
+    def parse(requests, original=us.parse_requests):
+        parsed.append(original(requests))
+        return parsed[-1]
+
+    monkeypatch.setattr(us, "parse_requests", parse)
+    plan = query(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(parsed) == 1 and "parseJson" not in plan
+    # The strict parse tries a body three times: as it is, in a list and in an object.
+    assert parsed[0]._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 3
