@@ -35,7 +35,7 @@ def ingest_email_events_stream(spark: SparkSession, tables: str, as_of=None) ->
     paths = ingest_stream_paths(new_run_dir(spark, "ingest_stream"))
     source = jobs.stream_source(spark, table_path(tables, "event_messages"), "event_messages")
     query = jobs.start_ingest_stream(
-        spark, source, read_table(spark, tables, "email_status"), paths,
+        spark, source, lambda: read_table(spark, tables, "email_status"), paths,
         archived_log=read_table(spark, tables, "email_events"), as_of=as_of,
     )
     query.awaitTermination()
@@ -70,7 +70,7 @@ def process_unsubscribes_stream(spark: SparkSession, tables: str, as_of=None) ->
     paths = unsubscribe_stream_paths(new_run_dir(spark, "unsubscribe_stream"))
     source = jobs.stream_source(spark, table_path(tables, "unsubscribe_requests"), "unsubscribe_requests")
     query = jobs.start_unsubscribe_stream(
-        spark, source, read_table(spark, tables, "email_queue"), read_table(spark, tables, "unsubscribes"),
+        spark, source, lambda: read_table(spark, tables, "email_queue"), lambda: read_table(spark, tables, "unsubscribes"),
         paths, as_of,
     )
     query.awaitTermination()
@@ -138,7 +138,7 @@ def stream_status_sync(spark: SparkSession, tables: str, as_of=None, policy: Pol
     paths = jobs.StatusStreamPaths(f"{run}/checkpoint", f"{run}/overlay", f"{run}/winners")
     queue = read_table(spark, tables, "email_queue")
     source = jobs.stream_source(spark, table_path(tables, "email_events"), "email_events")
-    query = jobs.start_status_stream(spark, source, queue, paths, as_of, policy)
+    query = jobs.start_status_stream(spark, source, lambda: read_table(spark, tables, "email_queue"), paths, as_of, policy)
     query.awaitTermination()
     overlay = state_batches(spark, paths.overlay, jobs.OVERLAY)
     return jobs.overlay_queue(queue, overlay).select(*[f.name for f in EMAIL_QUEUE.fields])

@@ -55,6 +55,15 @@ OVERLAY = T.StructType([
 ])
 
 
+#: A table beside the stream. A function that reads it is called for every batch, so that a
+#: running stream sees rows that were added since; a DataFrame keeps the files it started with.
+Table = DataFrame | Callable[[], DataFrame]
+
+
+def _now(table: Table) -> DataFrame:
+    return table() if callable(table) else table
+
+
 def stream_source(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Rows of table ``name`` arriving as Parquet files at ``path`` (a folder or a single file)."""
     path = path.rstrip("/")
@@ -95,7 +104,7 @@ class IngestStreamPaths:
 def start_ingest_stream(
     spark: SparkSession,
     messages: DataFrame,
-    status: DataFrame,
+    status: Table,
     paths: IngestStreamPaths,
     archived_log: DataFrame | None = None,
     as_of=None,
@@ -106,7 +115,7 @@ def start_ingest_stream(
     Per batch: outcomes, appended event-log rows (fresh ids after every id
     already used), quarantine rows, and the counts received, processed and
     invalid. ``read_finished`` shows a batch in all of these tables or in none.
-    The status table is joined as a static broadcast dimension.
+    The status table is joined as a broadcast dimension.
     """
     configure(spark)
     ts = as_timestamp(as_of)
@@ -119,7 +128,7 @@ def start_ingest_stream(
     def process(batch: DataFrame, batch_id: int) -> None:
         if is_finished(spark, paths.finished, batch_id):
             return
-        outcomes = ig.ingest_outcomes(batch, status, ts)
+        outcomes = ig.ingest_outcomes(batch, _now(status), ts)
         write_batch(outcomes, paths.outcomes, batch_id)
         written = read_batch(spark, paths.outcomes, outcomes.schema, batch_id)
         if state["next"] is None:
@@ -177,8 +186,8 @@ class UnsubscribeStreamPaths:
 def start_unsubscribe_stream(
     spark: SparkSession,
     requests: DataFrame,
-    queue: DataFrame,
-    unsubscribes: DataFrame,
+    queue: Table,
+    unsubscribes: Table,
     paths: UnsubscribeStreamPaths,
     as_of=None,
     available_now: bool = True,
@@ -193,13 +202,13 @@ def start_unsubscribe_stream(
     ts = as_timestamp(as_of)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        recorded = unsubscribes.select("messageId")
+        recorded = _now(unsubscribes).select("messageId")
         earlier = committed_batches(spark, paths.unsubscribes, UNSUBSCRIBES, before=batch_id)
         if earlier is not None:
             recorded = recorded.unionByName(earlier.select("messageId"))
         write_batch(us.parse_requests(batch), paths.parsed, batch_id)
         parsed = read_batch(spark, paths.parsed, PARSED_REQUESTS, batch_id)
-        decisions = us.decide_requests(parsed, queue, recorded, ts)
+        decisions = us.decide_requests(parsed, _now(queue), recorded, ts)
         write_batch(decisions, paths.outcomes, batch_id)
         decided = read_batch(spark, paths.outcomes, decisions.schema, batch_id)
         write_batch(us.new_unsubscribes(decided, ts), paths.unsubscribes, batch_id)
@@ -220,19 +229,18 @@ class LiveUnsubscribePaths:
 def start_live_unsubscribe_stream(
     spark: SparkSession,
     requests: DataFrame,
-    read_queue: Callable[[], DataFrame],
-    read_unsubscribes: Callable[[], DataFrame],
+    queue: Table,
+    unsubscribes: Table,
     paths: LiveUnsubscribePaths,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Answers each request as of its own arrival, whatever batch it comes in.
 
-    The queue and the unsubscribe records are read anew for every batch, so a
-    running stream sees rows that were added since. The state is one row per
+    The state is one row per
     unsubscribed email: the request that succeeded. When an older request for
     the same email comes later, it takes over, and the earlier success is
     answered again. :func:`live_outcomes` and :func:`live_unsubscribes` read the
-    results. ``read_unsubscribes`` gives the records of other sources, not these.
+    results. ``unsubscribes`` gives the records of other sources, not these.
     """
     configure(spark)
 
@@ -242,7 +250,7 @@ def start_live_unsubscribe_stream(
         write_batch(us.parse_requests(batch), paths.parsed, batch_id)
         parsed = read_batch(spark, paths.parsed, PARSED_REQUESTS, batch_id)
         accepted = _newest(spark, paths.unsubscribes, LIVE_UNSUBSCRIBES, "messageId", batch_id)
-        answers = us.decide_requests_live(parsed, accepted, read_queue(), read_unsubscribes())
+        answers = us.decide_requests_live(parsed, accepted, _now(queue), _now(unsubscribes))
         write_batch(answers, paths.outcomes, batch_id)
         recorded = read_batch(spark, paths.outcomes, UNSUBSCRIBE_OUTCOMES, batch_id).filter("statusCode = 200").select(
             F.col("key").alias("messageId"), F.col("unsubscribedAt").alias("createdAt"),
@@ -347,7 +355,7 @@ class StatusStreamPaths:
 def start_status_stream(
     spark: SparkSession,
     log_rows: DataFrame,
-    queue: DataFrame,
+    queue: Table,
     paths: StatusStreamPaths,
     as_of=None,
     policy: Policy = DEFAULT_POLICY,
@@ -379,7 +387,7 @@ def start_status_stream(
         updated = read_batch(spark, paths.winners, batch.schema, batch_id)
         prior = state_batches(spark, paths.overlay, OVERLAY, before=batch_id) if batch_id else None
         touched = updated.select("resendEmailId")
-        base = ss.sync_candidates(queue, ts, policy).join(touched, "resendEmailId", "left_semi")
+        base = ss.sync_candidates(_now(queue), ts, policy).join(touched, "resendEmailId", "left_semi")
         current = overlay_queue(base, prior)
         changes = ss.filter_changed_statuses(ss.join_queue_winners(ss.sync_candidates(current, ts, policy), updated))
         delta = changes.select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
 import os
 import tempfile
 from pathlib import Path
@@ -18,7 +19,7 @@ from mailrill.operators import unsubscribe as us
 from mailrill.operators import webhooks as wh
 from mailrill.plans import streams
 from mailrill.policy import configured_signing
-from mailrill.schemas import EMAIL_EVENTS, INGEST_OUTCOMES, QUARANTINE
+from mailrill.schemas import EMAIL_EVENTS, EMAIL_QUEUE, INGEST_OUTCOMES, QUARANTINE
 from mailrill.sources import batches
 from mailrill.sources.tables import read_table, table_path
 from mailrill.streaming import jobs
@@ -241,6 +242,27 @@ def test_status_stream_many_batches_is_stable(spark, small, scratch):
     assert rows(final, cols) == rows(state, cols)
 
 
+def test_status_stream_sees_new_emails_and_folds_its_changes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "FOLD_EVERY", 2)
+    src, emails = tmp_path / "src", str(tmp_path / "queue")
+    paths = jobs.StatusStreamPaths(str(tmp_path / "cp"), str(tmp_path / "overlay"), str(tmp_path / "winners"))
+    at = dt.datetime(2025, 8, 1)
+
+    def read_queue():
+        return spark.read.schema(EMAIL_QUEUE).parquet(emails)
+
+    for batch in range(5):  # each batch brings a new email, its delivery, and a click on the one before
+        row = {"id": batch, "resendEmailId": f"e{batch}", "statusId": 3, "createdAt": at}
+        spark.createDataFrame([tuple(row.get(c) for c in EMAIL_QUEUE.names)], EMAIL_QUEUE).write.mode("append").parquet(emails)
+        events = [(2 * batch, f"e{batch}", 4, at, at, at), (2 * batch + 1, f"e{batch - 1}", 8, at, at, at)]
+        spark.createDataFrame(events, EMAIL_EVENTS).coalesce(1).write.mode("append").parquet(str(src))
+        source = jobs.stream_source(spark, str(src), "email_events")
+        jobs.start_status_stream(spark, source, read_queue, paths).awaitTermination()
+    overlay = batches.state_batches(spark, paths.overlay, jobs.OVERLAY)
+    assert {r.id: r.statusId for r in jobs.overlay_queue(read_queue(), overlay).collect()} == {0: 8, 1: 8, 2: 8, 3: 8, 4: 4}
+    assert overlay.select("batchId").distinct().count() == 1
+
+
 def test_webhook_outcome_counts_equal_batch_across_batches(spark, odd, scratch):
     src = scratch / "src"
     src.mkdir()
