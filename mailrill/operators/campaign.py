@@ -107,3 +107,28 @@ def enrol_users(campaign: DataFrame, users: DataFrame, as_of: Column) -> DataFra
     """The campaign with an unstamped row for each of ``users``; columns that it does not know are NULL there."""
     added = users.select("userId", as_of.alias("updatedAt"))
     return campaign.unionByName(added, allowMissingColumns=True)
+
+
+def campaign_outcomes(
+    campaign: DataFrame, queue: DataFrame, engaged: DataFrame, suppressed: DataFrame, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """How far enrolled users got: stage, users, share of all enrolled ones.
+
+    The stages are enrolled, queued (the campaign's email exists), sent,
+    bonus_started, engaged_again (an open or click since the bonus started) and
+    unsubscribed. ``engaged`` has each user's ``lastEngagedAt``, ``suppressed`` the
+    users who must not be mailed.
+    """
+    users = campaign.filter("userId IS NOT NULL").groupBy("userId").agg(F.min("bonusStartAt").alias("start"))
+    emails = queue.filter((F.col("categoryId") == policy.campaign_category) & F.col("userId").isNotNull()).groupBy("userId").agg(
+        F.lit(True).alias("queued"), F.bool_or(F.col("statusId").isin(list(policy.campaign_sent_statuses))).alias("sent")
+    )
+    gone = suppressed.filter("unsubscribed").select("userId", "unsubscribed")
+    reached = users.join(emails, "userId", "left").join(engaged, "userId", "left").join(gone, "userId", "left")
+    stages = {
+        "enrolled": F.lit(True), "queued": F.col("queued"), "sent": F.col("sent"), "bonus_started": F.col("start").isNotNull(),
+        "engaged_again": F.col("lastEngagedAt") >= F.col("start"), "unsubscribed": F.col("unsubscribed"),
+    }
+    counts = reached.agg(*[F.count_if(reaches).alias(stage) for stage, reaches in stages.items()])
+    rows = F.inline(F.array(*[F.struct(F.lit(s).alias("stage"), F.col(s).alias("users")) for s in stages]))
+    return counts.select("enrolled", rows).select("stage", "users", F.try_divide("users", "enrolled").alias("share"))

@@ -96,3 +96,12 @@ def enroll_at_risk_users(spark: SparkSession, tables: str, as_of=None, policy: P
     inputs = _tables(spark, tables, "email_queue", "email_events", "unsubscribes", "reactivation_campaign")
     enrolled, _ = run_enrolment(spark, *inputs, new_run_dir(spark, "enrolment"), as_of, policy)
     return spark.read.parquet(enrolled).select("userId", "lastEngagedAt")
+
+
+def reactivation_outcomes(spark: SparkSession, tables: str, as_of=None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """How far the users of the reactivation campaign got, from enrolment to engaging again."""
+    campaign, *others = _tables(spark, tables, "reactivation_campaign", "email_queue", "email_events", "unsubscribes")
+    queue, events, _ = others
+    own_emails = F.col("categoryId").eqNullSafe(policy.campaign_category)
+    engaged = en.last_engagements(queue.filter(~own_emails), events, as_timestamp(as_of))
+    return cp.campaign_outcomes(campaign, queue, engaged, suppressed_users(*others), policy)

@@ -136,3 +136,27 @@ SELECT "categoryId", subject, emails, opened, rate AS "openRate", others, other_
             THEN (rate - other_rate) / sqrt(p * (1 - p) * (1 / CAST(emails AS DOUBLE) + 1 / CAST(others AS DOUBLE))) END AS "zScore"
 FROM rates
 """
+
+REACTIVATION_OUTCOMES_SQL = f"""
+WITH {ENGAGED}, users AS (
+  SELECT "userId", min("bonusStartAt") AS start FROM reactivation_campaign WHERE "userId" IS NOT NULL GROUP BY 1
+), again AS (
+  SELECT DISTINCT u."userId" FROM users u
+  JOIN email_queue q ON q."userId" = u."userId" AND q."categoryId" IS DISTINCT FROM 43
+  JOIN engaged e ON e."resendEmailId" = q."resendEmailId" AND e.at >= u.start AND e.at < {AS_OF}
+), counts AS (
+  SELECT count(*) AS enrolled,
+         count(*) FILTER ("userId" IN (SELECT "userId" FROM email_queue WHERE "categoryId" = 43)) AS queued,
+         count(*) FILTER ("userId" IN (SELECT "userId" FROM email_queue WHERE "categoryId" = 43 AND "statusId" IN (4, 6, 7, 8, 9))) AS sent,
+         count(start) AS started,
+         count(*) FILTER ("userId" IN (SELECT "userId" FROM again)) AS again,
+         count(*) FILTER ("userId" IN (
+           SELECT "userId" FROM email_queue WHERE lower("messageId") IN (SELECT lower("messageId") FROM unsubscribes))) AS gone
+  FROM users
+), stages AS (
+  SELECT 'enrolled' AS stage, enrolled AS users FROM counts UNION ALL SELECT 'queued', queued FROM counts
+  UNION ALL SELECT 'sent', sent FROM counts UNION ALL SELECT 'bonus_started', started FROM counts
+  UNION ALL SELECT 'engaged_again', again FROM counts UNION ALL SELECT 'unsubscribed', gone FROM counts
+)
+SELECT stage, users, users / CAST((SELECT enrolled FROM counts) AS DOUBLE) AS share FROM stages
+"""

@@ -26,6 +26,7 @@ CASES = [
     (engagement.event_volume_drops, sql.VOLUME_DROPS_SQL),
     (engagement.best_send_hour, sql.BEST_SEND_HOUR_SQL),
     (engagement.subject_line_test, sql.SUBJECT_LINE_TEST_SQL),
+    (engagement.reactivation_outcomes, sql.REACTIVATION_OUTCOMES_SQL),
     (engagement.enroll_at_risk_users, sql.AT_RISK_USERS_SQL),
 ]
 
