@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 from mailrill.llm.tokens import encoder
 from mailrill.session import new_run_dir
 
+#: Words that each Python worker remembers the ids of. Packing runs after other steps, whose memory the executor still holds.
+REMEMBERED_WORDS = 600_000
+
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, block int, rank_in_block long"
 
 
@@ -62,7 +65,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int) ->
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        enc, end = encoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        enc, end = encoder(tokenizer, REMEMBERED_WORDS), np.array([end_id], "<u4").tobytes()
         block, seen = TaskContext.get().partitionId(), [0] * (size + 1)
         for batch in batches:
             rows = []

@@ -12,6 +12,8 @@ from collections.abc import Iterator
 _WORD_BREAK = re.compile(r"(?<=\S) (?=\S)")
 
 
+#: Words that an encoder remembers unless told otherwise, in about 200 MB.
+MAX_WORDS = 1_200_000
 #: Longer stretches without a space are not worth remembering.
 MAX_WORD_LENGTH = 64
 
@@ -39,7 +41,7 @@ class TextEncoder:
     text.
     """
 
-    def __init__(self, path: str, max_words: int = 1_200_000):
+    def __init__(self, path: str, max_words: int = MAX_WORDS):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -49,7 +51,7 @@ class TextEncoder:
         self._characters = _byte_characters()
         self._space = chr(self._characters[0x20])
         self._known: dict[str, bytes] = {}
-        self._max_words = max_words
+        self.max_words = max_words
 
     def _ids(self, word: str) -> bytes:
         if word.isalpha():  # a single pre-token, which needs no search for others
@@ -91,7 +93,7 @@ class TextEncoder:
         known = self._known
         for k in range(0, len(texts), 64):
             split = [self._words(t) if t else [] for t in texts[k : k + 64]]
-            if len(known) > self._max_words:
+            if len(known) > self.max_words:
                 known.clear()
             if new := {w for words in split for w in words if w not in known}:
                 self._learn(new)
@@ -105,8 +107,9 @@ class TextEncoder:
 _encoders: dict[str, TextEncoder] = {}
 
 
-def encoder(path: str) -> TextEncoder:
-    """The Python worker's encoder for a tokenizer file; it stays loaded between tasks."""
+def encoder(path: str, max_words: int = MAX_WORDS) -> TextEncoder:
+    """The Python worker's encoder for a tokenizer file; it stays loaded between tasks, each of which sets ``max_words``."""
     if path not in _encoders:
         _encoders[path] = TextEncoder(path)
+    _encoders[path].max_words = max_words
     return _encoders[path]

@@ -1,9 +1,10 @@
 """Session settings the jobs rely on, and the shared folder they write to.
 
 Every job calls :func:`configure` first. It pins the session time zone to UTC
-(all event times are UTC instants and every "day" in a report is a UTC day) and
+(all event times are UTC instants and every "day" in a report is a UTC day),
 lets the JSON parser keep the last value of a repeated key, as JavaScript's
-``JSON.parse`` does.
+``JSON.parse`` does, and hands rows to Python in batches of a few megabytes, so
+that a batch of long texts takes no more memory than one of short texts.
 
 Jobs that write outputs (next snapshots, appended log rows, quarantine tables)
 write under :func:`work_root`, which is the folder the cluster names in
@@ -24,6 +25,7 @@ SESSION_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from mailrill.llm.packing import pack_documents, packing_plan
 from mailrill.llm.token_files import read_token_files, write_token_files
-from mailrill.llm.tokens import TextEncoder, tokenizer_file
+from mailrill.llm.tokens import TextEncoder, encoder, tokenizer_file
 from mailrill.llm.unigram_counts import count_tokens, read_pieces
 from mailrill.llm.word_encoding import SPLIT_PATTERN, decode_ids, encode_by_word, read_ranks
 from mailrill.session import new_run_dir
@@ -34,6 +34,14 @@ def test_encoder_gives_the_library_s_ids(max_words):
     assert [np.frombuffer(b, "<u4").tolist() for b in got] == [library_ids(t) for t in texts]
 
 
+def test_encoder_remembers_no_more_words_than_the_task_allows():
+    texts = [f"made{k} up{k} words{k}" for k in range(1000)]
+    list(encoder(BPE).encode(texts))
+    known = encoder(BPE, max_words=500)
+    got = [np.frombuffer(b, "<u4").tolist() for b in known.encode(texts[:100])]
+    assert len(known._known) <= 500 and got == [library_ids(t) for t in texts[:100]]
+
+
 def test_token_files_hold_all_documents_in_order(spark, make_docs):
     folder = new_run_dir(spark, "test-token-files")
     write_token_files(make_docs(ODD_ROWS), folder, BPE, end_id=2)
