@@ -41,7 +41,8 @@ def logged(tables: str) -> set[tuple]:
 def test_messages_missing_from_log(spark, tables):
     messages = dict(duckdb_rows('SELECT "messageId", body FROM event_messages', tables)[1])
     events = zip(messages, stored_events(list(messages.values()), tables), strict=True)
-    expected = {(m, *e) for m, e in events if e and e not in logged(tables)}
+    present = logged(tables)
+    expected = {(m, *e) for m, e in events if e and e not in present}
     got = [tuple(map(normalize, r)) for r in ingest.messages_missing_from_log(spark, tables).collect()]
     assert len(got) == len(expected) and set(got) == expected
 
